@@ -10,7 +10,7 @@ from salesmill.functions.text import MISSING_MARKERS
 from salesmill.operators.cleaning import nullify_missing
 from salesmill.operators.joins import lookup, stack_tables
 from salesmill.operators.multisets import count_copies
-from salesmill.operators.validation import breaks_a_rule, count_violations, key_violations
+from salesmill.operators.validation import breaks_a_rule, count_violations, key_violations, rejected
 from salesmill.plans.star import BUILDERS, build_customers, build_tables, orders_with_status
 from salesmill.schemas import DATABASE_TABLES, EXTRACT_TABLES
 from salesmill.sources.tables import Sources, read_sources
@@ -29,6 +29,12 @@ def check_load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tables({name: count_violations(df, EXTRACT_TABLES[name]) for name, df in tables.items()})
 
 
+def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the extract would quarantine, each with its reasons, so that they can be put right."""
+    tables = build_tables(read_sources(spark, data_dir))
+    return stack_tables({name: rejected(df, EXTRACT_TABLES[name]) for name, df in tables.items()})
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product keys that the database would refuse, and where their rows disagree."""
     sources = read_sources(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmill.functions.measures import count_total
 from salesmill.operators.joins import lookup, union_all
 from salesmill.operators.merge import distinct_keys
-from salesmill.plans.star import BUILDERS
+from salesmill.plans.star import BUILDERS, build_orders
 from salesmill.scratch import checkpoint
 from salesmill.sinks.csv_export import export_csv_file, export_csv_folder
 from salesmill.sources.csv_files import read_csv
@@ -40,6 +40,12 @@ def star_products(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return export_table("products", read_sources(spark, data_dir), Workspace(spark, output_dir))
 
 
+def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the orders table as sorted part files, for when one file would be too large; returns them as text."""
+    orders = build_orders(read_sources(spark, data_dir))
+    return read_csv(spark, export_csv_folder(orders, f"{Workspace(spark, output_dir).exports}/orders", ["order_id"]))
+
+
 def csv_lossless_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the staged products as a folder of CSV files and return them as read back, unchanged."""
     products = read_sources(spark, data_dir)["products"]

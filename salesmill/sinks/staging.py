@@ -16,14 +16,20 @@ from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.filesystem import Folder
 from salesmill.parallel import ship_with_tasks
-from salesmill.sources.files import read_folder, relative_path, spread_files
-from salesmill.sources.headers import FILE_COLUMNS
+from salesmill.sources.files import (
+    FILE_COLUMNS,
+    file_contents,
+    open_filesystem,
+    read_folder,
+    relative_path,
+    spread_files,
+)
 from salesmill.sources.xlsx import UnreadableWorkbook, sheet_rows
 
 ship_with_tasks(__name__)
@@ -88,7 +94,7 @@ class StagingArea:
 
     def _write(self, files: DataFrame, writer: FileWriter) -> DataFrame:
         write_batches = functools.partial(_write_batches, folder_uri=self.folder.path, writer=writer)
-        entries = spread_files(files.select(*FILE_COLUMNS, "file_bytes")).mapInArrow(write_batches, _LOG_SCHEMA)
+        entries = spread_files(files).mapInArrow(write_batches, _LOG_SCHEMA)
         run = self.folder / f"{_LOG}/{uuid.uuid4().hex}"
         entries.write.parquet(run)
         return self.spark.read.schema(_LOG_SCHEMA).parquet(run)
@@ -117,14 +123,14 @@ def _write_unchanged(content: bytes, stream: BinaryIO) -> dict:
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch], folder_uri: str, writer: FileWriter) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_filesystem(folder_uri)
+    filesystem, root = open_filesystem(folder_uri)
     counts = dict.fromkeys(["data_rows", "filled_cells", "text_length"], pa.int64())
     entry_schema = pa.schema({"outcome": pa.string(), "error": pa.string(), "column_count": pa.int32(), **counts})
     for batch in batches:
         entries = []
-        for stem, source, content in zip(batch["file_stem"], batch["source_name"], batch["file_bytes"]):
+        for stem, source, content in zip(batch["file_stem"], batch["source_name"], file_contents(batch)):
             path = f"{root}/{relative_path(stem.as_py(), source.as_py(), 'csv')}"
-            entries.append(_write_file(filesystem, path, content.as_py(), writer))
+            entries.append(_write_file(filesystem, path, content, writer))
         columns = [*batch.select(FILE_COLUMNS).columns, *pa.RecordBatch.from_pylist(entries, entry_schema).columns]
         yield pa.record_batch(columns, names=[*FILE_COLUMNS, *entry_schema.names])
 
@@ -141,11 +147,3 @@ def _write_file(filesystem: FileSystem, path: str, content: bytes, writer: FileW
         return {"outcome": UNREADABLE, "error": str(error)}
     filesystem.move(draft, path)
     return entry
-
-
-def _open_filesystem(folder_uri: str) -> tuple[FileSystem, str]:
-    """Arrow's client for the file system behind a Hadoop URI, and the folder's path on it."""
-    scheme, _, location = folder_uri.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), location
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{location}")

@@ -8,15 +8,25 @@ leading folder ``source=<name>`` states the source instead and is no part of the
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from salesmill.filesystem import Folder
 from salesmill.parallel import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+FILE_COLUMNS = ("file_stem", "source_name", "modified_at")
+
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+NO_AGE_LIMIT = "36500d"
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SOURCE_FOLDER = r"^source=([^/]*)/"
 
 # What a stem must not show in a path: anything that would hide the file from Spark, lead out of
@@ -26,21 +36,26 @@ _UNSAFE_IN_SOURCE = re.compile(r"[/%:\\\x00-\x1f]")
 
 
 def read_folder(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The files with an extension at any depth of a folder. Spark skips hidden and empty ones.
+    """The files with an extension at any depth of a folder, with their ``file_bytes``.
 
-    A query that does not use ``file_bytes`` only lists the folder.
+    Spark skips hidden and empty files.
     """
-    folder = Folder(spark, path)
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    relative = F.regexp_replace(F.substr("path", F.lit(len(folder / "") + 1)), rf"\.{extension}\z", "")
-    stem = _unescape(F.regexp_replace(relative, _SOURCE_FOLDER, ""))
-    stated_source = F.when(relative.rlike(_SOURCE_FOLDER), _unescape(F.regexp_extract(relative, _SOURCE_FOLDER, 1)))
-    return reader.load(folder.path).select(
-        stem.alias("file_stem"),
-        F.coalesce(stated_source, F.lower(F.substring_index(stem, "/", 1))).alias("source_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    return _describe(spark.read, Folder(spark, path), extension).drop("file_path")
+
+
+def list_folder(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    """Like ``read_folder``, but with each ``file_path`` in place of the bytes.
+
+    Prefer this for workbooks: one is then fetched only by the task that decodes it, so files that are
+    skipped are never read and none is shuffled.
+    """
+    return _describe(spark.read, Folder(spark, path), extension).drop("file_bytes")
+
+
+def watch_folder(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    """``list_folder`` as a stream, which brings each file once."""
+    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
+    return _describe(reader, Folder(spark, path), extension).drop("file_bytes")
 
 
 def relative_path(file_stem: str, source_name: str, extension: str) -> str:
@@ -56,7 +71,42 @@ def spread_files(files: DataFrame) -> DataFrame:
     """Deal files out over the cluster. Decoding one costs far more than its size lets Spark expect."""
     spark = files.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, "file_stem")
+    content = "file_bytes" if "file_bytes" in files.columns else "file_path"
+    return files.select(*FILE_COLUMNS, content).repartition(tasks, "file_stem")
+
+
+def file_contents(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """Inside a task: the bytes of each file in a batch of ``spread_files``, one at a time."""
+    if "file_bytes" in batch.schema.names:
+        yield from (content.as_py() for content in batch["file_bytes"])
+        return
+    for uri in batch["file_path"].to_pylist():
+        filesystem, path = open_filesystem(uri)
+        with filesystem.open_input_stream(path, compression=None) as stream:
+            yield stream.readall()
+
+
+def open_filesystem(uri: str) -> tuple[FileSystem, str]:
+    """Inside a task: Arrow's client for the file system behind a Hadoop path, and the path on it."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(//[^/]*)?(.*)", uri, re.DOTALL).groups()
+    if scheme == "file":
+        return LocalFileSystem(), path
+    filesystem, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}/")
+    return filesystem, root.rstrip("/") + path
+
+
+def _describe(reader: DataFrameReader | DataStreamReader, folder: Folder, extension: str) -> DataFrame:
+    files = reader.load(folder.path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
+    relative = F.regexp_replace(F.substr("path", F.lit(len(folder / "") + 1)), rf"\.{extension}\z", "")
+    stem = _unescape(F.regexp_replace(relative, _SOURCE_FOLDER, ""))
+    stated_source = F.when(relative.rlike(_SOURCE_FOLDER), _unescape(F.regexp_extract(relative, _SOURCE_FOLDER, 1)))
+    return files.select(
+        stem.alias("file_stem"),
+        F.coalesce(stated_source, F.lower(F.substring_index(stem, "/", 1))).alias("source_name"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("file_bytes"),
+        F.col("path").alias("file_path"),
+    )
 
 
 def _escape(unsafe: re.Pattern, text: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmill.filesystem import Folder
 from salesmill.parallel import for_each
+from salesmill.sources.files import NO_AGE_LIMIT
 from salesmill.sources.tables import TABLE_SCHEMAS, read_table
 
 REPLAY_DELIVERIES = 3
@@ -29,8 +30,7 @@ class Inbox:
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        # By default Spark would ignore a file that is a week older than the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(self.folder / table)
+        return reader.option("maxFileAge", NO_AGE_LIMIT).parquet(self.folder / table)
 
     def replay(
         self,
