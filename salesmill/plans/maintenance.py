@@ -73,11 +73,14 @@ def orders_stable_index_sync(spark: SparkSession, data_dir: str, output_dir: str
     """Sync the stored orders by content, so that one new row does not shift every later row's index."""
     workspace = Workspace(spark, output_dir)
     stored = workspace.tables.read_or("orders", read_table(spark, data_dir, "db_orders"))
-    synced = checkpoint(sync_by_content(stored, _admitted("orders", read_sources(spark, data_dir), workspace)))
-    workspace.tables.save("orders", synced.drop(ACTION))
-    kept, rows = synced.agg(F.count_if(F.col(ACTION) == "kept"), F.count("*")).first()
-    logger.info("orders: kept %d rows, inserted %d, deleted %d", kept, rows - kept, stored.count() - kept)
-    return synced
+    fresh = _admitted("orders", read_sources(spark, data_dir), workspace)
+    rows_before, next_index = stored.agg(F.count("*"), F.coalesce(F.max(ROW_INDEX) + 1, F.lit(0))).first()
+    synced = workspace.tables.save("orders", sync_by_content(stored, fresh, next_index))
+
+    is_kept = F.col(ROW_INDEX) < next_index
+    kept, inserted = synced.agg(F.count_if(is_kept), F.count_if(~is_kept)).first()
+    logger.info("orders: kept %d rows, inserted %d, deleted %d", kept, inserted, rows_before - kept)
+    return synced.withColumn(ACTION, F.when(is_kept, "kept").otherwise("inserted"))
 
 
 def orders_month_reload(

@@ -8,22 +8,23 @@ row's, then the right row's.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.cleaning import POSITION, drop_repeats
 from salesmill.operators.joins import lookup
+from salesmill.operators.salting import find_hot_keys, salted_left_join
 from salesmill.operators.validation import conform
 from salesmill.schemas import EXTRACT_TABLES
 from salesmill.sources.tables import Sources
 
 
-def orders_with_status(sources: Sources, match_nulls: bool = False) -> DataFrame:
+def orders_with_status(sources: Sources) -> DataFrame:
     """Order lines with their statuses, all still text. The purchase time is the status's, not the line's."""
-    lines = drop_repeats(sources["orders"]).drop("purchase_ts").withColumnRenamed("id", "order_id")
-    return _left_join(lines, drop_repeats(sources["order_status"]), {"order_id": "order_id"}, match_nulls)
+    orders, statuses = sources["orders"], sources["order_status"]
+    hot = find_hot_keys(orders.drop(POSITION), "id", statuses.drop(POSITION), "order_id")
+    lines = drop_repeats(orders).drop("purchase_ts").withColumnRenamed("id", "order_id")
+    return _merge_positions(salted_left_join(lines, _as_matches(statuses), "order_id", hot))
 
 
 def build_orders(sources: Sources) -> DataFrame:
@@ -34,8 +35,8 @@ def build_orders(sources: Sources) -> DataFrame:
 def build_customers(sources: Sources, match_nulls: bool = False) -> DataFrame:
     """The customers table. Its geography comes from the lookup, so an unknown country code is lost."""
     accounts = drop_repeats(sources["customers"]).withColumnRenamed("id", "customer_id")
-    located = _left_join(accounts, drop_repeats(sources["geo_lookup"]), {"country_code": "country"}, match_nulls)
-    return located.drop("country_code")
+    located = lookup(accounts, _as_matches(sources["geo_lookup"]), {"country_code": "country"}, match_nulls=match_nulls)
+    return _merge_positions(located.drop("country_code"))
 
 
 def build_products(sources: Sources) -> DataFrame:
@@ -59,8 +60,11 @@ def build_tables(sources: Sources, match_nulls: bool = False) -> dict[str, DataF
     }
 
 
-def _left_join(left: DataFrame, right: DataFrame, on: Mapping[str, str], match_nulls: bool) -> DataFrame:
-    if POSITION not in left.columns:
-        return lookup(left, right, on, match_nulls=match_nulls)
-    joined = lookup(left, right.withColumnRenamed(POSITION, "match_position"), on, match_nulls=match_nulls)
+def _as_matches(source: DataFrame) -> DataFrame:
+    return drop_repeats(source).withColumnRenamed(POSITION, "match_position")
+
+
+def _merge_positions(joined: DataFrame) -> DataFrame:
+    if POSITION not in joined.columns:
+        return joined
     return joined.withColumn(POSITION, F.struct(POSITION, "match_position")).drop("match_position")

@@ -31,3 +31,8 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside this application's own JVM, as they do under ``local[n]``."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage needs to keep the cluster busy and its partitions small."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from salesmill.filesystem import Folder
 from salesmill.parallel import ship_with_tasks
+from salesmill.session import task_count
 
 ship_with_tasks(__name__)
 
@@ -68,11 +69,11 @@ def relative_path(file_stem: str, source_name: str, extension: str) -> str:
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal files out over the cluster. Decoding one costs far more than its size lets Spark expect."""
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    content = "file_bytes" if "file_bytes" in files.columns else "file_path"
-    return files.select(*FILE_COLUMNS, content).repartition(tasks, "file_stem")
+    """Deal files out evenly over the cluster, since decoding one costs far more than moving it."""
+    if "file_bytes" in files.columns:
+        return files.select(*FILE_COLUMNS, "file_bytes").hint("rebalance", "file_stem")
+    # Left to judge by size, Spark would put a whole listing into one task.
+    return files.select(*FILE_COLUMNS, "file_path").repartition(task_count(files.sparkSession), "file_stem")
 
 
 def file_contents(batch: pa.RecordBatch) -> Iterator[bytes]:

@@ -3,6 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import lookup, stack_tables
+from salesmill.operators.salting import HotKeys, find_hot_keys, salted_left_join
 from tests.support import final_plan, frame, settings, tuples
 
 
@@ -34,6 +35,28 @@ def test_a_hot_key_is_split_even_if_the_right_side_was_grouped_by_it(spark, many
         assert "skew=true" in final_plan(lookup(lines, totals, "key"))
 
 
+def test_salting_changes_no_row_whichever_keys_are_taken_for_hot(spark):
+    left = frame(spark, "key string, a int", [(key, n) for key in ("l", "r", "plain", "alone", None) for n in range(6)])
+    right = frame(spark, "key string, b int", [(key, n) for key in ("l", "r", "plain", None) for n in (None, 1, 2)])
+    hot = HotKeys(left={"l": 4, "alone": 3, None: 5}, right={"r": 16})
+    assert tuples(salted_left_join(left, right, "key", hot)) == tuples(left.join(right, "key", "left"))
+
+
+def test_a_hot_key_on_either_side_is_spread_over_the_tasks(spark, many_partitions):
+    def table(hot_key, name):
+        key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+        return spark.range(150_000).select(key.alias("key"), F.col("id").alias(name))
+
+    left, right = table(1, "a"), table(2, "b")
+    hot = find_hot_keys(left, "key", right, "key")
+    assert (list(hot.left), list(hot.right)) == ([1], [2])
+    assert find_hot_keys(left.drop("a"), "key", right.drop("b"), "key") == HotKeys({}, {})
+
+    tasks = salted_left_join(left, right, "key", hot).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == 200_000 and max(sizes) < 40_000
+
+
 def test_stacked_tables_fill_missing_columns_with_null(spark):
     stacked = stack_tables({"one": frame(spark, "a int", [[1]]), "two": frame(spark, "b int, a int", [[2, 3]])})
     assert stacked.columns == ["table_name", "a", "b"]

@@ -87,6 +87,5 @@ def test_many_copies_are_made_by_several_tasks(spark):
 def test_sync_by_content_keeps_the_lowest_indexes(spark, many_partitions):
     stored = frame(spark, "row_index bigint, text string", [(9, "a"), (2, "a"), (5, "a"), (7, None), (40, "gone")])
     fresh = frame(spark, "text string", [["a"], ["a"], [None], [None], ["new"]])
-    assert tuples(sync_by_content(stored, fresh)) == Counter(
-        [(2, "a", "kept"), (5, "a", "kept"), (7, None, "kept"), (41, None, "inserted"), (42, "new", "inserted")]
-    )
+    expected = [(2, "a"), (5, "a"), (7, None), (41, None), (42, "new")]
+    assert tuples(sync_by_content(stored, fresh, next_index=41)) == Counter(expected)
