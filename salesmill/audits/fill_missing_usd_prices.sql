@@ -4,7 +4,8 @@ WITH rates AS (
 ),
 unpriced AS (
     SELECT order_id, product_id, currency, local_price, purchase_date,
-           (SELECT max(rate_date) FROM rates r WHERE r.currency = l.currency AND rate_date <= purchase_date) AS rate_date
+           (SELECT max(rate_date) FROM rates r WHERE r.currency = l.currency AND rate_date <= purchase_date)
+               AS rate_date
     FROM sales_lines l WHERE usd_price IS NULL
 )
 SELECT unpriced.*, local_price / rate AS estimated_usd FROM unpriced LEFT JOIN rates USING (currency, rate_date)

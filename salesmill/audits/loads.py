@@ -55,7 +55,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     outflows = {}
     for name, built in build_tables(sources).items():
         broken = breaks_a_rule(built, EXTRACT_TABLES[name])
-        outflows[name] = built.agg(F.count_if(broken).alias("rejected_rows"), F.count_if(~broken).alias("published_rows"))
+        outflows[name] = built.agg(F.count_if(broken), F.count_if(~broken)).toDF("rejected_rows", "published_rows")
     inflows = {name: _inflow(sources, name) for name in outflows}
     both = stack_tables(inflows).unionByName(stack_tables(outflows), allowMissingColumns=True)
     return both.groupBy("table_name").agg(*[count_total(column).alias(column) for column in both.columns[1:]])

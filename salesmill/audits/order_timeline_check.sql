@@ -5,7 +5,8 @@ WITH days AS (
 ),
 problems AS (
     SELECT order_id, 'invalid_time' AS problem FROM days
-    WHERE list_count([purchase_ts, ship_ts, delivery_ts, refund_ts]) > list_count([purchased, shipped, delivered, refunded])
+    WHERE list_count([purchase_ts, ship_ts, delivery_ts, refund_ts])
+        > list_count([purchased, shipped, delivered, refunded])
     UNION ALL SELECT order_id, 'ship_before_purchase' FROM days WHERE shipped < purchased
     UNION ALL SELECT order_id, 'delivery_before_ship' FROM days WHERE delivered < shipped
     UNION ALL SELECT order_id, 'refund_before_purchase' FROM days WHERE refunded < purchased

@@ -41,7 +41,7 @@ def order_timeline_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "refund_before_purchase": refunded < purchased,
         "purchase_conflict": (F.col("first_own_day") != purchased) | (F.col("last_own_day") != purchased),
     }
-    found = lookup(statuses, own_days, "order_id").select("order_id", F.explode(labels_where(problems)).alias("problem"))
+    found = lookup(statuses, own_days, "order_id").withColumn("problem", F.explode(labels_where(problems)))
     return found.groupBy("order_id", "problem").agg(F.count("*").alias("status_rows"))
 
 

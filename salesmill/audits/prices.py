@@ -1,4 +1,4 @@
-"""Exchange rates implied by each line's two prices, used to question prices and to fill gaps."""
+"""Checks of order prices against list prices and against the exchange rates that the lines imply."""
 
 from __future__ import annotations
 
@@ -8,13 +8,35 @@ from pyspark.sql import functions as F
 from salesmill.functions.measures import cents, count_total, month_start, ratio
 from salesmill.operators.joins import lookup
 from salesmill.operators.quantiles import lower_median, rank_values
-from salesmill.sales import dated_lines, timed_lines
+from salesmill.sales import dated_lines, order_lines, product_catalogue, timed_lines
 from salesmill.scratch import checkpoint
 from salesmill.sources.tables import read_sources
 
 OUTLIER_FACTOR = 2
 
 
+def implausible_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines whose dollar price loads without complaint but would distort revenue.
+
+    The ``problem`` is ``negative``, ``zero``, ``far_from_list`` for over twice or under half the list
+    price, or ``decimal_point_missing`` if a hundredth of such a price would be plausible.
+    """
+    sources = read_sources(spark, data_dir)
+    price, list_price = F.col("usd_price"), F.when(F.col("list_price") > 0, F.col("list_price").cast("bigint"))
+
+    def is_plausible(amount: Column) -> Column:
+        return (amount * OUTLIER_FACTOR >= list_price) & (amount <= list_price * OUTLIER_FACTOR)
+
+    problem = (
+        F.when(price < 0, "negative")
+        .when(price == 0, "zero")
+        .when(is_plausible(price / 100), "decimal_point_missing")
+        .when(~is_plausible(price), "far_from_list")
+    )
+    lines = lookup(order_lines(sources), product_catalogue(sources), "product_id").withColumn("problem", problem)
+    return lines.where(F.isnotnull("problem")).select("order_id", "product_id", "usd_price", "list_price", "problem")
+
+
 def implied_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's exact median rate per month, and the lines at over twice or under half of it."""
     group = ["currency", "purchase_month"]

@@ -1,14 +1,20 @@
-"""Checks of the workbooks themselves: drifting headers and columns of mixed cell kinds."""
+"""Checks of the workbooks themselves: drifting headers, mixed cell kinds, resent rows and outdated CSVs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmill.functions.measures import count_total
 from salesmill.functions.text import fold, is_missing_marker, labels_where
+from salesmill.operators.joins import union_all
+from salesmill.operators.multisets import count_copies, surplus_totals
+from salesmill.schemas import ALL_SOURCE_COLUMNS
+from salesmill.scratch import checkpoint
+from salesmill.sources.csv_files import csv_rows
 from salesmill.sources.headers import declared_columns
 from salesmill.sources.tables import read_table
-from salesmill.sources.workbooks import read_sheets, sheet_headers
+from salesmill.sources.workbooks import read_sheets, sheet_headers, workbook_rows
 
 _CELL_KINDS = ("date", "number", "boolean", "missing", "text")
 
@@ -52,3 +58,43 @@ def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     present = labels_where({name: F.col(f"{name}_cells") > 0 for name in _CELL_KINDS if name != "missing"})
     inferred = F.when(F.size(present) > 1, "mixed").otherwise(F.coalesce(F.get(present, 0), F.lit("empty")))
     return counts.withColumn("inferred_type", inferred)
+
+
+def resent_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbooks that repeat rows of their own, or rows that an earlier one of their source already sent.
+
+    A load drops such rows silently, so this is how to learn which outlet exports overlapping periods.
+    Each row is credited to the first file that holds it; files are never compared in pairs.
+    """
+    content = ["source_name", *ALL_SOURCE_COLUMNS]
+    rows = workbook_rows(read_sheets(read_table(spark, data_dir, "workbook_files")))
+    held = checkpoint(rows.groupBy("file_stem", "modified_at", *content).agg(F.count("*").alias("copies")))
+    first_holder = F.min(F.struct("modified_at", "file_stem"))["file_stem"].alias("file_stem")
+    first_sent = held.groupBy(*content).agg(first_holder, F.lit(True).alias("is_first"))
+    files = union_all([held, first_sent]).groupBy("file_stem", "source_name")
+    return files.agg(
+        count_total("copies").alias("data_rows"),
+        count_total(F.col("copies") - 1).alias("repeated_rows"),
+        (F.count("copies") - F.count("is_first")).alias("resent_rows"),
+    ).where("repeated_rows + resent_rows > 0")
+
+
+def staging_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged CSV files that their workbook does not bear out, though every staged load still uses them.
+
+    The ``finding`` is ``workbook_gone``, ``workbook_unreadable``, ``outdated`` or, for a CSV that differs
+    without being older, ``edited``. Restaging would add and remove the rows counted for the last two.
+    """
+    staged = read_table(spark, data_dir, "staged_csv_files")
+    origins = read_table(spark, data_dir, "workbook_files").join(staged, "file_stem", "left_semi")
+    sheets = checkpoint(read_sheets(origins))
+    fresh_rows = workbook_rows(sheets).select("file_stem", *ALL_SOURCE_COLUMNS)
+    differences = count_copies(csv_rows(staged), fresh_rows).groupBy("file_stem").agg(*surplus_totals())
+    workbooks = sheet_headers(sheets).select("file_stem", F.col("modified_at").alias("saved_at"), "error")
+
+    unusable = F.when(F.isnull("saved_at"), "workbook_gone").when(F.isnotnull("error"), "workbook_unreadable")
+    differing = F.when(F.col("modified_at") < F.col("saved_at"), "outdated").otherwise("edited")
+    finding = F.coalesce(unusable, F.when(F.col("rows_added") + F.col("rows_removed") > 0, differing))
+    counts = [F.when(unusable.isNull(), F.col(count)).alias(count) for count in ("rows_added", "rows_removed")]
+    compared = staged.join(workbooks, "file_stem", "left").join(differences, "file_stem", "left")
+    return compared.select("file_stem", "source_name", finding.alias("finding"), *counts).where(F.isnotnull("finding"))

@@ -101,6 +101,6 @@ def _popular_candidates(history: DataFrame, customers: DataFrame, popularity: Da
     Those all lie within ``offers`` ranks of the top, or of a product that the customer owns.
     """
     in_the_way = lookup(history, popularity, "product_id").where(F.col("rank") < F.col("owned") + offers)
-    starts = union_all([customers.select("customer_id", F.lit(-1).alias("rank")), in_the_way.select("customer_id", "rank")])
+    starts = union_all([customers.withColumn("rank", F.lit(-1)), in_the_way]).select("customer_id", "rank")
     ranks = starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + offers)))
     return lookup(ranks, popularity, "rank", "inner").select(*_PURCHASE)

@@ -85,7 +85,9 @@ def merge_history(history: DataFrame, fresh: DataFrame, key: Sequence[str], load
     differs = ~F.col("_stored").eqNullSafe(F.col("_fresh"))
     old_version = F.struct("_stored.*", "from_load", F.when(differs, load).alias("closed_by_load"))
     new_version = F.struct("_fresh.*", F.lit(load).alias("from_load"), F.lit(None).cast("int").alias("closed_by_load"))
-    versions = F.array(F.when(F.isnotnull("_stored"), old_version), F.when(F.isnotnull("_fresh") & differs, new_version))
+    # A version that this very load opened is withdrawn, not closed, when the load is corrected and merged again.
+    old_stays = F.isnotnull("_stored") & ~(differs & (F.col("from_load") == load))
+    versions = F.array(F.when(old_stays, old_version), F.when(F.isnotnull("_fresh") & differs, new_version))
     return history.where(~is_open).unionByName(paired.select(*key, F.inline(F.array_compact(versions))))
 
 

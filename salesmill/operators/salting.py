@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import lookup, stack_tables
-from salesmill.session import task_count
+from salesmill.session import fits_broadcast, task_count
 
 SAMPLE_FRACTION = 0.01
 ROWS_PER_PART = 2_000
@@ -29,6 +29,8 @@ class HotKeys(NamedTuple):
 
 def find_hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> HotKeys:
     """The keys with the most distinct rows, going by a sample. A miss costs time but changes no result."""
+    if fits_broadcast(right):
+        return HotKeys({}, {})
     sides = {"left": (left, left_key), "right": (right.where(F.isnotnull(right_key)), right_key)}
     samples = {
         side: df.sample(SAMPLE_FRACTION, seed=0).select(F.col(key).alias("key"), F.xxhash64("*").alias("row"))

@@ -6,7 +6,6 @@ continue from what the run before stored.
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from salesmill.functions.measures import money_total, month_start
 from salesmill.functions.parsing import valid_time
 from salesmill.operators import merge
 from salesmill.operators.merge import ACTION
-from salesmill.operators.multisets import copies_added, copies_removed, count_copies, sync_by_content
+from salesmill.operators.multisets import count_copies, surplus_totals, sync_by_content
 from salesmill.operators.validation import accepted
 from salesmill.plans.admission import admit
 from salesmill.plans.star import BUILDERS, build_customers, build_orders
@@ -25,8 +24,6 @@ from salesmill.scratch import checkpoint
 from salesmill.sources.tables import Sources, read_sources, read_table
 from salesmill.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 FIRST_OPEN_MONTH = date(2023, 9, 1)
 
 _CUSTOMER_KEY = DATABASE_CONTENT["customers"].key
@@ -61,11 +58,11 @@ def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def delete_missing_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove the stored order rows whose order and product no staged line holds; returns what is left."""
-    store = Workspace(spark, output_dir).tables
-    stored = store.read_or("orders", read_table(spark, data_dir, "db_orders"))
+    workspace = Workspace(spark, output_dir)
+    stored = workspace.tables.read_or("orders", read_table(spark, data_dir, "db_orders"))
     lines = read_table(spark, data_dir, "raw_orders").withColumnRenamed("id", "order_id")
-    remaining = store.save("orders", merge.delete_missing(stored, lines, ["order_id", "product_id"]))
-    logger.info("orders: deleted %d rows", stored.count() - remaining.count())
+    remaining = workspace.tables.save("orders", merge.delete_missing(stored, lines, ["order_id", "product_id"]))
+    workspace.report("orders", deleted=stored.count() - remaining.count())
     return remaining
 
 
@@ -79,7 +76,7 @@ def orders_stable_index_sync(spark: SparkSession, data_dir: str, output_dir: str
 
     is_kept = F.col(ROW_INDEX) < next_index
     kept, inserted = synced.agg(F.count_if(is_kept), F.count_if(~is_kept)).first()
-    logger.info("orders: kept %d rows, inserted %d, deleted %d", kept, inserted, rows_before - kept)
+    workspace.report("orders", kept=kept, inserted=inserted, deleted=rows_before - kept)
     return synced.withColumn(ACTION, F.when(is_kept, "kept").otherwise("inserted"))
 
 
@@ -113,14 +110,13 @@ def monthly_restatement(spark: SparkSession, data_dir: str, output_dir: str | No
         .agg(
             F.sum("old_rows").alias("old_rows"),
             F.sum("new_rows").alias("new_rows"),
-            F.sum(copies_added()).alias("rows_added"),
-            F.sum(copies_removed()).alias("rows_removed"),
+            *surplus_totals(),
             money_total(F.col("usd_price") * F.col("old_rows")).alias("old_revenue"),
             money_total(F.col("usd_price") * F.col("new_rows")).alias("new_revenue"),
         )
     )
-    summary = months.where("new_rows > 0").selectExpr("purchase_month", "new_rows AS row_count", "new_revenue AS revenue")
-    Workspace(spark, output_dir).tables.save("monthly_sales", summary)
+    summary = months.selectExpr("purchase_month", "new_rows AS row_count", "new_revenue AS revenue")
+    Workspace(spark, output_dir).tables.save("monthly_sales", summary.where("row_count > 0"))
     return months
 
 

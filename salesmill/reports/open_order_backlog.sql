@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(purchased_at::DATE), max(purchased_at::DATE), INTERVAL 1 DAY))::DATE AS backlog_date
+    SELECT unnest(generate_series(min(purchased_at::DATE), max(purchased_at::DATE), INTERVAL 1 DAY))::DATE
+               AS backlog_date
     FROM milestones
 ),
 still_open AS (

@@ -28,7 +28,12 @@ def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     leaders = top_per_group(products, market, [F.desc("revenue"), "product_id"], TOP_PRODUCTS)
     totals = products.groupBy(*market).agg(F.sum("revenue").alias("market_revenue"))
     return lookup(leaders, totals, market, match_nulls=True).select(
-        *market, "place", "product_id", "line_count", "revenue", ratio("revenue", "market_revenue").alias("revenue_share")
+        *market,
+        "place",
+        "product_id",
+        "line_count",
+        "revenue",
+        ratio("revenue", "market_revenue").alias("revenue_share"),
     )
 
 

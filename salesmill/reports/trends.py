@@ -29,7 +29,8 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     trend = months.withColumn("average_order_value", ratio("revenue", "order_count"))
     for growth, months_back in {"month_growth": 1, "year_growth": 12}.items():
-        earlier = months.select(F.add_months("purchase_month", months_back), "revenue").toDF("purchase_month", "earlier")
+        later_month = F.add_months("purchase_month", months_back).alias("purchase_month")
+        earlier = months.select(later_month, F.col("revenue").alias("earlier"))
         compared = trend.join(earlier, "purchase_month", "left")
         trend = compared.withColumn(growth, ratio(F.col("revenue") - F.col("earlier"), "earlier")).drop("earlier")
     return trend

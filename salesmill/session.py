@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs.
+"""A Spark session with the settings that suit these jobs, and what the jobs need to know of any session.
 
 The jobs give the same results in any session: none depends on the time zone or on ANSI mode.
 """
@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,3 +37,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy and its partitions small."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which takes no job to get."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark will send the frame to every task of a join instead of shuffling both sides."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

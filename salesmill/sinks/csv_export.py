@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from salesmill.filesystem import Folder
 from salesmill.operators.ordering import sort_evenly
 
+# Below this size, copying the parts of a single file takes less time than starting tasks for them.
+PARALLEL_JOIN_BYTES = 64 * 2**20
+
 _COMPLETE = "_COMPLETE"
 
 _WRITE_OPTIONS = {
@@ -62,7 +65,7 @@ def export_csv_file(df: DataFrame, path: str, file_name: str, sort_by: Sequence[
         folder.create_text(f"{work}/header", _header_line(df.columns))
         parts = sorted(folder.sizes(f"{work}/part-*").items(), key=lambda part: int(part[0].split("-")[1]))
         pieces = folder.sizes(f"{work}/header") | {name: size for name, size in parts if size}
-        if folder.mount_point:
+        if folder.mount_point and sum(pieces.values()) > PARALLEL_JOIN_BYTES:
             _join_in_parallel(folder, pieces, f"{work}/joined")
         else:
             folder.concatenate(list(pieces), f"{work}/joined")

@@ -24,7 +24,9 @@ from salesmill.filesystem import Folder
 from salesmill.parallel import ship_with_tasks
 from salesmill.sources.files import (
     FILE_COLUMNS,
+    fetch_files,
     file_contents,
+    list_folder,
     open_filesystem,
     read_folder,
     relative_path,
@@ -58,6 +60,10 @@ class StagingArea:
         """The CSV files that are in the folder now, one row each."""
         return read_folder(self.spark, self.folder.path, "csv")
 
+    def files_named(self, stems: DataFrame) -> DataFrame:
+        """Those of the CSV files whose ``file_stem`` is given. The others are not opened."""
+        return fetch_files(list_folder(self.spark, self.folder.path, "csv").join(stems, "file_stem", "left_semi"))
+
     def log(self) -> DataFrame:
         """What all runs did: one row per file written or found unreadable."""
         runs = [self.folder / _LOG] if self.folder.exists(_LOG) else []

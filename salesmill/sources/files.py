@@ -18,12 +18,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 from salesmill.filesystem import Folder
 from salesmill.parallel import ship_with_tasks
-from salesmill.session import task_count
+from salesmill.session import estimated_bytes, task_count
+from salesmill.sources.tables import FILE_SCHEMA
 
 ship_with_tasks(__name__)
 
 FILE_COLUMNS = ("file_stem", "source_name", "modified_at")
 
+MIN_BYTES_PER_TASK = 2**20
+
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 NO_AGE_LIMIT = "36500d"
 
@@ -69,11 +72,23 @@ def relative_path(file_stem: str, source_name: str, extension: str) -> str:
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal files out evenly over the cluster, since decoding one costs far more than moving it."""
-    if "file_bytes" in files.columns:
-        return files.select(*FILE_COLUMNS, "file_bytes").hint("rebalance", "file_stem")
-    # Left to judge by size, Spark would put a whole listing into one task.
-    return files.select(*FILE_COLUMNS, "file_path").repartition(task_count(files.sparkSession), "file_stem")
+    """Deal files out over every core, since decoding one costs far more than its size lets Spark expect."""
+    spark = files.sparkSession
+    content = "file_bytes" if "file_bytes" in files.columns else "file_path"
+    worthwhile = min(estimated_bytes(files) // MIN_BYTES_PER_TASK, task_count(spark))
+    tasks = max(worthwhile, spark.sparkContext.defaultParallelism)
+    return files.select(*FILE_COLUMNS, content).repartition(tasks, "file_stem")
+
+
+def fetch_files(listing: DataFrame) -> DataFrame:
+    """The ``file_bytes`` of just the listed files, for when most of a folder is of no interest."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, content in enumerate(file_contents(batch)):
+                yield batch.select(FILE_COLUMNS).slice(index, 1).append_column("file_bytes", pa.array([content]))
+
+    return spread_files(listing).mapInArrow(fetch, FILE_SCHEMA)
 
 
 def file_contents(batch: pa.RecordBatch) -> Iterator[bytes]:

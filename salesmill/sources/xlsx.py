@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import io
 import math
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -62,7 +64,7 @@ class _Workbook:
         self.archive = zipfile.ZipFile(io.BytesIO(content))
         book_path = self._links("")["officeDocument"]
         book, links = fromstring(self.archive.read(book_path)), self._links(book_path)
-        self.namespace = book.tag.removesuffix("workbook")
+        self.tags = {name: book.tag.removesuffix("workbook") + name for name in ("row", "c", "v", "is", "si", "r", "t")}
         first_tab = {name.rpartition("}")[2]: value for name, value in book.findall("{*}sheets/*")[0].items()}
         self.sheet_path = links[first_tab["id"]]
         from_1904 = any(option.get("date1904") in ("1", "true") for option in book.findall("{*}workbookPr"))
@@ -72,12 +74,12 @@ class _Workbook:
 
     def rows(self) -> Iterator[tuple[int, list[tuple[int, str, str]]]]:
         """Each row's number with the column index, text and kind of its non-empty cells."""
-        row_no = 0
+        row_no, column_index = 0, functools.cache(_column_index)
         for row in self._elements(self.sheet_path, "row"):
             row_no, column, cells = int(row.get("r", row_no + 1)), -1, []
-            for cell in row.findall(f"{self.namespace}c"):
+            for cell in row.findall(self.tags["c"]):
                 address = cell.get("r")
-                column = _column_index(address) if address else column + 1
+                column = column_index(address.rstrip(string.digits)) if address else column + 1
                 text, kind = self._cell(cell)
                 if text:
                     cells.append((column, text, kind))
@@ -86,8 +88,8 @@ class _Workbook:
     def _cell(self, cell: Element) -> tuple[str, str]:
         cell_type = cell.get("t", "n")
         if cell_type == "inlineStr":
-            return "".join(map(self._text, cell.findall(f"{self.namespace}is"))), "text"
-        stored = cell.findtext(f"{self.namespace}v", "")
+            return "".join(map(self._text, cell.findall(self.tags["is"]))), "text"
+        stored = cell.findtext(self.tags["v"], "")
         if not stored or cell_type == "str":
             return _unescape(stored), "text"
         if cell_type == "s":
@@ -112,14 +114,16 @@ class _Workbook:
 
     def _text(self, item: Element) -> str:
         """A string item's text, with its styled runs joined and its phonetic hints left out."""
-        runs = [item, *item.findall(f"{self.namespace}r")]
-        return _unescape("".join(run.findtext(f"{self.namespace}t", "") for run in runs))
+        text = item.findtext(self.tags["t"], "")
+        for run in item.findall(self.tags["r"]):
+            text += run.findtext(self.tags["t"], "")
+        return _unescape(text)
 
     def _elements(self, part: str | None, name: str) -> Iterator[Element]:
         """Stream a part's elements of one name, freeing each after use."""
         if part is None:
             return
-        tag = self.namespace + name
+        tag = self.tags[name]
         for _, element in iterparse(self.archive.open(part)):
             if element.tag == tag:
                 yield element
@@ -150,10 +154,9 @@ def _date_styles(styles: Element) -> dict[int, bool]:
     return shows_time
 
 
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if not (letters.isascii() and letters.isupper() and len(letters) <= 3):
-        raise ValueError(f"no cell is called {address!r}")
+def _column_index(letters: str) -> int:
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"no column is called {letters!r}")
     number = 0
     for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1

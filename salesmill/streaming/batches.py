@@ -80,12 +80,13 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_no: int, also_append: Mapping[str, DataFrame] | None = None) -> None:
         """Commit one batch's rows, along with any rows for other tables of the store."""
-        stored = self.store.tables().get(self.name)
-        if stored is None or len(stored.folders) <= self.max_layers:
-            self.store.update(append={self.name: rows, **(also_append or {})}, batch=batch_no)
-        else:
-            merged = last_per_key(self.store.read(self.name).unionByName(rows), self.key, self.precedence)
-            self.store.update(replace={self.name: merged}, append=also_append, batch=batch_no)
+        self.store.update(append={self.name: rows, **(also_append or {})}, batch=batch_no)
+        if len(self.store.tables()[self.name].folders) > self.max_layers:
+            self.compact()
+
+    def compact(self) -> DataFrame:
+        """Rewrite the table as its winning rows alone, and return them."""
+        return self.store.save(self.name, self.read())
 
 
 @contextmanager

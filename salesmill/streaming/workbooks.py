@@ -92,4 +92,4 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     inbox, store = Workspace(spark, output_dir).stream("customers")
     geography, snapshot = (read_table(spark, data_dir, name) for name in ("raw_geo_lookup", "db_customers"))
     inbox.replay(data_dir, ["workbook_files"], lambda files: maintain_customers(files, geography, snapshot, store))
-    return current_customers(store).read().drop("modified_at", "sheet_row")
+    return current_customers(store).compact().drop("modified_at", "sheet_row")

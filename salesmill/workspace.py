@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import json
+import logging
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from salesmill.filesystem import Folder
 from salesmill.scratch import scratch_folder
 from salesmill.sinks.staging import StagingArea
 from salesmill.sinks.store import Store
 from salesmill.streaming.inbox import Inbox
 
+logger = logging.getLogger(__name__)
+
 
 class Workspace:
     """A job's outputs under one shared folder, which a rerun picks up where it stopped.
@@ -51,3 +57,10 @@ class Workspace:
         """The inbox that a stream job reads and the store that it keeps current."""
         folder = f"{self.path}/streams/{name}"
         return Inbox(self.spark, f"{folder}/inbox"), Store(self.spark, f"{folder}/tables")
+
+    def report(self, table: str, **counts: int) -> None:
+        """Log what a run did to a table, and keep the counts as a line of JSON in ``reports``."""
+        logger.info("%s: %s", table, ", ".join(f"{count} {name}" for name, count in counts.items()))
+        now = datetime.now(UTC)
+        entry = json.dumps({"reported_at": now.isoformat(), "table_name": table, **counts})
+        Folder(self.spark, f"{self.path}/reports").create_text(f"{now:%Y%m%dT%H%M%S%f}-{table}.json", entry)

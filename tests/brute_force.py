@@ -46,7 +46,8 @@ class File:
 def files(data_dir: str, table: str) -> dict[str, File]:
     parse = _workbook_cells if table == "workbook_files" else _csv_cells
     parsed = {}
-    for stem, source, modified_at, content in map(dict.values, pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()):
+    for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist():
+        stem, source, modified_at, content = row.values()
         try:
             grid = parse(content)
         except zipfile.BadZipFile:
@@ -98,7 +99,7 @@ def build(parsed: dict[str, File], lenient: bool) -> dict[str, Table]:
 
     tables = {
         "orders": [
-            row | {"order_id": row["id"], "local_price": money(row["local_price"]), "usd_price": money(row["usd_price"])}
+            row | {"order_id": row["id"]} | {price: money(row[price]) for price in ("local_price", "usd_price")}
             for row in joined("orders", "id", "order_status", "order_id")
         ],
         "customers": [
@@ -191,7 +192,8 @@ def _workbook_cells(content: bytes) -> dict:
         elif stored_as in ("", "n"):
             kind = "number"
             if pattern := patterns.get(formats[int(cell.getAttribute("s") or 0)]):
-                text, kind = (datetime(1899, 12, 30) + timedelta(days=float(text), seconds=0.5)).strftime(pattern), "date"
+                moment = datetime(1899, 12, 30) + timedelta(days=float(text), seconds=0.5)
+                text, kind = moment.strftime(pattern), "date"
         address = cell.getAttribute("r")
         if text:
             grid[int(address[1:])][ord(address[0]) - ord("A") + 1] = text, "missing" if text in MARKERS else kind

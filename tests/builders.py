@@ -59,14 +59,16 @@ def package(sheet: str, shared: Sequence[str] = (), formats: Sequence[str] = (),
     parts = {
         "_rels/.rels": _links(book=("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}"><workbookPr {properties}/><sheets>'
-        '<sheet name="Data" sheetId="2" r:id="data"/><sheet name="Notes" sheetId="1" r:id="notes"/></sheets></workbook>',
+        '<sheet name="Data" sheetId="2" r:id="data"/><sheet name="Notes" sheetId="1" r:id="notes"/>'
+        "</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": _links(
             notes=("worksheet", "worksheets/sheet1.xml"),
             data=("worksheet", "/xl/worksheets/sheet2.xml"),
             looks=("styles", "styles.xml"),
             texts=("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}"><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
+        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}"><numFmts>{codes}</numFmts>'
+        f"<cellXfs>{styles}</cellXfs></styleSheet>",
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{"".join(f"<si>{item}</si>" for item in shared)}</sst>',
         "xl/worksheets/sheet1.xml": _sheet(f'<row><c {_cell("id")}</c></row><row><c {_cell("a note")}</c></row>'),
         "xl/worksheets/sheet2.xml": _sheet(sheet),
@@ -148,6 +150,7 @@ class _OddShop:
             for order, customer, _, product, currency, local, usd, platform in sources["raw_orders"]
             if None not in (order, customer, product)
         ]
+        lines += [("withdrawn", *line[1:]) for line in lines[:20]]
         places = {country: (country, *rest) for country, *rest in sources["raw_geo_lookup"] if country is not None}
         customers = {
             key: (key, channel, method, created, *places.get(code, [None] * 3))

@@ -14,7 +14,8 @@ from tests.support import frame, tuples
 def test_itemsets_equal_plain_counting_whichever_baskets_are_crowded(spark, crowded_above):
     chance = random.Random(5)
     baskets = [sorted(chance.sample("abcdefghijklmn", chance.choice([1, 2, 3, 3, 4, 6, 12]))) for _ in range(45)]
-    counts = Counter(items for basket in baskets for size in (2, 3, 4) for items in itertools.combinations(basket, size))
+    subsets = [itertools.combinations(basket, size) for basket in baskets for size in (2, 3, 4)]
+    counts = Counter(itertools.chain(*subsets))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
     found = frequent_itemsets(frame(spark, "basket int, item string", rows), 4, 4, crowded_above)
@@ -35,5 +36,6 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(2).sample(range(300), 300)
     edges = [*itertools.pairwise(chain), *((499, leaf) for leaf in range(400, 499)), (7000, 7000)]
     edges += [(600, 601), (601, 602), (602, 600), (600, 602)]
-    expected = [(node, first) for first, size in [(0, 300), (400, 100), (600, 3)] for node in range(first, first + size)]
+    components = [range(300), range(400, 500), range(600, 603)]
+    expected = [(node, nodes[0]) for nodes in components for node in nodes]
     assert tuples(connected_components(frame(spark, "a int, b int", edges))) == Counter(expected)

@@ -2,13 +2,11 @@ import csv
 import io
 import itertools
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesmill.filesystem import Folder
 from salesmill.sinks.csv_export import current_export, export_csv_file, export_csv_folder
 from salesmill.sources.csv_files import csv_rows, read_csv
 from salesmill.sources.tables import FILE_SCHEMA
@@ -16,7 +14,7 @@ from tests.builders import file_row
 from tests.support import frame, nulls_first, tuples
 
 AWKWARD = [None, "", " ", " a ", "NULL", "\\N", '"', '""', 'a"b', "\\", '\\"', ",", "#x", "\n", "a\r\nb", "\r", "\x00"]
-AWKWARD += ["﻿a", "é😀", "x" * 40_000]
+AWKWARD += ["\N{BYTE ORDER MARK}a", "é😀", "x" * 40_000]
 
 
 def geography(spark, *contents):
@@ -25,7 +23,8 @@ def geography(spark, *contents):
 
 
 def test_each_file_is_bound_by_its_own_header(spark):
-    first = b'\xef\xbb\xbf"Region ",x,COUNTRY,country\r\n\r\nr,,c,second\r\nshort\r\n,only undeclared\r\n,,,,surplus\r\n'
+    first = b'\xef\xbb\xbf"Region ",x,COUNTRY,country\r\n\r\n'
+    first += b"r,,c,second\r\nshort\r\n,only undeclared\r\n,,,,surplus\r\n"
     second = b'country,,currency\n"a,""b""\r\nc",no header,""\n,no header\nback\\slash,,NULL'
     expected = [("c", "r", None), (None, "short", None), (None,) * 3, ('a,"b"\r\nc', None, None)]
     assert geography(spark, first, second) == Counter([*expected, ("back\\slash", None, "NULL")])
@@ -58,7 +57,10 @@ def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path):
     assert read_csv(spark, second).count() == 2
 
 
-def test_a_single_file_is_sorted_across_parts_and_replaces_the_earlier_one(spark, tmp_path, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("parallel_above", [0, 2**30])
+def test_a_single_file_is_sorted_and_replaces_the_earlier_one(spark, tmp_path, monkeypatch, parallel_above):
+    monkeypatch.setattr("salesmill.sinks.csv_export.PARALLEL_JOIN_BYTES", parallel_above)
     rows = [(key, 'say "a,b"\n') for key in [None, *map(str, range(200))]]
     folder = tmp_path / "old-town exports"
     export_csv_file(spark.range(9_000), str(folder), "orders.csv")
@@ -73,11 +75,3 @@ def test_an_export_fails_if_its_name_is_taken_by_a_folder(spark, tmp_path):
     (tmp_path / "orders.csv").mkdir()
     with pytest.raises(OSError):
         export_csv_file(spark.range(1), str(tmp_path), "orders.csv")
-
-
-def test_parts_can_be_joined_without_a_mounted_file_system(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
-    for name in "ab":
-        folder.create_text(name, name * 3)
-    folder.concatenate(["b", "a"], "joined")
-    assert Path(tmp_path, "joined").read_text() == "bbbaaa"

@@ -37,7 +37,9 @@ def test_distinct_customers_are_within_five_percent(spark, data_dir, workspace):
 
 
 def test_price_quantiles_are_real_prices_near_their_rank(spark, data_dir):
-    query = "SELECT category, list_sort(list(usd_price)) AS prices FROM sales_lines WHERE usd_price IS NOT NULL GROUP BY 1"
+    query = """
+        SELECT category, list_sort(list(usd_price)) AS prices FROM sales_lines WHERE usd_price IS NOT NULL GROUP BY 1
+    """
     truth = dict(exact(query, data_dir))
     found = estimates.approx_price_quantiles(spark, data_dir).collect()
     assert {row[:2] for row in found} == {(category, percent) for category in truth for percent in (1, 25, 50, 75, 99)}
@@ -49,7 +51,9 @@ def test_price_quantiles_are_real_prices_near_their_rank(spark, data_dir):
 
 
 def test_heavy_keys_include_all_above_one_percent_and_none_well_below(spark, data_dir):
-    query = "SELECT name, key, count(*) AS n FROM raw_orders UNPIVOT (key FOR name IN (customer_id, product_id)) GROUP BY ALL"
+    query = """
+        SELECT name, key, count(*) AS n FROM raw_orders UNPIVOT (key FOR name IN (customer_id, product_id)) GROUP BY ALL
+    """
     truth = {(name, key): count for name, key, count in exact(query, data_dir)}
     ((total,),) = exact("SELECT count(*) AS n FROM raw_orders", data_dir)
     found = {row[:2]: row for row in estimates.approx_heavy_keys(spark, data_dir).collect()}

@@ -24,7 +24,8 @@ def test_a_rerun_stages_nothing_twice_and_gives_the_same_extract(spark, odd_shop
     assert tuples(workbooks_to_extract(spark, odd_shop, workspace.path)) == first
     written = workspace.staging.log().where("outcome != 'unreadable'")
     assert set(tuples(written.select("file_stem")).values()) == {1}
-    assert read_csv(spark, current_export(spark, f"{workspace.exports}/orders")).columns == EXTRACT_TABLES["orders"].columns
+    exported = read_csv(spark, current_export(spark, f"{workspace.exports}/orders"))
+    assert exported.columns == EXTRACT_TABLES["orders"].columns
 
 
 def test_resuming_keeps_complete_tables_and_ignores_unfinished_ones(spark, odd_shop, workspace):
@@ -43,14 +44,20 @@ def test_resuming_keeps_complete_tables_and_ignores_unfinished_ones(spark, odd_s
 
 
 def test_csv_is_loaded_by_position_and_misfits_are_quarantined(spark, tmp_path, workspace):
-    records_in_file = ["x,y,z,v,w", 'p1,"NULL", NULL,"",7', 'p2,null,"a\r\n""b""",,NULL', "NULL,a,b,c,1", "p3,a,b,c,1.5"]
-    Path(tmp_path, "products.csv").write_text("\n".join([*records_in_file, "p4,short", "p5,a,b,c,1,long"]), newline="")
+    records_in_file = ["x,y,z,v,w", 'p1,"NULL", NULL,"",7', 'p2,null,"a\r\n""b""",,NULL']
+    records_in_file += ["NULL,a,b,c,1", "p3,a,b,c,1.5", "p4,short", "p5,a,b,c,1,long"]
+    Path(tmp_path, "products.csv").write_text("\n".join(records_in_file), newline="")
     publish_csv({"products": str(tmp_path / "products.csv")}, workspace)
 
     loaded = [("p1", None, " NULL", None, 7), ("p2", "null", 'a\r\n"b"', None, None)]
     assert tuples(workspace.extract.read("products")) == Counter(loaded)
     assert tuples(workspace.quarantine.read("products").select("product_id", "reject_reason")) == Counter(
-        [(None, "product_id: not_null"), ("p3", "price_usd: whole"), *[(p, "record: field_count") for p in ("p4", "p5")]]
+        [
+            (None, "product_id: not_null"),
+            ("p3", "price_usd: whole"),
+            ("p4", "record: field_count"),
+            ("p5", "record: field_count"),
+        ]
     )
 
 
@@ -86,6 +93,7 @@ def test_the_customer_sample_is_a_tenth_and_complete(spark, workspace):
 
 def test_repeats_and_row_order_do_not_change_the_sample(spark, odd_shop):
     sources = read_sources(spark, odd_shop)
-    plain, shuffled = sample_sources(sources, 0.5), sample_sources(sources.map(lambda df: df.union(df).repartition(5)), 0.5)
+    plain = sample_sources(sources, 0.5)
+    shuffled = sample_sources(sources.map(lambda df: df.union(df).repartition(5)), 0.5)
     for name, rows in plain.items():
         assert tuples(rows) and tuples(rows) == tuples(shuffled[name])

@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 
 from salesmill.plans import maintenance
+from salesmill.sources.tables import read_table
 from tests.builders import write_data_folder
 from tests.support import tuples
 
@@ -26,13 +27,13 @@ def test_a_second_sync_by_content_keeps_every_row(spark, odd_shop, workspace, ca
     with caplog.at_level(logging.INFO, "salesmill"):
         second = maintenance.orders_stable_index_sync(spark, odd_shop, workspace.path)
     assert tuples(second) == Counter((*row, "kept") for row in first)
-    assert f"kept {len(first)} rows, inserted 0, deleted 0" in caplog.text
+    assert f"orders: {len(first)} kept, 0 inserted, 0 deleted" in caplog.text
 
 
-def test_deleted_rows_are_reported(spark, odd_shop, workspace, caplog):
-    with caplog.at_level(logging.INFO, "salesmill"):
-        remaining = maintenance.delete_missing_order_lines(spark, odd_shop, workspace.path).count()
-    assert f"deleted {450 - remaining} rows" in caplog.text
+def test_deleted_rows_are_reported(spark, odd_shop, workspace):
+    remaining = maintenance.delete_missing_order_lines(spark, odd_shop, workspace.path).count()
+    (report,) = spark.read.json(f"{workspace.path}/reports").collect()
+    assert report.deleted == read_table(spark, odd_shop, "db_orders").count() - remaining > 0
 
 
 def test_reloading_leaves_closed_months_untouched_and_empties_open_ones(spark, tmp_path, workspace):

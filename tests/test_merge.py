@@ -71,6 +71,12 @@ def test_history_reopens_a_key_that_comes_back(stored, fresh):
     assert tuples(third.where("closed_by_load IS NULL").select(*stored.columns)) == tuples(stored)
 
 
+def test_a_corrected_load_leaves_one_version_per_key_and_load(stored, fresh):
+    corrected = fresh.withColumn("price", F.lit(99))
+    history = merge.merge_history(merge.merge_history(merge.start_history(stored, 1), fresh, KEY, 2), corrected, KEY, 2)
+    assert tuples(history.where("from_load = 2").select(*fresh.columns)) == tuples(corrected)
+
+
 def test_copies_are_counted_with_null_equal_to_null(spark):
     old, new = frame(spark, "text string", [[None], [None], ["a"]]), frame(spark, "text string", [[None], ["b"]])
     assert tuples(count_copies(old, new)) == Counter([(None, 2, 1), ("a", 1, 0), ("b", 0, 1)])

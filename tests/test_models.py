@@ -63,7 +63,8 @@ def test_delivery_time_estimate(spark, data_dir, is_large):
     assert orders.estimated_days.between(0, math.inf, inclusive="left").all()
     if is_large:
         (usual,) = exact(f"SELECT median(actual_days) AS median FROM ({ORDERS}) WHERE NOT is_newer", data_dir)
-        error, naive_error = ((orders.actual_days - days).abs().mean() for days in (orders.estimated_days, usual["median"]))
+        error = (orders.actual_days - orders.estimated_days).abs().mean()
+        naive_error = (orders.actual_days - usual["median"]).abs().mean()
         assert error <= 0.85 * naive_error
 
 
@@ -117,7 +118,8 @@ def test_product_recommendations(spark, data_dir, is_large):
     if is_large:
         ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
         popular = {c: [p for p in ranking[: len(owned) + 10] if p not in owned][:10] for c, owned in history.items()}
-        hits, popular_hits = (sum(not future[c].isdisjoint(offered[c]) for c in history) for offered in (offers, popular))
+        hits = sum(not future[customer].isdisjoint(offers[customer]) for customer in history)
+        popular_hits = sum(not future[customer].isdisjoint(popular[customer]) for customer in history)
         assert hits > popular_hits
 
 
@@ -145,7 +147,8 @@ def test_a_forecast_repeats_last_years_peak_at_this_years_level(spark):
     days = [date(2023, 1, 1) + timedelta(number) for number in range(670)]
     peak = {date(2023, 11, 11) + timedelta(number) for number in range(7)}
     rows = [("toys", day, 30 if day in peak else 10 * (day.year - 2022)) for day in days]
-    forecast = forecast_weeks(frame(spark, "category string, purchase_date date, units long", rows), date(2024, 11, 1), 3)
+    daily = frame(spark, "category string, purchase_date date, units long", rows)
+    forecast = forecast_weeks(daily, date(2024, 11, 1), 3)
     assert [row.forecast_units for row in sorted(forecast.collect())] == pytest.approx([140, 300, 260])
 
 
@@ -153,7 +156,8 @@ def test_product_category_fill(spark, data_dir, is_large):
     result = product_category_fill(spark, data_dir).toArrow()
     known = """
         SELECT product_id,
-               min(category) FILTER (category NOT IN ('N/A', 'n/a', '#N/A', 'NaN', 'NULL', 'null', 'None')) AS known_category
+               min(category) FILTER (category NOT IN ('N/A', 'n/a', '#N/A', 'NaN', 'NULL', 'null', 'None'))
+                   AS known_category
         FROM raw_products WHERE product_id IS NOT NULL GROUP BY 1
     """
     assert_same_rows(result.drop_columns("predicted_category"), exact(known, data_dir))

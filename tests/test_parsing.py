@@ -25,12 +25,14 @@ def any_ansi_mode(spark, request):
 
 def test_money_rounds_half_away_from_zero(spark, any_ansi_mode):
     amounts = {"1.005": "1.01", "-1.005": "-1.01", "1e2": "100", " 7.5 ": "7.5", "+.5": "0.5", "5.": "5"}
-    amounts |= {"5E-3": "0.01", "0e99": "0", "1e-999999999": "0", "99999999.994": "99999999.99", "0." + "4" * 60: "0.44"}
+    amounts |= {"5E-3": "0.01", "0e99": "0", "1e-999999999": "0"}
+    amounts |= {"99999999.994": "99999999.99", "0." + "4" * 60: "0.44"}
     assert parse(spark, money, amounts) == {text: Decimal(amount) for text, amount in amounts.items()}
 
 
 def test_unreadable_money_is_null(spark, any_ansi_mode):
-    texts = ["1,234.50", "$9", "abc", "", " ", ".", "NaN", "1_000", "1d", "\t1", "1\n", "٣", "99999999.995", "1e999", None]
+    texts = ["1,234.50", "$9", "abc", "", " ", ".", "NaN", "1_000", "1d", "\t1", "1\n", "٣", None]
+    texts += ["99999999.995", "1e999"]
     assert parse(spark, money, texts) == dict.fromkeys(texts)
 
 

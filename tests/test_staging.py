@@ -46,8 +46,8 @@ def test_the_draft_of_a_stopped_run_does_not_count_as_staged(spark, staging):
 
 
 def test_any_stem_and_source_come_back_and_stay_inside_the_folder(spark, staging):
-    stems = ["Orders", "orders/_hidden/.x", "../up", "/root", "a//b/", "a:b", "100%", "%41", "a+b", "[x]*?", "source=a/b"]
-    stems += ["_log/x", "a.csv.gz", "line\nbreak", "Ä/x"]
+    stems = ["Orders", "orders/_hidden/.x", "../up", "/root", "a//b/", "a:b", "100%", "%41", "a+b", "[x]*?"]
+    stems += ["source=a/b", "_log/x", "a.csv.gz", "line\nbreak", "Ä/x"]
     named = [(stem, "orders") for stem in stems] + [("odd source", "a/b:%41"), ("no source", "")]
     staging.stage(files(spark, *[(stem, source, *file_row(stem, workbook([["id"]]))[2:]) for stem, source in named]))
     assert tuples(staging.files().where("length(file_bytes) > 0").select("file_stem", "source_name")) == Counter(named)

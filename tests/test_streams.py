@@ -83,7 +83,8 @@ def test_an_older_workbook_that_arrives_late_overwrites_nothing(spark, inbox, st
     geography, snapshot = (frame(spark, TABLE_SCHEMAS[name], []) for name in ("raw_geo_lookup", "db_customers"))
     for name, hours, ids in [("newer", 2, ["1", None]), ("older", 1, ["1", "2"])]:
         content = workbook([["id", "marketing_channel"], *[[key, name] for key in ids]])
-        deliver(inbox, "workbook_files", file_row(f"customers/{name}", content, hours), file_row(f"customers/{hours}", b""))
+        sound, damaged = file_row(f"customers/{name}", content, hours), file_row(f"customers/{name}, empty", b"")
+        deliver(inbox, "workbook_files", sound, damaged)
         maintain_customers(inbox.stream("workbook_files"), geography, snapshot, store).awaitTermination()
 
     customers = current_customers(store).read().select("customer_id", "marketing_channel")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from salesmill.audits.workbooks import workbook_column_types, workbook_header_audit
+from salesmill.audits.workbooks import resent_workbook_rows, staging_drift, workbook_column_types, workbook_header_audit
 from salesmill.plans import database, extract, intake
 from salesmill.schemas import ALL_SOURCE_COLUMNS, DATABASE_TABLES, SOURCE_COLUMNS
 from salesmill.streaming.workbooks import stream_customer_upsert, stream_workbook_ingest
@@ -28,6 +28,11 @@ def staged(data_dir):
     return brute_force.files(data_dir, "staged_csv_files")
 
 
+def row_changes(old, new):
+    before, after = (Counter(tuple(row.values()) for row in file.rows()) if file else Counter() for file in (old, new))
+    return (after - before).total(), (before - after).total()
+
+
 def test_workbook_scan(spark, data_dir, workbooks):
     expected = Counter(
         (file.stem, row_no, column, file.header[column], text)
@@ -77,8 +82,7 @@ def test_restaging(spark, data_dir, workbooks, staged, workspace):
             return "current", None, None
         if file.header is None:
             return "unreadable", None, None
-        now, before = (Counter(tuple(row.values()) for row in f.rows()) if f else Counter() for f in (file, old))
-        return "restaged" if old else "new", (now - before).total(), (before - now).total()
+        return "restaged" if old else "new", *row_changes(old, file)
 
     expected = Counter((stem, *entry(file, staged.get(stem))) for stem, file in workbooks.items())
     assert tuples(intake.restage_changed_workbooks(spark, data_dir, workspace.path)) == expected
@@ -117,6 +121,27 @@ def test_column_types(spark, data_dir, workbooks):
     assert tuples(workbook_column_types(spark, data_dir)) == expected
 
 
+def test_resent_rows(spark, data_dir, workbooks):
+    seen, expected = set(), Counter()
+    for file in sorted(workbooks.values(), key=lambda file: (file.modified_at, file.stem)):
+        rows = [(file.source, *row.values()) for row in file.rows()]
+        repeated, resent = len(rows) - len(set(rows)), len(seen.intersection(rows))
+        if repeated or resent:
+            expected[file.stem, file.source, len(rows), repeated, resent] += 1
+        seen.update(rows)
+    assert tuples(resent_workbook_rows(spark, data_dir)) == expected
+
+
+def test_staging_drift(spark, data_dir, workbooks, staged):
+    def entry(old, file):
+        if file is None or file.header is None:
+            return "workbook_unreadable" if file else "workbook_gone", None, None
+        return "outdated" if old.modified_at < file.modified_at else "edited", *row_changes(old, file)
+
+    entries = [(stem, old.source, *entry(old, workbooks.get(stem))) for stem, old in staged.items()]
+    assert tuples(staging_drift(spark, data_dir)) == Counter(entry for entry in entries if entry[3:] != (0, 0))
+
+
 def test_workbooks_to_extract(spark, data_dir, workbooks, staged, workspace):
     expected = brute_force.extract_rows(brute_force.trimmed(brute_force.build(workbooks | staged, lenient=False)))
     assert_same_rows(extract.workbooks_to_extract(spark, data_dir, workspace.path), expected)
