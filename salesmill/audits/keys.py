@@ -2,48 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.functions.measures import TOTAL, money_total
 from salesmill.functions.text import fold
-from salesmill.operators.joins import lookup, stack_tables
-from salesmill.operators.merge import distinct_keys
+from salesmill.operators.cleaning import drop_repeats
+from salesmill.operators.joins import lookup, union_all
 from salesmill.sales import order_lines
-from salesmill.sources.tables import read_sources
+from salesmill.sources.tables import Sources, read_sources
 
-# Each relation's referring source and column, then the source and column it should lead to.
-RELATIONS = {
-    "order_customer": ("orders", "customer_id", "customers", "id"),
-    "order_product": ("orders", "product_id", "products", "product_id"),
-    "order_status": ("orders", "id", "order_status", "order_id"),
-    "status_order": ("order_status", "order_id", "orders", "id"),
-    "customer_country": ("customers", "country_code", "geo_lookup", "country"),
+# By source, the column that refers in each relation and the column that it should lead to.
+REFERRING_COLUMNS = {
+    "orders": {"order_customer": "customer_id", "order_product": "product_id", "order_status": "id"},
+    "order_status": {"status_order": "order_id"},
+    "customers": {"customer_country": "country_code"},
+}
+TARGET_COLUMNS = {
+    "customers": {"order_customer": "id"},
+    "products": {"order_product": "product_id"},
+    "order_status": {"order_status": "order_id"},
+    "orders": {"status_order": "id"},
+    "geo_lookup": {"customer_country": "country"},
 }
 
 
-def orphans(referring: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
-    """The values of ``column`` that the target lacks, with their distinct rows.
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that lead nowhere, per relation between the sources, with the distinct rows that hold them.
 
-    ``near_match`` says that only case or outer spaces stand between the value and a target.
+    ``near_match`` says that only case or outer spaces stand between a key and its target.
     """
-    targets = distinct_keys(target, [target_column]).toDF("_target")
-    # Orphans are few, so they are found before whole rows are compared for repeats.
-    lost = lookup(referring.where(F.isnotnull(column)), targets, {column: "_target"}, "left_anti").distinct()
-    counts = lost.groupBy(F.col(column).alias("key_value")).agg(F.count("*").alias("row_count"))
-    folded = targets.select(fold(F.col("_target")).alias("_near")).distinct()
-    matched = lookup(counts.withColumn("_folded", fold(F.col("key_value"))), folded, {"_folded": "_near"})
-    return matched.select(*counts.columns, F.isnotnull("_near").alias("near_match"))
-
-
-def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links between the five sources that lead nowhere."""
     sources = read_sources(spark, data_dir)
-    findings = {
-        relation: orphans(sources[referring], column, sources[target], target_column)
-        for relation, (referring, column, target, target_column) in RELATIONS.items()
-    }
-    return stack_tables(findings, "relation")
+    link = ["relation", "key_value"]
+    referring = _relation_keys(sources.map(drop_repeats), REFERRING_COLUMNS)
+    targets = _relation_keys(sources, TARGET_COLUMNS).distinct()
+    orphans = referring.groupBy(*link).agg(F.count("*").alias("row_count")).join(targets, link, "left_anti")
+
+    folded = fold(F.col("key_value")).alias("folded")
+    near = targets.groupBy("relation", folded).agg(F.lit(True).alias("near_match"))
+    return lookup(orphans.select("*", folded), near, ["relation", "folded"]).drop("folded").fillna(False)
 
 
 def status_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +65,12 @@ def status_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("line_count") * surplus).alias("extra_rows"),
         (F.col("revenue") * surplus).cast(TOTAL).alias("overstated_usd"),
     )
+
+
+def _relation_keys(sources: Sources, columns: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row per relation and source row that has a key for it."""
+    keys = [
+        sources[source].select(*relations.values()).toDF(*relations).unpivot([], None, "relation", "key_value")
+        for source, relations in columns.items()
+    ]
+    return union_all(keys).where(F.isnotnull("key_value"))

@@ -9,7 +9,7 @@ from salesmill.operators.profiling import describe_shape, preview, profile_text_
 from salesmill.operators.validation import conform
 from salesmill.plans.star import build_tables
 from salesmill.schemas import EXTRACT_TABLES, SOURCE_COLUMNS
-from salesmill.sources.tables import read_sources
+from salesmill.sources.tables import Sources, read_sources
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,14 +20,13 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable first five rows of each staged source."""
-    return stack_tables({name: preview(df) for name, df in _staged_tables(spark, data_dir).items()})
+    return _for_each_source(read_sources(spark, data_dir).map(preview))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, markers, padding, distinct values, lengths and the commonest value of every staged column."""
-    return profile_text_columns(_staged_tables(spark, data_dir))
+    return _for_each_source(read_sources(spark, data_dir).map(profile_text_columns))
 
 
-def _staged_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    sources = read_sources(spark, data_dir)
-    return {f"raw_{source}": sources[source] for source in SOURCE_COLUMNS}
+def _for_each_source(results: Sources) -> DataFrame:
+    return stack_tables({f"raw_{source}": results[source] for source in SOURCE_COLUMNS})

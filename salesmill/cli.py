@@ -56,7 +56,9 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--workspace", required=True, help="shared folder for everything the load writes")
         return options
 
-    ways = add("extract", _extract).add_mutually_exclusive_group()
+    extract = add("extract", _extract)
+    extract.add_argument("--namespace", help="catalog schema in which SQL clients should find the three tables")
+    ways = extract.add_mutually_exclusive_group()
     ways.add_argument("--direct", action="store_true", help="skip staging and read missing-value markers as null")
     ways.add_argument("--keep-existing", action="store_true", help="build only the tables that the extract lacks")
 
@@ -85,6 +87,8 @@ def _extract(arguments: argparse.Namespace) -> None:
         resume_extract(stage_sources(workbooks, workspace), workspace).show()
     else:
         publish_staged_workbooks(workbooks, workspace)
+    if arguments.namespace:
+        workspace.extract.register(arguments.namespace)
 
 
 def _database(arguments: argparse.Namespace) -> None:

@@ -70,7 +70,7 @@ def delivery_time_estimate(spark: SparkSession, data_dir: str, cut_off: date = C
     dragged along by the few that take months.
     """
     sources = read_sources(spark, data_dir)
-    lines = sources["orders"].withColumnRenamed("id", "order_id")
+    lines = sources["orders"].selectExpr("id AS order_id", "customer_id", "currency", "purchase_platform").distinct()
     labels = ("region", "country_code", "currency", "purchase_platform")
     evidence = (
         lookup(lines, customer_regions(sources, "country_code"), "customer_id")

@@ -47,6 +47,8 @@ def with_running_total(
 
     ``order_by`` should tell the rows of a group apart: tied rows are added up in any order.
     """
+    if not group_by:
+        return with_running_total(df.withColumn("_all", F.lit(True)), ["_all"], order_by, value).drop("_all")
     piece = [*group_by, _SLICE]
     sliced = _sorted_slices(df, [*group_by, *order_by])
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.measures import count_total
 from salesmill.functions.text import is_missing_marker
-from salesmill.operators.joins import stack_tables
+from salesmill.operators.joins import union_all
 
 
 def describe_shape(df: DataFrame) -> DataFrame:
@@ -36,17 +34,21 @@ def preview(df: DataFrame, rows: int = 5) -> DataFrame:
     return numbered.select((F.col("index") + 1).alias("row_no"), "row.row_values")
 
 
-def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact statistics of every column of some all-text tables, from one scan of each.
+def profile_text_columns(df: DataFrame) -> DataFrame:
+    """Exact statistics of every column of an all-text table, from one scan.
 
     Values are counted first, so a value that fills much of a column is a single row from then on.
     """
-    cells = stack_tables({name: _weighted_cells(df) for name, df in tables.items()})
-    counts = cells.groupBy("table_name", "column_name", "value").agg(F.sum("copies").alias("copies"))
+    # An all-null row of weight 0 keeps the columns of an empty table in the result.
+    weightless = df.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("copies"))
+    rows = union_all([df.withColumn("copies", F.lit(1)), weightless])
+    cells = rows.select("copies", F.posexplode(F.array(*df.columns)).alias("index", "value"))
+    counts = cells.groupBy("index", "value").agg(F.sum("copies").alias("copies"))
 
     value, copies = F.col("value"), F.col("copies")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-copies).alias("negated_count"), value)))
-    return counts.groupBy("table_name", "column_name").agg(
+    profiles = counts.groupBy("index").agg(
+        F.lit(df.columns)[F.col("index")].alias("column_name"),
         count_total(copies).alias("row_count"),
         count_total(F.when(value.isNull(), copies)).alias("null_count"),
         count_total(F.when(is_missing_marker(value), copies)).alias("marker_count"),
@@ -56,10 +58,4 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         commonest["value"].alias("top_value"),
         F.coalesce(-commonest["negated_count"], F.lit(0)).alias("top_count"),
     )
-
-
-def _weighted_cells(df: DataFrame) -> DataFrame:
-    """One row per cell. An all-null row of weight 0 keeps the columns of an empty table in the result."""
-    weightless = df.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("copies"))
-    rows = df.withColumn("copies", F.lit(1)).unionByName(weightless, allowMissingColumns=True)
-    return rows.unpivot("copies", df.columns, "column_name", "value")
+    return profiles.drop("index")

@@ -58,19 +58,22 @@ def sample_sources(sources: Sources, fraction: float = SAMPLE_FRACTION) -> dict[
 
     A customer is drawn by a hash of the id, so reruns, row order and repeats do not change the choice.
     """
-    draw = F.xxhash64("id") / 2.0**64 + 0.5
-    customers = checkpoint(sources["customers"].where(F.isnotnull("id") & (draw < fraction)).distinct())
 
-    def referred_to(source: str, key: str, by: DataFrame, through: str) -> DataFrame:
-        return lookup(sources[source], distinct_keys(by, [through]).toDF(key), key, "left_semi").distinct()
+    def drawn(source: str, customer_id: str) -> DataFrame:
+        lot = F.xxhash64(customer_id) / 2.0**64 + 0.5
+        return sources[source].where(F.isnotnull(customer_id) & (lot < fraction)).distinct()
 
-    lines = checkpoint(referred_to("orders", "customer_id", customers, "id"))
+    def referred_to(rows: DataFrame, key: str, by: DataFrame, through: str) -> DataFrame:
+        return lookup(rows, distinct_keys(by, [through]).toDF(key), key, "left_semi")
+
+    customers = checkpoint(drawn("customers", "id"))
+    lines = checkpoint(referred_to(drawn("orders", "customer_id"), "customer_id", customers, "id"))
     return {
         "customers": customers,
         "orders": lines,
-        "order_status": referred_to("order_status", "order_id", lines, "id"),
-        "products": referred_to("products", "product_id", lines, "product_id"),
-        "geo_lookup": referred_to("geo_lookup", "country", customers, "country_code"),
+        "order_status": referred_to(sources["order_status"].distinct(), "order_id", lines, "id"),
+        "products": referred_to(sources["products"].distinct(), "product_id", lines, "product_id"),
+        "geo_lookup": referred_to(sources["geo_lookup"].distinct(), "country", customers, "country_code"),
     }
 
 

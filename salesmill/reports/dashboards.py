@@ -51,21 +51,24 @@ def dashboard_figures(lines: DataFrame) -> DataFrame:
         for dashboard, dashboard_tiles in DASHBOARDS.items()
         for tile in dashboard_tiles
     ]
-    return (
+    cell = ["dashboard", "tile", "label"]
+    cells = (
         lookup(lines, leaders, {"product_id": "top_product"})
         .select(*facts, F.inline(F.array(*placements)))
         .where((F.col("tile") != "top_product") | F.isnotnull("label"))
-        .groupBy("dashboard", "tile", "label")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            money_total("usd_price").alias("revenue"),
-            ratio(F.count("refunded_at"), F.count("*")).alias("refund_rate"),
-            F.avg("delivery_days").alias("mean_delivery_days"),
-        )
-        .withColumn("average_order_value", ratio("revenue", "order_count"))
+        .groupBy(*cell)
     )
+    # Two distinct counts in one aggregate would triple the rows, so customers are counted apart.
+    customers = cells.agg(F.count_distinct("customer_id").alias("customer_count"))
+    measures = cells.agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        money_total("usd_price").alias("revenue"),
+        ratio(money_total("usd_price"), F.count_distinct("order_id")).alias("average_order_value"),
+        ratio(F.count("refunded_at"), F.count("*")).alias("refund_rate"),
+        F.avg("delivery_days").alias("mean_delivery_days"),
+    )
+    return lookup(measures, customers, cell, match_nulls=True)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

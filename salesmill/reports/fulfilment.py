@@ -19,7 +19,7 @@ def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = read_sources(spark, data_dir)
     buyers = sources["orders"].where(F.isnotnull("id")).select(F.col("id").alias("order_id"), "customer_id")
     regions = (
-        lookup(buyers, customer_regions(sources), "customer_id")
+        lookup(buyers.distinct(), customer_regions(sources), "customer_id")
         .groupBy("order_id")
         .agg(F.min("region").alias("region"))
     )

@@ -72,16 +72,20 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", self.folder / files.name)
         return reader.parquet(*[self.folder / folder for folder in files.folders]).select(*schema.names)
 
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> TableFiles:
-        """Write rows that stay invisible until they are committed, optionally a folder per value."""
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None, rebalance: bool = True) -> TableFiles:
+        """Write rows that stay invisible until they are committed, optionally a folder per value.
+
+        Rebalancing gives a rare value one file and still splits a frequent one over many tasks. With
+        only a few values it is not worth its shuffle.
+        """
         if _VERSION in df.columns:
             raise ValueError(f"the column name {_VERSION!r} is reserved in stored tables")
         folder = f"{name}/{_VERSION}=v{uuid.uuid4().hex}"
         if partition_by is None:
             df.write.parquet(self.folder / folder)
             return TableFiles(name, df.schema.toDDL(), [folder])
-        # Rebalancing gives a small value one file and still splits a large value over many tasks.
-        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self.folder / folder)
+        rows = df.hint("rebalance", partition_by) if rebalance else df
+        rows.write.partitionBy(partition_by).parquet(self.folder / folder)
         return TableFiles(name, df.schema.toDDL(), list(self.folder.sizes(f"{folder}/{partition_by}=*")))
 
     def appended(self, files: TableFiles) -> TableFiles:
@@ -120,6 +124,15 @@ class Store:
         self.commit(files)
         return self.read_files(files)
 
+    def register(self, namespace: str) -> None:
+        """Point a view ``<namespace>.<table>`` in Spark's catalog at each table as it is now, for SQL clients."""
+        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [namespace])
+        for name, files in self.tables().items():
+            if len(files.folders) != 1 or files.folders[0].count("/") != 1:
+                raise ValueError(f"{name} is partitioned or was appended to, so no one folder holds it")
+            location = (self.folder / files.folders[0]).replace("`", "``")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{name}` AS SELECT * FROM parquet.`{location}`")
+
     def _newest_commit(self) -> dict:
         name = self._commits.last("*.json")
         return json.loads(self._commits.read_text(name)) if name else {"number": 0, "batch": -1, "tables": []}

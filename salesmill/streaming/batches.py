@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def start_stream(
@@ -41,7 +43,7 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(apply_once).outputMode("update")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _unless_configured(stream.sparkSession, _STATE_SETTINGS):
+    with _SETTINGS_LOCK, _unless_configured(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", store.folder / "_checkpoint").start()
 
 

@@ -32,9 +32,10 @@ def load_options(tmp_path, workspace):
 
 
 @pytest.mark.parametrize("way", [[], ["--direct"], ["--keep-existing"]])
-def test_extract(load_options, workspace, way):
-    main(["extract", *load_options, *way])
-    assert tuples(workspace.extract.read("orders")) == Counter([ORDER])
+def test_extract(spark, load_options, workspace, way):
+    main(["extract", *load_options, "--namespace", "shop", *way])
+    assert spark.table("shop.orders").inputFiles() == workspace.extract.read("orders").inputFiles()
+    assert tuples(spark.table("shop.orders")) == Counter([ORDER])
     assert workspace.extract.read("customers").first().region == "SOUTH"
 
 
