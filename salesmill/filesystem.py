@@ -30,6 +30,11 @@ class Folder:
         """The operating system's path to the folder, or None if it is on HDFS or an object store."""
         return self.path.removeprefix("file:") if self.path.startswith("file:") else None
 
+    @property
+    def needs_ascii_names(self) -> bool:
+        """Whether Spark would silently overlook other names here, as a JVM without a UTF-8 locale does."""
+        return bool(self.mount_point) and self.spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 

@@ -1,8 +1,9 @@
 """What to offer each buyer next.
 
 Products are related if the same customers first bought them in close succession. A product's score
-for a customer is its relatedness to what they own plus its general popularity. The work is linear
-in the purchase history: no step pairs all products of a customer, or all customers with all products.
+for a customer is its general popularity plus its strongest relation to anything they own. The offers
+are exactly the best by that score, although no step pairs all customers with all products, or all
+of one customer's products with each other.
 """
 
 from __future__ import annotations
@@ -22,15 +23,38 @@ from salesmill.sources.tables import read_sources
 
 OFFERS = 10
 
-# The model: purchases up to this many steps apart are in succession, and each product keeps this
-# many of its strongest relations. Every other product still competes on popularity.
+# Purchases up to this many steps apart are in close succession.
 SUCCESSION_STEPS = 5
-RELATIONS_PER_PRODUCT = 20
-# Evidence that a product's relations must outweigh, and how much they count against popularity.
+# Added to the evidence on each product, so that one chance purchase makes no strong relation.
 RELATION_PRIOR = 5.0
-RELATION_WEIGHT = 2.0
 
 _PURCHASE = ["customer_id", "product_id"]
+_OFFER = ["customer_id", "offer_id"]
+
+
+def best_offers(history: DataFrame, popularity: DataFrame, relations: DataFrame, offers: int) -> DataFrame:
+    """Each customer's highest-scoring unbought products, numbered from 1 in ``place``.
+
+    ``history`` has the distinct purchases, each with how many products its customer has ``owned``.
+    ``popularity`` gives each ``offer_id`` its ``score`` for anyone and its ``rank`` by that from 0.
+    ``relations`` gives an ``offer_id`` a higher ``score`` for the owners of a ``product_id``.
+    """
+    best_first = [F.desc("score"), "offer_id"]
+    bought = history.select(*_PURCHASE).toDF(*_OFFER)
+
+    # A shortlist of twice the offers is enough unless the customer already owns over half of it.
+    shortlists = checkpoint(top_per_group(relations, ["product_id"], best_first, 2 * offers))
+    at_risk = lookup(history.where(F.col("owned") > offers), shortlists, "product_id", "inner")
+    exhausted = at_risk.join(bought, _OFFER, "left_semi").groupBy(*_PURCHASE).count().where(F.col("count") > offers)
+
+    candidates = [
+        lookup(history, shortlists, "product_id", "inner"),
+        lookup(exhausted, relations, "product_id", "inner"),
+        _popular_candidates(history, popularity, offers),
+    ]
+    scored = union_all(candidates).groupBy(*_OFFER).agg(F.max("score").alias("score"))
+    best = top_per_group(scored.join(bought, _OFFER, "left_anti"), ["customer_id"], best_first, offers)
+    return best.select("customer_id", "place", F.col("offer_id").alias("product_id"))
 
 
 def recommend(lines: DataFrame, offers: int = OFFERS) -> DataFrame:
@@ -43,21 +67,10 @@ def recommend(lines: DataFrame, offers: int = OFFERS) -> DataFrame:
     customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
     history = with_row_index(lookup(purchases, customers, "customer_id"), ["customer_id", "first_bought", "product_id"])
     popularity = _popularity(purchases)
-
-    related = lookup(history, _relations(history), "product_id", "inner").select(
-        "customer_id", F.col("related_id").alias("product_id"), (F.col("strength") / F.col("owned")).alias("affinity")
-    )
-    owned = purchases.select(*_PURCHASE, F.lit(True).alias("is_owned"))
-    candidates = (
-        union_all([related, _popular_candidates(history, customers, popularity, offers), owned])
-        .groupBy(*_PURCHASE)
-        .agg(F.coalesce(F.sum("affinity"), F.lit(0.0)).alias("affinity"), F.max("is_owned").alias("is_owned"))
-        .where(F.isnull("is_owned"))
+    relations = lookup(_relation_strengths(history), popularity, "offer_id").select(
+        "product_id", "offer_id", (F.col("score") + F.col("strength")).alias("score")
     )
-    score = F.round(RELATION_WEIGHT * F.col("affinity") + F.col("popularity"), 12)
-    scored = lookup(candidates, popularity, "product_id").withColumn("score", score)
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], offers)
-    return best.select("customer_id", "place", "product_id")
+    return best_offers(history, popularity, checkpoint(relations), offers)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
@@ -66,41 +79,41 @@ def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date =
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's share of all purchases, and its ``rank`` by that from 0."""
-    buyers = purchases.groupBy("product_id").agg((-F.count("*")).alias("negated_buyers"))
+    """Each product's share of all purchases, and its rank by that."""
+    buyers = purchases.groupBy(F.col("product_id").alias("offer_id")).agg((-F.count("*")).alias("negated_buyers"))
     share = -F.col("negated_buyers") / purchases.agg(F.count("*")).scalar()
-    ranked = with_row_index(buyers, ["negated_buyers", "product_id"])
-    return ranked.select("product_id", F.col(ROW_INDEX).alias("rank"), share.alias("popularity"))
+    ranked = with_row_index(buyers, ["negated_buyers", "offer_id"])
+    return ranked.select("offer_id", F.col(ROW_INDEX).alias("rank"), share.alias("score"))
 
 
-def _relations(history: DataFrame) -> DataFrame:
-    """Each product's most strongly related products.
+def _relation_strengths(history: DataFrame) -> DataFrame:
+    """The share of each product's evidence that points to each other product.
 
     A repeated purchase is stronger evidence, and a customer who buys everything gives weaker evidence.
     """
     steps = history.select("*", (F.log2(1 + F.col("units")) / F.pow("owned", 0.25)).alias("weight"))
     later_steps = F.explode(F.sequence(F.col(ROW_INDEX) + 1, F.col(ROW_INDEX) + SUCCESSION_STEPS))
-    later = steps.select("customer_id", ROW_INDEX, F.col("product_id").alias("next_id"), F.col("weight").alias("next"))
-    both_ways = F.stack(F.lit(2), "product_id", "next_id", "next_id", "product_id").alias("product_id", "related_id")
+    later = steps.selectExpr("customer_id", ROW_INDEX, "product_id AS later_id", "weight AS later_weight")
+    both_ways = F.stack(F.lit(2), "product_id", "later_id", "later_id", "product_id").alias("product_id", "offer_id")
+    # Exact decimals make a sum independent of the order in which tasks deliver its terms.
+    pair_weight = (F.col("weight") * F.col("later_weight")).cast("decimal(8,4)")
     evidence = checkpoint(
         steps.withColumn(ROW_INDEX, later_steps)
         .join(later, ["customer_id", ROW_INDEX])
-        .select(both_ways, (F.col("weight") * F.col("next")).alias("weight"))
-        .groupBy("product_id", "related_id")
-        .agg(F.round(F.sum("weight"), 9).alias("evidence"))
+        .select(both_ways, pair_weight.alias("weight"))
+        .groupBy("product_id", "offer_id")
+        .agg(F.sum("weight").alias("evidence"))
     )
     totals = evidence.groupBy("product_id").agg((F.sum("evidence") + RELATION_PRIOR).alias("total"))
-    strongest = top_per_group(evidence, ["product_id"], [F.desc("evidence"), "related_id"], RELATIONS_PER_PRODUCT)
-    strength = (F.col("evidence") / F.col("total")).alias("strength")
-    return lookup(strongest, totals, "product_id").select("product_id", "related_id", strength)
+    return lookup(evidence, totals, "product_id").withColumn("strength", F.col("evidence") / F.col("total"))
 
 
-def _popular_candidates(history: DataFrame, customers: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
-    """Products that are sure to include each customer's ``offers`` most popular unbought ones.
+def _popular_candidates(history: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
+    """Offers that are sure to include each customer's most popular unbought products.
 
     Those all lie within ``offers`` ranks of the top, or of a product that the customer owns.
     """
-    in_the_way = lookup(history, popularity, "product_id").where(F.col("rank") < F.col("owned") + offers)
-    starts = union_all([customers.withColumn("rank", F.lit(-1)), in_the_way]).select("customer_id", "rank")
-    ranks = starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + offers)))
-    return lookup(ranks, popularity, "rank", "inner").select(*_PURCHASE)
+    top = history.groupBy("customer_id").agg(F.lit(-1).alias("rank"))
+    owned = lookup(history, popularity, {"product_id": "offer_id"}).where(F.col("rank") < F.col("owned") + offers)
+    next_ranks = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + offers)).alias("rank")
+    return lookup(union_all([top, owned]).select("customer_id", next_ranks), popularity, "rank", "inner")

@@ -99,7 +99,7 @@ class StagingArea:
         return self._write(self.missing(csv_files), _write_unchanged)
 
     def _write(self, files: DataFrame, writer: FileWriter) -> DataFrame:
-        write_batches = functools.partial(_write_batches, folder_uri=self.folder.path, writer=writer)
+        write_batches = functools.partial(_write_batches, self.folder.path, self.folder.needs_ascii_names, writer)
         entries = spread_files(files).mapInArrow(write_batches, _LOG_SCHEMA)
         run = self.folder / f"{_LOG}/{uuid.uuid4().hex}"
         entries.write.parquet(run)
@@ -128,14 +128,16 @@ def _write_unchanged(content: bytes, stream: BinaryIO) -> dict:
     return {"outcome": RESTORED}
 
 
-def _write_batches(batches: Iterator[pa.RecordBatch], folder_uri: str, writer: FileWriter) -> Iterator[pa.RecordBatch]:
+def _write_batches(
+    folder_uri: str, ascii_only: bool, writer: FileWriter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_filesystem(folder_uri)
     counts = dict.fromkeys(["data_rows", "filled_cells", "text_length"], pa.int64())
     entry_schema = pa.schema({"outcome": pa.string(), "error": pa.string(), "column_count": pa.int32(), **counts})
     for batch in batches:
         entries = []
         for stem, source, content in zip(batch["file_stem"], batch["source_name"], file_contents(batch)):
-            path = f"{root}/{relative_path(stem.as_py(), source.as_py(), 'csv')}"
+            path = f"{root}/{relative_path(stem.as_py(), source.as_py(), 'csv', ascii_only)}"
             entries.append(_write_file(filesystem, path, content, writer))
         columns = [*batch.select(FILE_COLUMNS).columns, *pa.RecordBatch.from_pylist(entries, entry_schema).columns]
         yield pa.record_batch(columns, names=[*FILE_COLUMNS, *entry_schema.names])

@@ -7,6 +7,7 @@ leading folder ``source=<name>`` states the source instead and is no part of the
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -37,6 +38,7 @@ _SOURCE_FOLDER = r"^source=([^/]*)/"
 # the folder, upset Hadoop or be mistaken for an escape or a source folder.
 _UNSAFE_IN_STEM = re.compile(r"(?<![^/])[._/]|/\Z|[:\\\x00-\x1f]|%(?=[0-9A-Fa-f]{2})|(?<=\Asource)=")
 _UNSAFE_IN_SOURCE = re.compile(r"[/%:\\\x00-\x1f]")
+_NOT_ASCII = re.compile(r"[^\x00-\x7f]")
 
 
 def read_folder(spark: SparkSession, path: str, extension: str) -> DataFrame:
@@ -62,13 +64,13 @@ def watch_folder(spark: SparkSession, path: str, extension: str) -> DataFrame:
     return _describe(reader, Folder(spark, path), extension).drop("file_bytes")
 
 
-def relative_path(file_stem: str, source_name: str, extension: str) -> str:
+def relative_path(file_stem: str, source_name: str, extension: str, ascii_only: bool = False) -> str:
     """Where to put a file so that ``read_folder`` gives back its stem and source."""
     path = f"{_escape(_UNSAFE_IN_STEM, file_stem)}.{extension}"
     first_part = file_stem.partition("/")[0]
-    if first_part.isascii() and first_part.lower() == source_name:
-        return path
-    return f"source={_escape(_UNSAFE_IN_SOURCE, source_name)}/{path}"
+    if not first_part.isascii() or first_part.lower() != source_name:
+        path = f"source={_escape(_UNSAFE_IN_SOURCE, source_name)}/{path}"
+    return _escape(_NOT_ASCII, path) if ascii_only else path
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -112,6 +114,10 @@ def open_filesystem(uri: str) -> tuple[FileSystem, str]:
 
 
 def _describe(reader: DataFrameReader | DataStreamReader, folder: Folder, extension: str) -> DataFrame:
+    if folder.needs_ascii_names:
+        for parent, subfolders, names in os.walk(folder.mount_point):
+            if not "".join(subfolders + names).isascii():
+                raise OSError(f"Spark cannot see every name in {parent!a}; start it with LC_ALL=C.UTF-8")
     files = reader.load(folder.path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
     relative = F.regexp_replace(F.substr("path", F.lit(len(folder / "") + 1)), rf"\.{extension}\z", "")
     stem = _unescape(F.regexp_replace(relative, _SOURCE_FOLDER, ""))
@@ -126,7 +132,7 @@ def _describe(reader: DataFrameReader | DataStreamReader, folder: Folder, extens
 
 
 def _escape(unsafe: re.Pattern, text: str) -> str:
-    return unsafe.sub(lambda match: f"%{ord(match[0]):02X}", text)
+    return unsafe.sub(lambda match: "".join(f"%{byte:02X}" for byte in match[0].encode()), text)
 
 
 def _unescape(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """The models' accuracy on held-out data, their blindness to it, and their results on odd rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -11,7 +12,7 @@ import pytest
 from salesmill.models.categories import product_category_fill
 from salesmill.models.forecast import forecast_weeks, sales_forecast
 from salesmill.models.orders import delivery_time_estimate, refund_risk
-from salesmill.models.recommendations import product_recommendations
+from salesmill.models.recommendations import best_offers, product_recommendations
 from salesmill.models.segments import customer_segments
 from salesmill.sql import with_shared_tables
 from tests.builders import odd_shop_tables, write_data_folder
@@ -123,6 +124,28 @@ def test_product_recommendations(spark, data_dir, is_large):
         assert hits > popular_hits
 
 
+def test_offers_equal_scoring_every_product_for_every_customer(spark):
+    chance, products, offers = random.Random(4), range(30), 2
+    popularity = {product: 1 / (2 + product // 3) for product in products}
+    relations = {(a, b): popularity[b] + chance.randrange(3) for a in products for b in chance.sample(products, 12)}
+    owned = {customer: chance.sample(products, chance.choice([1, 2, 5, 20, 28, 29, 30])) for customer in range(60)}
+
+    expected = Counter()
+    for customer, own in owned.items():
+        scores = {b: max(relations.get((a, b), popularity[b]) for a in own) for b in products if b not in own}
+        best = sorted(scores, key=lambda product: (-scores[product], product))[:offers]
+        expected.update((customer, place, product) for place, product in enumerate(best, start=1))
+
+    purchases = [(customer, product, len(own)) for customer, own in owned.items() for product in own]
+    found = best_offers(
+        frame(spark, "customer_id int, product_id int, owned int", purchases),
+        frame(spark, "offer_id int, score double, rank int", [(*entry, entry[0]) for entry in popularity.items()]),
+        frame(spark, "product_id int, offer_id int, score double", [(*pair, relations[pair]) for pair in relations]),
+        offers,
+    )
+    assert tuples(found) == expected
+
+
 def test_sales_forecast(spark, data_dir, is_large):
     truth = exact(
         """

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from salesmill.filesystem import Folder
 from salesmill.sources.tables import FILE_SCHEMA
 from tests.builders import Xml, file_row, workbook
 from tests.support import frame, tuples
@@ -24,7 +25,7 @@ def on_disk(staging):
 
 
 def test_a_sheet_becomes_one_csv_under_its_own_name_and_replaces_an_older_one(spark, staging):
-    stem = "orders/gare-été/week 1"
+    stem = "orders/old town/week 1" if staging.folder.needs_ascii_names else "orders/gare-été/week 1"
     staging.stage(files(spark, file_row(stem, workbook([["id"], ["old"]]))))
     staging.stage(files(spark, file_row(stem, workbook([["ID ", "Note"], [" é", 'a "b",\nc'], [], [None, 1]]))))
     assert on_disk(staging) == {f"{stem}.csv": 'ID ,Note\r\n é,"a ""b"",\nc"\r\n,1\r\n'}
@@ -60,3 +61,14 @@ def test_staging_remembers_the_workbook_version_rather_than_the_time_of_the_run(
     now = files(spark, file_row("orders/a", content), file_row("orders/b", content, 1), file_row("orders/c", content))
     assert {row.file_stem for row in staging.outdated(now).collect()} == {"orders/b", "orders/c"}
     assert {row.file_stem for row in staging.missing(now).collect()} == {"orders/c"}
+
+
+def test_no_file_is_overlooked_by_a_jvm_that_only_sees_ascii_names(spark, staging, monkeypatch):
+    monkeypatch.setattr(Folder, "needs_ascii_names", True)
+    staging.stage(files(spark, file_row("orders/gare-été/😀", workbook([["id"]]))))
+    assert all(name.isascii() for name in on_disk(staging))
+    assert staging.files().first().file_stem == "orders/gare-été/😀"
+
+    Path(staging.folder.mount_point, "orders", "déposé.csv").write_text("id")
+    with pytest.raises(OSError, match="LC_ALL"):
+        staging.files()
