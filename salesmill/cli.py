@@ -18,7 +18,9 @@ from salesmill.plans.extract import publish_staged_workbooks, publish_workbooks,
 from salesmill.plans.intake import stage_sources, write_data_folder
 from salesmill.session import build_session
 from salesmill.sinks.database import Database
-from salesmill.sources.files import list_folder
+from salesmill.sinks.store import Store
+from salesmill.sources.files import list_folder, watch_folder
+from salesmill.streaming.workbooks import ingest_workbooks
 from salesmill.workspace import Workspace
 
 # JDBC connection properties and the environment variables that keep them off the command line.
@@ -68,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("data-folder", _data_folder).add_argument("--data", required=True, help="the new data folder")
     add("restage", _restage)
+    add("ingest", _ingest).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    add("superseded", _superseded, loads=False).add_argument("store", help="a folder such as <workspace>/extract")
     add("jobs", _jobs, loads=False)
 
     run = add("run", _run, loads=False)
@@ -111,6 +115,19 @@ def _restage(arguments: argparse.Namespace) -> None:
     workspace.staging.stage(workspace.staging.outdated(workbooks)).groupBy("outcome").count().show()
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    """Append the rows of workbooks not seen before to one table per source."""
+    spark = build_session()
+    _, store = Workspace(spark, arguments.workspace).stream("ingest")
+    ingest_workbooks(watch_folder(spark, arguments.workbooks, "xlsx"), store, arguments.every).awaitTermination()
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the folders that hold only earlier versions of stored tables."""
+    for path in Store(build_session(), arguments.store).superseded():
+        print(path)
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the jobs that run over a data folder."""
     for name, job in find_jobs().items():
@@ -132,4 +149,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _open_load(arguments: argparse.Namespace) -> tuple[SparkSession, DataFrame, Workspace]:
     spark = build_session()
-    return spark, list_folder(spark, arguments.workbooks, "xlsx"), Workspace(spark, arguments.workspace)
+    workbooks = list_folder(spark, arguments.workbooks, "xlsx")
+    if workbooks.isEmpty():
+        raise SystemExit(f"{arguments.workbooks} holds no workbooks, and loading nothing would empty the tables")
+    return spark, workbooks, Workspace(spark, arguments.workspace)

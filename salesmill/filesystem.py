@@ -101,6 +101,13 @@ class Folder:
         finally:
             self._fs.delete(self._locate(name), True)
 
+    def session_subfolder(self, label: str) -> str:
+        """The path of a new, empty subfolder that is removed again when the application ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._locate(name))
+        self._fs.deleteOnExit(self._locate(name))
+        return self / name
+
     def _locate(self, name: str):
         return self._path_class(self / name)
 

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmill.filesystem import Folder
 from salesmill.session import runs_in_one_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,6 +37,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_by(df: DataFrame, column: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet with a folder per value, for readers that each need only a part."""
+    spark = df.sparkSession
+    path = Folder(spark, scratch_root(spark)).session_subfolder("table") + "/rows"
+    df.write.partitionBy(column).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @functools.cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="salesmill-", ignore_cleanup_errors=True)

@@ -2,14 +2,15 @@
 
 Every write goes to a new folder, ``<table>/version=<id>``. A numbered JSON file in ``_commits``
 then names the folders that make up each table. Readers follow the newest such file, so a stopped
-job leaves the earlier tables as they were and a table can be rebuilt from itself. Superseded
-folders are left for a retention policy to expire. A store has one writer at a time.
+job leaves the earlier tables as they were and a table can be rebuilt from itself. Nothing is
+deleted, since a reader may still be on an earlier version. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Mapping
 from urllib.parse import unquote
@@ -124,6 +125,15 @@ class Store:
         self.commit(files)
         return self.read_files(files)
 
+    def superseded(self) -> list[str]:
+        """The paths that hold no current rows, for an operator to remove while no job is running."""
+        current = {folder for files in self.tables().values() for folder in files.folders}
+        partly_current = {posixpath.dirname(folder) for folder in current}
+        folders = []
+        for version in self.folder.sizes(f"*/{_VERSION}=*"):
+            folders += self.folder.sizes(f"{version}/*=*") if version in partly_current else [version]
+        return [self.folder / folder for folder in folders if folder not in current]
+
     def register(self, namespace: str) -> None:
         """Point a view ``<namespace>.<table>`` in Spark's catalog at each table as it is now, for SQL clients."""
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [namespace])

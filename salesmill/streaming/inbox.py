@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmill.filesystem import Folder
 from salesmill.parallel import for_each
+from salesmill.session import task_count
 from salesmill.sources.files import NO_AGE_LIMIT
 from salesmill.sources.tables import TABLE_SCHEMAS, read_table
 
+BATCH_BYTES_PER_TASK = 64 * 2**20
 REPLAY_DELIVERIES = 3
 
 
@@ -24,13 +26,15 @@ class Inbox:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def stream(self, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """A table's deliveries as a stream with its declared schema."""
+    def stream(self, table: str) -> DataFrame:
+        """A table's deliveries as a stream with its declared schema, in batches that suit the cluster's size."""
         Folder(self.spark, self.folder / table).create()
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.option("maxFileAge", NO_AGE_LIMIT).parquet(self.folder / table)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table]).options(
+            recursiveFileLookup=True,
+            maxFileAge=NO_AGE_LIMIT,
+            maxBytesPerTrigger=BATCH_BYTES_PER_TASK * task_count(self.spark),
+        )
+        return reader.parquet(self.folder / table)
 
     def replay(
         self,

@@ -46,12 +46,31 @@ def test_database(spark, load_options, way):
         assert tuples(database.read(DATABASE_TABLES["orders"])) == Counter([(0, *ORDER)])
 
 
+def test_an_empty_folder_is_not_loaded(tmp_path, workspace):
+    with pytest.raises(SystemExit, match="no workbooks"):
+        main(["extract", "--workbooks", str(tmp_path), "--workspace", workspace.path])
+
+
 def test_restage_skips_what_is_current(load_options, workspace):
     main(["restage", *load_options])
     main(["restage", *load_options])
     assert workspace.staging.log().count() == len(SHEETS)
 
 
+def test_ingest_takes_each_workbook_once(load_options, workspace):
+    main(["ingest", *load_options])
+    main(["ingest", *load_options])
+    _, store = workspace.stream("ingest")
+    assert tuples(store.read("products").select("product_id", "file_stem")) == Counter([("p1", "Products")])
+
+
+def test_superseded_versions_are_listed(spark, workspace, capsys):
+    workspace.tables.save("numbers", spark.range(1))
+    workspace.tables.save("numbers", spark.range(2))
+    main(["superseded", workspace.tables.folder.path])
+    assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == 1
+
+
 def test_a_report_runs_on_a_data_folder_made_from_workbooks(spark, load_options, tmp_path):
     data, result = str(tmp_path / "data"), str(tmp_path / "result")
     main(["data-folder", *load_options, "--data", data])

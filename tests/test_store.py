@@ -25,6 +25,8 @@ def test_a_table_can_be_rebuilt_from_itself_while_a_reader_keeps_its_version(spa
     store.update(append={"numbers": spark.range(7, 8)})
     assert sorted(row.id for row in store.read("numbers").collect()) == [1, 2, 7]
     assert first.count() == 3
+    (superseded,) = store.superseded()
+    assert tuples(spark.read.parquet(superseded)) == tuples(first)
 
 
 def test_partitions_of_different_writes_form_one_table_that_is_pruned(spark, store):
@@ -35,6 +37,7 @@ def test_partitions_of_different_writes_form_one_table_that_is_pruned(spark, sto
     store.commit(store.tables()["sales"].partitions(bool) + store.write("sales", months("new"), "month"))
     assert tuples(store.read("sales")) == Counter([(date(2023, 1, 1), "old"), (date(2023, 1, 1), "new"), (None, "new")])
     assert "PartitionFilters: [isnull(month" in final_plan(store.read("sales").where("month IS NULL"))
+    assert tuples(spark.read.parquet(*store.superseded())) == Counter([("old",)])
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
