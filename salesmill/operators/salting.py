@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import lookup, stack_tables
@@ -36,11 +36,15 @@ def find_hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: s
         side: df.sample(SAMPLE_FRACTION, seed=0).select(F.col(key).alias("key"), F.xxhash64("*").alias("row"))
         for side, (df, key) in sides.items()
     }
-    parts = F.floor(F.count_distinct("row") / (SAMPLE_FRACTION * ROWS_PER_PART)).alias("parts")
-    largest = stack_tables(samples, "side").groupBy("side", "key").agg(parts).where("parts > 1")
+    keys = stack_tables(samples, "side").groupBy("side", "key")
 
+    def largest(sampled_rows: Column) -> list[Row]:
+        parts = F.floor(sampled_rows / (SAMPLE_FRACTION * ROWS_PER_PART)).alias("parts")
+        return keys.agg(parts).where("parts > 1").orderBy(F.desc("parts")).take(MAX_SALTED_KEYS)
+
+    # Mostly the key column alone shows that nothing is hot. Only otherwise are whole rows read.
     hot = HotKeys({}, {})
-    for side, key, count in largest.orderBy(F.desc("parts")).take(MAX_SALTED_KEYS):
+    for side, key, count in largest(F.count("*")) and largest(F.count_distinct("row")):
         if key not in hot.left and key not in hot.right:
             getattr(hot, side)[key] = min(count, 4 * task_count(left.sparkSession))
     return hot

@@ -37,6 +37,7 @@ def export_csv_folder(df: DataFrame, path: str, sort_by: Sequence[str] = (), nul
     Each export gets the next numbered subfolder of ``path`` and takes the earlier one's place as
     ``current_export`` only once it is complete.
     """
+    _require_visible_nulls(df, null_token)
     exports = Folder(df.sparkSession, path)
     version = f"{int(exports.last('[0-9]' * 6) or 0) + 1:06d}"
     _ordered(df, sort_by).write.csv(exports / version, header=True, nullValue=null_token, **_WRITE_OPTIONS)
@@ -59,6 +60,7 @@ def export_csv_file(df: DataFrame, path: str, file_name: str, sort_by: Sequence[
     The rows are sorted and rendered by many tasks as usual; only the finished parts are joined.
     Raises if the file cannot be put in place.
     """
+    _require_visible_nulls(df, null_token="")
     folder = Folder(df.sparkSession, path)
     with folder.temporary_subfolder() as work:
         _ordered(df, sort_by).write.csv(folder / work, **_WRITE_OPTIONS)
@@ -73,6 +75,11 @@ def export_csv_file(df: DataFrame, path: str, file_name: str, sort_by: Sequence[
     return folder / file_name
 
 
+def _require_visible_nulls(df: DataFrame, null_token: str) -> None:
+    if len(df.columns) == 1 and not null_token and not df.where(df[0].isNull()).isEmpty():
+        raise ValueError("a null in a table's only column would be a blank line, which readers skip")
+
+
 def _ordered(df: DataFrame, sort_by: Sequence[str]) -> DataFrame:
     """The other columns break ties, which makes the export repeatable."""
     if not sort_by:

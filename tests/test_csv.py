@@ -14,7 +14,7 @@ from tests.builders import file_row
 from tests.support import frame, nulls_first, tuples
 
 AWKWARD = [None, "", " ", " a ", "NULL", "\\N", '"', '""', 'a"b', "\\", '\\"', ",", "#x", "\n", "a\r\nb", "\r", "\x00"]
-AWKWARD += ["\N{BYTE ORDER MARK}a", "é😀", "x" * 40_000]
+AWKWARD += ["\N{BYTE ORDER MARK}a", '"\x00"', "é😀", "x" * 40_000]
 
 
 def geography(spark, *contents):
@@ -34,7 +34,7 @@ def test_a_huge_quoted_field_is_read_whole(spark):
     assert geography(spark, b'country\n"' + b'a""\n' * 500_000 + b'"') == Counter([('a"\n' * 500_000, None, None)])
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.text('ab ,"\n\r\\é', max_size=25), min_size=40, max_size=80))
 def test_hand_edited_files_are_split_as_the_standard_library_splits_them(spark, bodies):
     records = [record for body in bodies for record in csv.reader(io.StringIO(body, newline=""))]
@@ -48,11 +48,16 @@ def test_an_exported_folder_reads_back_without_loss(spark, tmp_path):
     assert tuples(read_csv(spark, folder)) == Counter(rows)
 
 
+def test_a_row_that_would_be_a_blank_line_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="blank line"):
+        export_csv_folder(frame(spark, "only string", [["a"], [None]]), str(tmp_path))
+
+
 def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path):
     export_csv_folder(spark.range(1), str(tmp_path))
     second = export_csv_folder(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="stopped"):
-        export_csv_folder(spark.range(1).selectExpr("string(raise_error('stopped'))"), str(tmp_path))
+        export_csv_folder(spark.range(1).selectExpr("id", "string(raise_error('stopped'))"), str(tmp_path))
     assert current_export(spark, str(tmp_path)) == second
     assert read_csv(spark, second).count() == 2
 

@@ -55,7 +55,7 @@ def test_a_day_has_24_hours_when_the_clocks_change(spark):
     assert days.select(seconds_between(valid_time("first"), valid_time("second"))).first()[0] == 86_400
 
 
-@example_settings(max_examples=10, deadline=None, database=None)
+@example_settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.text("0123459.+-eE ", max_size=9), min_size=100, max_size=200))
 def test_number_readers_agree_with_plain_python(spark, texts):
     assert parse(spark, money, texts) == {text: brute_force.money(text) for text in texts}
