@@ -28,6 +28,7 @@ CREDENTIAL_VARIABLES = {"user": "SALESMILL_DB_USER", "password": "SALESMILL_DB_P
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(salesmill.__name__).setLevel(logging.INFO)

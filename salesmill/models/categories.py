@@ -28,32 +28,20 @@ def predict_left_out(labels: DataFrame, tokens: DataFrame) -> DataFrame:
     tokens = checkpoint(tokens)
     lengths = tokens.groupBy("product_id").agg(F.count("*").alias("length"))
     products = checkpoint(labels.join(lengths, "product_id", "left").fillna({"length": 0}))
-    mentions = lookup(tokens, products, "product_id")
-    category = F.col("known_category").alias("category")
-    token_counts = mentions.dropna().groupBy("token", category).agg(F.count("*").alias("mentions"))
     categories = checkpoint(
-        products.dropna().groupBy(category).agg(F.count("*").alias("members"), F.sum("length").alias("all_mentions"))
-    )
-
-    # Exact decimals make a sum independent of the order in which tasks deliver its terms.
-    support = F.log1p(_without_own("mentions", 1) / SMOOTHING).cast("decimal(18,9)")
-    supported = lookup(mentions, token_counts, "token", "inner").withColumn("support", support)
-    # Whichever category is largest without a product is among these, so every product has a candidate.
-    largest = categories.orderBy(F.desc("members"), "category").limit(2).agg(F.collect_list("category")).scalar()
-    fallbacks = products.withColumn("largest", largest).withColumn("category", F.explode("largest"))
-    candidates = (
-        union_all([supported, fallbacks])
-        .groupBy("product_id", "known_category", "length", "category")
-        .agg(F.sum("support").alias("support"))
+        products.dropna()
+        .groupBy(F.col("known_category").alias("category"))
+        .agg(F.count("*").alias("members"), F.sum("length").alias("all_mentions"))
     )
 
-    vocabulary = mentions.agg(F.count_distinct("token") + 1).scalar()
+    # The log likelihood, less a term that is the same for all of a product's categories.
+    vocabulary = tokens.agg(F.count_distinct("token") + 1).scalar()
     members = _without_own("members", 1)
     dilution = F.col("length") * F.log1p(_without_own("all_mentions", F.col("length")) / (SMOOTHING * vocabulary))
     likelihood = F.when(F.col("support") > 0, F.col("support") - dilution + F.log(members))
     preference = F.struct(likelihood.isNull().alias("unsupported"), -likelihood, -members, "category")
     best = (
-        lookup(candidates, categories, "category")
+        lookup(_candidates(products, tokens, categories), categories, "category")
         .where(members > 0)
         .withColumn("preference", preference)
         .groupBy("product_id")
@@ -72,6 +60,24 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_left_out(labels, mentions)
 
 
+def _candidates(products: DataFrame, tokens: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each product with the categories that use any of its tokens, and the ``support`` these lend.
+
+    The two largest categories are added for a product that shares no token with any other: one of
+    them is the largest once the product is left out.
+    """
+    mentions = lookup(tokens, products, "product_id")
+    usage = mentions.dropna().groupBy("token", F.col("known_category").alias("category")).count()
+    # Exact decimals make a sum independent of the order in which tasks deliver its terms.
+    support = F.log1p(_without_own("count", 1) / SMOOTHING).cast("decimal(18,9)")
+    supported = lookup(mentions, usage, "token", "inner").withColumn("support", support)
+
+    largest = categories.orderBy(F.desc("members"), "category").limit(2).agg(F.collect_list("category")).scalar()
+    fallbacks = products.withColumn("largest", largest).withColumn("category", F.explode("largest"))
+    pairs = union_all([supported, fallbacks]).groupBy(*products.columns, "category")
+    return pairs.agg(F.sum("support").alias("support"))
+
+
 def _without_own(total: str, own_share: Column | int) -> Column:
     """A category's total as it would be without the product at hand."""
     return F.col(total) - F.when(F.col("category") == F.col("known_category"), own_share).otherwise(0)

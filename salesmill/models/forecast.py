@@ -26,39 +26,16 @@ POOLING_UNITS = 2_000
 def forecast_weeks(daily: DataFrame, start: date, weeks: int) -> DataFrame:
     """Forecast each category's units for the weeks from ``start``, given its earlier daily ``units``.
 
-    Season 0 is the one to forecast and season n began n years before it. A week's uplift is the units
-    it sold in past seasons over what the level before those seasons would have predicted.
+    A week's uplift is the units it sold in past seasons over those that the level before each season
+    led one to expect. A category with little history leans on the uplift of all categories together.
     """
-    season_start = F.add_months(F.lit(start), -12 * F.col("season"))
-    days = daily.withColumn("season", F.explode(F.lit(list(range(PAST_SEASONS + 1)))))
-    days = days.withColumn("day", F.datediff("purchase_date", season_start))
-
-    days_on_record = F.datediff(season_start, daily.agg(F.min("purchase_date")).scalar())
-    levels = (
-        days.where(F.col("day").between(-LEVEL_DAYS, -1))
-        .groupBy("category", "season")
-        .agg(F.sum("units").alias("units"))
-        .select("category", "season", (7 * F.col("units") / F.least(days_on_record, F.lit(LEVEL_DAYS))).alias("level"))
-    )
-    week_numbers = F.explode(F.lit(list(range(weeks))))
-    sold = days.where("day >= 0").groupBy("category", "season", F.floor(F.col("day") / 7).alias("week")).sum("units")
-    is_past = F.col("season") > 0
-    patterns = checkpoint(
-        levels.withColumn("week", week_numbers)
-        .join(sold.where(F.col("week") < weeks), ["category", "season", "week"], "left")
-        .groupBy("category", "week")
-        .agg(
-            F.sum(F.when(is_past, 0.0).otherwise(F.col("level"))).alias("level"),
-            F.sum(F.when(is_past, F.col("level")).otherwise(0.0)).alias("expected"),
-            count_total("sum(units)").alias("sold"),
-        )
-    )
-
+    patterns = checkpoint(_seasonal_patterns(daily, start, weeks))
     shared_uplift = F.coalesce(ratio(F.sum("sold"), F.sum("expected")), F.lit(1.0))
     pooled = lookup(patterns, patterns.groupBy("week").agg(shared_uplift.alias("shared_uplift")), "week")
     uplift = (F.col("sold") + POOLING_UNITS * F.col("shared_uplift")) / (F.col("expected") + POOLING_UNITS)
-    grid = daily.select("category").distinct().withColumn("week", week_numbers)
-    return grid.join(pooled, ["category", "week"], "left").select(
+
+    every_week = daily.select("category").distinct().withColumn("week", _each_below(weeks))
+    return every_week.join(pooled, ["category", "week"], "left").select(
         "category",
         F.date_add(F.lit(start), 7 * F.col("week")).alias("week_start"),
         F.coalesce(F.col("level") * uplift, F.lit(0.0)).alias("forecast_units"),
@@ -78,3 +55,42 @@ def sales_forecast(spark: SparkSession, data_dir: str, start: date = SEASON_STAR
     return forecast.join(actual, ["category", "week_start"], "left").select(
         "category", "week_start", F.coalesce("units", F.lit(0)).alias("actual_units"), "forecast_units"
     )
+
+
+def _seasonal_patterns(daily: DataFrame, start: date, weeks: int) -> DataFrame:
+    """Per category and week: today's ``level``, and the units ``expected`` and ``sold`` in past seasons.
+
+    Season 0 is the one to forecast, and season n began n years before it.
+    """
+    season_start = F.add_months(F.lit(start), -12 * F.col("season"))
+    seasons = daily.withColumn("season", _each_below(PAST_SEASONS + 1))
+    day = F.datediff("purchase_date", season_start)
+
+    days_on_record = F.datediff(season_start, daily.agg(F.min("purchase_date")).scalar())
+    levels = (
+        seasons.where(day.between(-LEVEL_DAYS, -1))
+        .groupBy("category", "season")
+        .agg(F.sum("units").alias("units"))
+        .withColumn("level", 7 * F.col("units") / F.least(days_on_record, F.lit(LEVEL_DAYS)))
+    )
+    sales = (
+        seasons.where(day.between(0, 7 * weeks - 1))
+        .groupBy("category", "season", F.floor(day / 7).alias("week"))
+        .agg(F.sum("units").alias("sold"))
+    )
+    is_past = F.col("season") > 0
+    return (
+        levels.withColumn("week", _each_below(weeks))
+        .join(sales, ["category", "season", "week"], "left")
+        .groupBy("category", "week")
+        .agg(
+            F.sum(F.when(~is_past, F.col("level")).otherwise(0.0)).alias("level"),
+            F.sum(F.when(is_past, F.col("level")).otherwise(0.0)).alias("expected"),
+            count_total("sold").alias("sold"),
+        )
+    )
+
+
+def _each_below(count: int) -> Column:
+    """One row for each number from 0 up to ``count``, exclusive."""
+    return F.explode(F.lit(list(range(count))))

@@ -63,6 +63,7 @@ def conform(df: DataFrame, spec: TableSpec, *extra: str | Column) -> DataFrame:
 
 
 def breaks_a_rule(df: DataFrame, spec: TableSpec) -> Column:
+    """Whether a row of ``df`` would be rejected; never null."""
     broken = F.lit(False)
     for rule in rules_for(df, spec):
         broken |= rule.broken

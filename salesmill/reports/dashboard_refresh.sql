@@ -16,7 +16,7 @@ facts AS (
 leaders AS (SELECT product_id FROM facts GROUP BY 1 ORDER BY coalesce(sum(usd_price), 0) DESC, product_id LIMIT 10),
 placed AS (
     SELECT 'sales' AS dashboard, 'overall' AS tile, 'all' AS label, * FROM facts
-    UNION ALL SELECT 'sales', 'purchase_month', strftime(purchased_at, '%Y-%m'), * FROM facts
+    UNION ALL SELECT 'sales', 'purchase_month', strftime(purchased_at, '%Y-%m-01'), * FROM facts
     UNION ALL SELECT 'sales', 'category', category, * FROM facts
     UNION ALL SELECT 'sales', 'purchase_platform', purchase_platform, * FROM facts
     UNION ALL SELECT 'sales', 'top_product', product_id, * FROM facts WHERE product_id IN (FROM leaders)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.functions.measures import SECONDS_PER_DAY, money_total, ratio, seconds_between
+from salesmill.functions.measures import SECONDS_PER_DAY, money_total, month_start, ratio, seconds_between
 from salesmill.operators.joins import lookup
 from salesmill.sales import MILESTONES, order_milestones
 from salesmill.scratch import checkpoint
@@ -38,7 +38,7 @@ def dashboard_figures(lines: DataFrame) -> DataFrame:
     tiles = [tile for dashboard_tiles in DASHBOARDS.values() for tile in dashboard_tiles]
     derived = {
         "overall": F.lit("all"),
-        "purchase_month": F.date_format("purchased_at", "yyyy-MM"),
+        "purchase_month": month_start("purchased_at").cast("string"),
         "delivery_days": F.when(delivery >= 0, delivery / SECONDS_PER_DAY),
     }
     facts = ["order_id", "customer_id", "product_id", "usd_price", "refunded_at", "delivery_days"]

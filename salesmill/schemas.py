@@ -39,9 +39,11 @@ class TableSpec:
 
     @property
     def schema(self) -> str:
+        """The columns and types in the DDL form that Spark's readers take."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
     def without(self, column: str) -> TableSpec:
+        """The same declaration with one column taken out, of the key too."""
         return replace(
             self,
             fields=tuple(field for field in self.fields if field.name != column),

@@ -69,6 +69,7 @@ class Store:
         return self.read_files(files) if files else initial
 
     def read_files(self, files: TableFiles) -> DataFrame:
+        """The rows of some folders of a table, whether or not they are committed."""
         schema = StructType.fromDDL(files.schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder / files.name)
         return reader.parquet(*[self.folder / folder for folder in files.folders]).select(*schema.names)

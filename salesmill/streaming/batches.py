@@ -73,6 +73,7 @@ class UpsertTable:
     max_layers: int = 16
 
     def read(self) -> DataFrame:
+        """The winning row of every key."""
         return last_per_key(self.store.read(self.name), self.key, self.precedence)
 
     def start_as(self, rows: DataFrame) -> None:

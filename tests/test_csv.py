@@ -80,3 +80,10 @@ def test_an_export_fails_if_its_name_is_taken_by_a_folder(spark, tmp_path):
     (tmp_path / "orders.csv").mkdir()
     with pytest.raises(OSError):
         export_csv_file(spark.range(1), str(tmp_path), "orders.csv")
+
+
+def test_a_single_file_is_replaced_on_a_file_system_that_is_not_mounted(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./exports", tmp_path.as_uri())
+    for rows in (3, 2):
+        export_csv_file(spark.range(rows), "viewfs://remote/exports", "numbers.csv", sort_by=["id"])
+    assert (tmp_path / "numbers.csv").read_text() == "id\n0\n1\n"
