@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.operators.joins import stack_tables
-from salesmill.operators.profiling import describe_shape, preview, profile_text_columns
+from salesmill.operators.profiling import describe_shape, preview, profile_text_columns, spelling_variants
 from salesmill.operators.validation import conform
 from salesmill.plans.star import build_tables
 from salesmill.schemas import EXTRACT_TABLES, SOURCE_COLUMNS
 from salesmill.sources.tables import Sources, read_sources
 
+# The columns that dashboards group by.
+LABEL_COLUMNS = {
+    "orders": ("currency", "purchase_platform"),
+    "customers": ("marketing_channel", "account_creation_method", "country_code"),
+    "geo_lookup": ("region",),
+    "products": ("category",),
+}
+
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts, columns, types and nulls of the three built tables, with nothing rejected."""
@@ -28,5 +36,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_source(read_sources(spark, data_dir).map(profile_text_columns))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split one label into several on a dashboard, each with the one to use instead."""
+    sources = read_sources(spark, data_dir)
+    variants = {source: spelling_variants(sources[source], columns) for source, columns in LABEL_COLUMNS.items()}
+    return stack_tables(variants, "source_name")
+
+
 def _for_each_source(results: Sources) -> DataFrame:
     return stack_tables({f"raw_{source}": results[source] for source in SOURCE_COLUMNS})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.measures import count_total
-from salesmill.functions.text import is_missing_marker
-from salesmill.operators.joins import union_all
+from salesmill.functions.text import fold, is_missing_marker
+from salesmill.operators.joins import lookup, union_all
 
 
 def describe_shape(df: DataFrame) -> DataFrame:
@@ -59,3 +61,14 @@ def profile_text_columns(df: DataFrame) -> DataFrame:
         F.coalesce(-commonest["negated_count"], F.lit(0)).alias("top_count"),
     )
     return profiles.drop("index")
+
+
+def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values that differ only in case or outer spaces from a commoner one, the ``usual_spelling``."""
+    cells = df.unpivot([], list(columns), "column_name", "spelling").where(F.isnotnull("spelling"))
+    counts = cells.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
+    spellings = counts.withColumn("folded", fold(F.col("spelling")))
+    commonest = F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"].alias("usual_spelling")
+    family = ["column_name", "folded"]
+    compared = lookup(spellings, spellings.groupBy(*family).agg(commonest), family)
+    return compared.where("spelling != usual_spelling").drop("folded")

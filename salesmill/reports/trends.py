@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmill.functions.measures import count_total, money_total, month_start, ratio
+from salesmill.functions.measures import TOTAL, count_total, money_total, month_start, ratio
 from salesmill.operators.calendar import calendar_days
 from salesmill.sales import dated_lines
 from salesmill.scratch import checkpoint
@@ -36,6 +36,22 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend
 
 
+def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's sales less the refunds paid out in it, so that a late refund restates no closed month."""
+    lines = dated_lines(read_sources(spark, data_dir))
+    bookings = lines.unpivot("usd_price", ["purchased_at", "refunded_at"], "event", "booked_at")
+
+    def booked(event: str) -> Column:
+        return money_total(F.when(F.col("event") == event, F.col("usd_price")))
+
+    return (
+        bookings.where(F.isnotnull("booked_at"))
+        .groupBy(month_start("booked_at").alias("booking_month"))
+        .agg(booked("purchased_at").alias("gross_revenue"), booked("refunded_at").alias("refunds"))
+        .withColumn("net_revenue", (F.col("gross_revenue") - F.col("refunds")).cast(TOTAL))
+    )
+
+
 def rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calendar day's revenue, its trailing 7 and 28 days' and those 28 days' exact distinct customers.
 

@@ -13,12 +13,12 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    # A failed task gets a second attempt, and the time zone has daylight saving, as on a real cluster.
     session = build_session(
-        "local[*,2]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Daylight saving exposes any time arithmetic that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Tiny tables are done long before the JVM's optimising compiler would pay off.
