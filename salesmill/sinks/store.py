@@ -12,7 +12,7 @@ import dataclasses
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from salesmill.filesystem import Folder
 from salesmill.parallel import for_each
 
+SMALL_FOLDER_BYTES = 64 * 2**20
+
 _VERSION = "version"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -32,15 +34,19 @@ class TableFiles:
     name: str
     schema: str
     folders: list[str]
+    partition_by: str | None = None
 
     def __add__(self, other: TableFiles) -> TableFiles:
-        return dataclasses.replace(self, folders=self.folders + other.folders)
+        return self.only(self.folders + other.folders)
+
+    def only(self, folders: Iterable[str]) -> TableFiles:
+        """The same table made up of just these folders."""
+        return dataclasses.replace(self, folders=list(folders))
 
     def partitions(self, wanted: Callable[[str | None], bool]) -> TableFiles:
         """The folders of a partitioned table whose value, as text, is wanted."""
         values = {folder: unquote(folder.rpartition("=")[2]) for folder in self.folders}
-        folders = [folder for folder, value in values.items() if wanted(None if value == _NULL_PARTITION else value)]
-        return dataclasses.replace(self, folders=folders)
+        return self.only(path for path, value in values.items() if wanted(None if value == _NULL_PARTITION else value))
 
 
 class Store:
@@ -88,7 +94,7 @@ class Store:
             return TableFiles(name, df.schema.toDDL(), [folder])
         rows = df.hint("rebalance", partition_by) if rebalance else df
         rows.write.partitionBy(partition_by).parquet(self.folder / folder)
-        return TableFiles(name, df.schema.toDDL(), list(self.folder.sizes(f"{folder}/{partition_by}=*")))
+        return TableFiles(name, df.schema.toDDL(), list(self.folder.sizes(f"{folder}/*=*")), partition_by)
 
     def appended(self, files: TableFiles) -> TableFiles:
         """The stored table's files, if there are any, followed by these."""
@@ -126,6 +132,16 @@ class Store:
         self.commit(files)
         return self.read_files(files)
 
+    def merge_small_folders(self, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Rewrite the small folders that frequent appends leave behind. Large ones stay as they are."""
+        for files in self.tables().values():
+            sizes = {folder: sum(self.folder.sizes(f"{folder}/part-*").values()) for folder in files.folders}
+            small = files.only(folder for folder, size in sizes.items() if size < small_bytes)
+            large = files.only(folder for folder, size in sizes.items() if size >= small_bytes)
+            if len(small.folders) > 1:
+                rows = self.read_files(small).hint("rebalance")
+                self.commit(large + self.write(files.name, rows, files.partition_by, rebalance=False))
+
     def superseded(self) -> list[str]:
         """The paths that hold no current rows, for an operator to remove while no job is running."""
         current = {folder for files in self.tables().values() for folder in files.folders}
@@ -139,7 +155,7 @@ class Store:
         """Point a view ``<namespace>.<table>`` in Spark's catalog at each table as it is now, for SQL clients."""
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [namespace])
         for name, files in self.tables().items():
-            if len(files.folders) != 1 or files.folders[0].count("/") != 1:
+            if files.partition_by or len(files.folders) != 1:
                 raise ValueError(f"{name} is partitioned or was appended to, so no one folder holds it")
             location = (self.folder / files.folders[0]).replace("`", "``")
             self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{name}` AS SELECT * FROM parquet.`{location}`")

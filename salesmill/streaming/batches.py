@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmill.operators.merge import last_per_key
 from salesmill.sinks.store import Store
 
+BATCHES_BETWEEN_MERGES = 32
+
 # No row is ever too late here, so state never expires and has to live on disk rather than the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,6 +39,8 @@ def start_stream(
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no > store.last_batch():
             apply_batch(batch, batch_no)
+            if (batch_no + 1) % BATCHES_BETWEEN_MERGES == 0:
+                store.merge_small_folders()
         else:
             # The batch still has to be computed, because that is what advances the stream's state.
             batch.write.format("noop").mode("append").save()

@@ -1,6 +1,8 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from salesmill.plans.exports import customer_sample_extract, sample_sources, star_orders
 from salesmill.plans.extract import extract_publish, publish_csv, resume_extract, workbooks_to_extract
 from salesmill.plans.star import build_tables
@@ -69,8 +71,9 @@ def test_the_orders_file_holds_the_returned_rows_in_id_order(spark, odd_shop, wo
     assert ids == sorted(ids)
 
 
-def test_the_customer_sample_is_a_tenth_and_complete(spark, workspace):
-    data_dir = shared_data("sf0.01")
+@pytest.mark.parametrize("rows", ["odd", "shared"])
+def test_the_customer_sample_is_a_tenth_and_complete(spark, odd_shop, workspace, rows):
+    data_dir = odd_shop if rows == "odd" else shared_data("sf0.01")
     everyone = duckdb_result(
         """
         SELECT id AS customer_id, count(*) AS customer_rows,

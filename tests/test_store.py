@@ -40,6 +40,15 @@ def test_partitions_of_different_writes_form_one_table_that_is_pruned(spark, sto
     assert tuples(spark.read.parquet(*store.superseded())) == Counter([("old",)])
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_one(spark, store):
+    for first, end in [(0, 1), (1, 50_000), (50_000, 50_001), (50_001, 50_002)]:
+        store.update(append={"numbers": spark.range(first, end)})
+    large = store.tables()["numbers"].folders[1]
+    store.merge_small_folders(small_bytes=20_000)
+    assert store.tables()["numbers"].folders[:-1] == [large]
+    assert sorted(row.id for row in store.read("numbers").collect()) == list(range(50_002))
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

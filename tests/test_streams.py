@@ -34,7 +34,9 @@ def line(order, purchased="2024-01-01", price="5"):
     return order, "c", purchased, "p", "USD", price, price, "web"
 
 
-def test_a_late_status_replaces_the_unmatched_row_and_a_second_one_multiplies_it(inbox, store):
+def test_a_late_status_replaces_the_unmatched_row_and_a_second_one_multiplies_it(inbox, store, monkeypatch):
+    monkeypatch.setattr("salesmill.streaming.batches.BATCHES_BETWEEN_MERGES", 2)
+
     def orders_after(lines, statuses):
         deliver(inbox, "raw_orders", *lines)
         deliver(inbox, "raw_order_status", *[(order, purchased, None, None, None) for order, purchased in statuses])
