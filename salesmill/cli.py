@@ -11,11 +11,13 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import salesmill
 from salesmill.plans.database import overwrite_from_workbooks, sync_from_workbooks
 from salesmill.plans.extract import publish_staged_workbooks, publish_workbooks, resume_extract
 from salesmill.plans.intake import stage_sources, write_data_folder
+from salesmill.schemas import SOURCE_COLUMNS
 from salesmill.session import build_session
 from salesmill.sinks.database import Database
 from salesmill.sinks.store import Store
@@ -23,6 +25,8 @@ from salesmill.sources.files import list_folder, watch_folder
 from salesmill.streaming.workbooks import ingest_workbooks
 from salesmill.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 # JDBC connection properties and the environment variables that keep them off the command line.
 CREDENTIAL_VARIABLES = {"user": "SALESMILL_DB_USER", "password": "SALESMILL_DB_PASSWORD"}
 
@@ -151,6 +155,10 @@ def _run(arguments: argparse.Namespace) -> None:
 def _open_load(arguments: argparse.Namespace) -> tuple[SparkSession, DataFrame, Workspace]:
     spark = build_session()
     workbooks = list_folder(spark, arguments.workbooks, "xlsx")
-    if workbooks.isEmpty():
-        raise SystemExit(f"{arguments.workbooks} holds no workbooks, and loading nothing would empty the tables")
+    is_known = F.col("source_name").isin(*SOURCE_COLUMNS)
+    known, strays = workbooks.agg(F.count_if(is_known), F.count_if(~is_known)).first()
+    if strays:
+        logger.warning("%d workbooks are not loaded: their paths name none of %s", strays, ", ".join(SOURCE_COLUMNS))
+    if not known:
+        raise SystemExit(f"{arguments.workbooks} holds no workbooks of a source; loading it would empty the tables")
     return spark, workbooks, Workspace(spark, arguments.workspace)

@@ -118,8 +118,9 @@ def _describe(reader: DataFrameReader | DataStreamReader, folder: Folder, extens
         for parent, subfolders, names in os.walk(folder.mount_point):
             if not "".join(subfolders + names).isascii():
                 raise OSError(f"Spark cannot see every name in {parent!a}; start it with LC_ALL=C.UTF-8")
-    files = reader.load(folder.path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    relative = F.regexp_replace(F.substr("path", F.lit(len(folder / "") + 1)), rf"\.{extension}\z", "")
+    pattern = f"*.{{{extension},{extension.upper()}}}"
+    files = reader.load(folder.path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    relative = F.regexp_replace(F.substr("path", F.lit(len(folder / "") + 1)), r"\.\w+\z", "")
     stem = _unescape(F.regexp_replace(relative, _SOURCE_FOLDER, ""))
     stated_source = F.when(relative.rlike(_SOURCE_FOLDER), _unescape(F.regexp_extract(relative, _SOURCE_FOLDER, 1)))
     return files.select(

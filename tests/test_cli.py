@@ -46,9 +46,11 @@ def test_database(spark, load_options, way):
         assert tuples(database.read(DATABASE_TABLES["orders"])) == Counter([(0, *ORDER)])
 
 
-def test_an_empty_folder_is_not_loaded(tmp_path, workspace):
+def test_a_folder_without_any_known_source_is_not_loaded(tmp_path, workspace, caplog):
+    (tmp_path / "Orders 2024.XLSX").write_bytes(workbook([["id"]]))
     with pytest.raises(SystemExit, match="no workbooks"):
         main(["extract", "--workbooks", str(tmp_path), "--workspace", workspace.path])
+    assert "1 workbooks are not loaded" in caplog.text
 
 
 def test_restage_skips_what_is_current(load_options, workspace):
