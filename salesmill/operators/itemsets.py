@@ -4,10 +4,10 @@ Sets grow one item at a time (Agrawal and Srikant, 1994). An *occurrence* says t
 holds a frequent set, written as its ``prefix`` and its greatest ``item``. Two occurrences with the
 same basket and prefix give an occurrence of the next larger set.
 
-Pairing is cheap in an ordinary basket. A crowded one is never collected or paired out in full.
-There, prefix filtering applies (Chaudhuri, Ganti and Kaushik, 2006): a set needs ``min_support``
-baskets, so it is still found if each member sits out its ``min_support - 1`` most crowded ones.
-Those baskets are then only probed for the sets that were found elsewhere.
+Pairing is cheap in a basket of bounded size. A crowded one is never collected, and prefix filtering
+thins it out first (Chaudhuri, Ganti and Kaushik, 2006): a set needs ``min_support`` baskets, so it
+is still found if each member sits out its ``min_support - 1`` most crowded ones. Those baskets are
+then only probed for the sets that were found elsewhere.
 """
 
 from __future__ import annotations

@@ -30,6 +30,7 @@ def with_row_index(df: DataFrame, order_by: Sequence[str] | None = None, start:
     """Prepend a gapless ``row_index`` that follows ``order_by``, by default all the columns."""
     ordered = sort_evenly(df, order_by or df.columns)
     sliced = checkpoint(ordered.withColumns({_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    # One row per partition comes back: its first id and its size, since ids are consecutive within it.
     slices = sorted(sliced.groupBy(_SLICE).agg(F.min("_id"), F.count("*")).collect())
 
     shifts = [0] * (slices[-1][_SLICE] + 1 if slices else 1)

@@ -45,7 +45,7 @@ class Workspace:
 
     @cached_property
     def quarantine(self) -> Store:
-        """Rejected rows under their table's name, and unreadable files under ``workbooks``."""
+        """The latest load's rejected rows under their table's name, and unreadable files under ``workbooks``."""
         return Store(self.spark, f"{self.path}/quarantine")
 
     @property
