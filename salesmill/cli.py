@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import salesmill
+from salesmill import audits, models, plans, reports, streaming
 from salesmill.plans.database import overwrite_from_workbooks, sync_from_workbooks
 from salesmill.plans.extract import publish_staged_workbooks, publish_workbooks, resume_extract
 from salesmill.plans.intake import stage_sources, write_data_folder
@@ -30,6 +31,8 @@ logger = logging.getLogger(__name__)
 # JDBC connection properties and the environment variables that keep them off the command line.
 CREDENTIAL_VARIABLES = {"user": "SALESMILL_DB_USER", "password": "SALESMILL_DB_PASSWORD"}
 
+JOB_PACKAGES = (audits, models, plans, reports, streaming)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -42,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The package's public functions that need only a session and a data folder to return a table."""
     jobs = {}
-    for module in pkgutil.walk_packages(salesmill.__path__, f"{salesmill.__name__}."):
+    modules = [found for each in JOB_PACKAGES for found in pkgutil.iter_modules(each.__path__, f"{each.__name__}.")]
+    for module in modules:
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             signature = inspect.signature(function)
             required = [key for key, parameter in signature.parameters.items() if parameter.default is parameter.empty]
