@@ -101,13 +101,6 @@ class Folder:
         finally:
             self._fs.delete(self._locate(name), True)
 
-    def session_subfolder(self, label: str) -> str:
-        """The path of a new, empty subfolder that is removed again when the application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._locate(name))
-        self._fs.deleteOnExit(self._locate(name))
-        return self / name
-
     def _locate(self, name: str):
         return self._path_class(self / name)
 
@@ -123,3 +116,16 @@ class Folder:
         for position, value in enumerate(values):
             array[position] = value
         return array
+
+
+class SessionFolder(Folder):
+    """A new, empty subfolder that this application owns and removes when it ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._locate(""))
+
+    def discard(self, name: str) -> None:
+        """Remove early what the application wrote here under this name."""
+        self._fs.delete(self._locate(name), True)

@@ -7,11 +7,14 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmill.filesystem import Folder
-from salesmill.session import runs_in_one_process
+from salesmill.filesystem import SessionFolder
+from salesmill.session import runs_in_one_process, setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Small row groups, measured after every row, keep a reader's memory low even where single rows are large.
+_PARQUET_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -37,12 +40,33 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class ScratchTable:
+    """Like ``checkpoint``, but as Parquet, for large results and for readers that each need only a part.
+
+    ``rows`` reads the result. The shuffle files behind it are released as soon as it is written.
+    """
+
+    def __init__(self, df: DataFrame, split_by: str | None = None) -> None:
+        spark = df.sparkSession
+        self._folder = SessionFolder(spark, scratch_root(spark), "table")
+        self._split_by = split_by
+        with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            df.write.options(**_PARQUET_OPTIONS).parquet(self._folder / "rows", partitionBy=split_by)
+        self.rows = spark.read.schema(df.schema).parquet(self._folder / "rows")
+
+    def part(self, value: object) -> DataFrame:
+        """The rows with one value of the ``split_by`` column, read without touching the others."""
+        return self.rows.where(F.col(self._split_by) == value)
+
+    def discard(self, *values: str) -> None:
+        """Free the space of some parts, or of the whole table, once nothing will read them again."""
+        for name in [f"rows/{self._split_by}={value}" for value in values] or ["rows"]:
+            self._folder.discard(name)
+
+
 def checkpoint_by(df: DataFrame, column: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet with a folder per value, for readers that each need only a part."""
-    spark = df.sparkSession
-    path = Folder(spark, scratch_root(spark)).session_subfolder("table") + "/rows"
-    df.write.partitionBy(column).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """The rows of a ``ScratchTable`` with a folder per value of ``column``."""
+    return ScratchTable(df, column).rows
 
 
 @functools.cache

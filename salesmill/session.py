@@ -5,7 +5,8 @@ The jobs give the same results in any session: none depends on the time zone or
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for one block. Of blocks that overlap in time, the first puts it back."""
+    earlier = spark.conf.get(key)
+    if earlier == value:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside this application's own JVM, as they do under ``local[n]``."""
     master = spark.sparkContext.master
