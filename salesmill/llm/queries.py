@@ -5,15 +5,29 @@ The DuckDB SQL beside a job states those of its columns that need no model, for
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.llm.corpus import or_empty, read_documents
+from salesmill.llm.corpus import in_fold, or_empty, read_documents, read_labels
+from salesmill.llm.jaccard import similarity_classes
 from salesmill.llm.license_rules import phrase_rule
 from salesmill.llm.licenses import labels_of, with_licenses
+from salesmill.llm.mixing import cyclic_weights, plan_mix
+from salesmill.llm.pii import fit_pii_tagger, with_personal_data
+from salesmill.llm.pii_examples import planted_examples
+from salesmill.llm.pitman_yor import fit_language_model, score_documents
+from salesmill.llm.quality import fit_quality, with_quality
 from salesmill.llm.repetition import duplicate_line_count, symbol_count, with_repetition
 from salesmill.llm.sentence_pieces import decode, encode, load_vocabulary
+from salesmill.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 
+# Documents are held out of a model's training where the checksum of their id leaves this remainder by this divisor.
+TOXICITY_FOLD = 0, 5
+QUALITY_FOLD = 2, 4
+LANGUAGE_MODEL_FOLD = 2, 7
+
+QUALITY_THRESHOLD = 0.7
+SOURCE_WEIGHTS = (5, 2, 1)
 BASE_LICENSE_RULES = (
     phrase_rule("mit", "under the mit license"),
     phrase_rule("apache-2", "apache license version 2"),
@@ -41,6 +55,35 @@ REPETITION_COUNTS_SQL = r"""
     FROM texts LEFT JOIN covered USING (doc_id)
 """
 
+_LOWER_CASE_WORDS_SQL = r"""
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+"""
+
+SIMILARITY_CLASSES_SQL = f"""
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT doc_id,
+               unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        FROM ({_LOWER_CASE_WORDS_SQL}) WHERE len(words) > 0
+    ), sizes AS (
+        SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    ), links AS (
+        SELECT one, other
+        FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+              FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id <> b.doc_id GROUP BY ALL)
+        JOIN sizes x ON x.doc_id = one JOIN sizes y ON y.doc_id = other
+        WHERE 100 * shared >= 75 * (x.n + y.n - shared)
+    ), reach AS (
+        SELECT doc_id, doc_id AS reached FROM documents
+        UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+    )
+    SELECT doc_id, n AS n_shingles, min(reached) AS component_id,
+           (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+    FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
+"""
+
 LICENSE_PHRASES_SQL = r"""
     WITH texts AS (
         SELECT doc_id, regexp_extract_all(
@@ -65,6 +108,47 @@ LICENSE_PHRASES_SQL = r"""
 """
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a data folder, which has seen no label of a held-out document."""
+    labels = read_labels(spark, data_dir, "toxic").where(~in_fold(*TOXICITY_FOLD))
+    return fit_toxicity(read_documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity after restoring its disguised words."""
+    return with_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        in_fold(*TOXICITY_FOLD).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("toxic").cast("int").alias("predicted"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources by ``SOURCE_WEIGHTS`` into as many words as the corpus has, and report each document's part."""
+    docs = read_documents(spark, data_dir)
+    return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).usage()
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in each document, with counts and a digest of what the patterns alone find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_documents(spark, data_dir)
+    base = F.filter("pii_spans", lambda span: ~span.learned)
+    return with_personal_data(docs, fit_pii_tagger(planted_examples(docs))).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words, symbols and repeats, and decide whether it is kept.
 
@@ -85,6 +169,11 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing three quarters of their five-word shingles."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode each document as SentencePiece ids, and confirm that they decode to its text."""
     vocabulary = load_vocabulary(model_path)
@@ -95,6 +184,17 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality. The only metadata used is its size class, so a score follows from the text."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(*QUALITY_FOLD)
+    size_class = F.floor(F.log2(F.octet_length(or_empty("text")) + 1))
+    model = fit_quality(docs, read_labels(spark, data_dir, "quality").where(~held_out), metadata=[size_class])
+    predicted = (F.col("quality") >= QUALITY_THRESHOLD).cast("int")
+    return with_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), predicted.alias("predicted")
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with its licenses. The three base phrases are reported wherever they stand."""
     base = F.col("pinned_detections")
@@ -108,3 +208,19 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("licenses", ",").alias("labels"),
         "score",
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document under a Pitman-Yor model, and under word counts, of those that are not held out."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(*LANGUAGE_MODEL_FOLD)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
