@@ -34,7 +34,7 @@ _REPEATS = RecordType("repeats", {"context": "u8", "word": "u8", "count": "i8",
 _TALLIES = RecordType("tallies", {"key": "u8", "served": "i8", "hosted": "i8"})
 _WORDS = RecordType("words", _TALLIES.fields | {"count": "i8", "share": "f8", "mean_hosted": "f8"})
 _RATES = RecordType("rates", {"dish": "f4", "restaurant": "f4"})
-_TOTALS = RecordType("totals", {"tables": "i8", "tokens": "i8", "words": "i8"})
+_TOTALS = RecordType("totals", {"singles": "i8", "tables": "i8", "tokens": "i8", "words": "i8"})
 _PAIRS = RecordType("pairs", {"key": "u8", "mass": "f4"})
 # Scoring. A block has a record per token, whose ``word`` is a place among the block's sorted ``key`` values.
 # Those and the ids of its documents fill only the first records.
@@ -80,13 +80,13 @@ def fit_language_model(docs: DataFrame, settings: SamplerSettings = SamplerSetti
     sampler = _Sampler(settings, math.ceil(text_bytes / settings.text_bytes_per_shard))
     counts = docs.select(valid_text("text"), F.lit(0).cast("long")).mapInArrow(sampler.count_pairs, SCHEMA)
     contexts = parent = ScratchTable(per_address(sampler.seat_first, counts), "kind")
-    single_pairs = contexts.part(_PAIRS.kind)
+    single_pairs, single_tables = contexts.part(_PAIRS.kind), _totals(contexts).singles
 
     random, parent_rate, unseen, mean_unseen = np.random.default_rng(settings.seed), None, 0.0, 0.0
     for sweep in range(settings.burn_in + settings.samples):
         if sweep:
             contexts = _advance(partial(sampler.reseat_contexts, sweep, unseen), (contexts, _REPEATS), (parent, _RATES))
-        denominator = settings.parent.strength + _totals(contexts).tables
+        denominator = settings.parent.strength + single_tables + _totals(contexts).tables
         reseat = partial(sampler.reseat_parent, sweep, denominator, parent_rate)
         parent = _advance(reseat, (parent, _WORDS), (contexts, _TALLIES))
         totals = _totals(parent)
@@ -161,7 +161,7 @@ class _Sampler:
         keys, sums = _sums_by_word(context, word, single, count)
         yield _WORDS.bundle(_WORDS.records(len(keys), key=keys, **sums), shard_of(keys, self.shards))
         repeats = _REPEATS.records(len(count), context=context, word=word, count=count)[~single]
-        yield _TOTALS.bundle(_TOTALS.records(1, tables=single.sum()), shard)
+        yield _TOTALS.bundle(_TOTALS.records(1, singles=single.sum()), shard)
         yield from self._seated(0, shard, repeats, np.rint(repeats["count"] ** discount))
 
     def reseat_parent(
