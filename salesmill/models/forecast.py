@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.functions.measures import count_total, ratio
@@ -16,9 +16,8 @@ from salesmill.sources.tables import read_sources
 SEASON_START = date(2024, 11, 4)
 SEASON_WEEKS = 8
 
-# A level is the weekly mean over this many days before a season; this many earlier seasons are studied.
+# A level is the weekly mean over this many days before a season.
 LEVEL_DAYS = 16 * 7
-PAST_SEASONS = 5
 # A category trusts its own seasonal pattern as much as everyone's once it rests on this many units.
 POOLING_UNITS = 2_000
 
@@ -28,17 +27,22 @@ def forecast_weeks(daily: DataFrame, start: date, weeks: int) -> DataFrame:
 
     A week's uplift is the units it sold in past seasons over those that the level before each season
     led one to expect. A category with little history leans on the uplift of all categories together.
+    Where there is no level to scale, now or in a past season, the mean sales of past seasons stand in.
     """
-    patterns = checkpoint(_seasonal_patterns(daily, start, weeks))
-    shared_uplift = F.coalesce(ratio(F.sum("sold"), F.sum("expected")), F.lit(1.0))
+    seasons = _with_seasons(daily, start)
+    patterns = checkpoint(_seasonal_patterns(seasons, weeks))
+    shared_uplift = F.coalesce(ratio(F.sum("sold_after_level"), F.sum("expected")), F.lit(1.0))
     pooled = lookup(patterns, patterns.groupBy("week").agg(shared_uplift.alias("shared_uplift")), "week")
-    uplift = (F.col("sold") + POOLING_UNITS * F.col("shared_uplift")) / (F.col("expected") + POOLING_UNITS)
+    uplift = (F.col("sold_after_level") + POOLING_UNITS * F.col("shared_uplift")) / (F.col("expected") + POOLING_UNITS)
+    unexplained = F.col("sold") - F.when(F.col("level") > 0, F.col("sold_after_level")).otherwise(0)
 
-    every_week = daily.select("category").distinct().withColumn("week", _each_below(weeks))
+    first_season = F.when(F.col("day") < 7 * weeks, F.col("season")).otherwise(F.col("season") - 1)
+    categories = seasons.groupBy("category").agg(F.max(first_season).alias("past_seasons"))
+    every_week = categories.withColumn("week", _each_below(weeks))
     return every_week.join(pooled, ["category", "week"], "left").select(
         "category",
         F.date_add(F.lit(start), 7 * F.col("week")).alias("week_start"),
-        F.coalesce(F.col("level") * uplift, F.lit(0.0)).alias("forecast_units"),
+        F.greatest(F.col("level") * uplift, ratio(unexplained, "past_seasons"), F.lit(0.0)).alias("forecast_units"),
     )
 
 
@@ -57,19 +61,27 @@ def sales_forecast(spark: SparkSession, data_dir: str, start: date = SEASON_STAR
     )
 
 
-def _seasonal_patterns(daily: DataFrame, start: date, weeks: int) -> DataFrame:
-    """Per category and week: today's ``level``, and the units ``expected`` and ``sold`` in past seasons.
+def _with_seasons(daily: DataFrame, start: date) -> DataFrame:
+    """Give every date its ``season`` and its ``day`` counted from that season's start.
 
-    Season 0 is the one to forecast, and season n began n years before it.
+    Season 0 is the one to forecast, and season n began n years before it. A season's year opens with
+    the days that set its level.
     """
-    season_start = F.add_months(F.lit(start), -12 * F.col("season"))
-    seasons = daily.withColumn("season", _each_below(PAST_SEASONS + 1))
-    day = F.datediff("purchase_date", season_start)
+    months_before = F.months_between(F.lit(start), F.date_add("purchase_date", LEVEL_DAYS))
+    return (
+        daily.withColumn("season", F.ceil(months_before / 12).cast("int"))
+        .withColumn("season_start", F.add_months(F.lit(start), -12 * F.col("season")))
+        .withColumn("day", F.datediff("purchase_date", "season_start"))
+    )
+
 
-    days_on_record = F.datediff(season_start, daily.agg(F.min("purchase_date")).scalar())
+def _seasonal_patterns(seasons: DataFrame, weeks: int) -> DataFrame:
+    """Per category and week: today's ``level``, and the units ``expected`` and ``sold`` in all past seasons."""
+    day = F.col("day")
+    days_on_record = F.datediff("season_start", seasons.agg(F.min("purchase_date")).scalar())
     levels = (
-        seasons.where(day.between(-LEVEL_DAYS, -1))
-        .groupBy("category", "season")
+        seasons.where(day < 0)
+        .groupBy("category", "season", "season_start")
         .agg(F.sum("units").alias("units"))
         .withColumn("level", 7 * F.col("units") / F.least(days_on_record, F.lit(LEVEL_DAYS)))
     )
@@ -81,12 +93,14 @@ def _seasonal_patterns(daily: DataFrame, start: date, weeks: int) -> DataFrame:
     is_past = F.col("season") > 0
     return (
         levels.withColumn("week", _each_below(weeks))
-        .join(sales, ["category", "season", "week"], "left")
+        .join(sales, ["category", "season", "week"], "full")
+        .fillna({"level": 0.0})
         .groupBy("category", "week")
         .agg(
             F.sum(F.when(~is_past, F.col("level")).otherwise(0.0)).alias("level"),
             F.sum(F.when(is_past, F.col("level")).otherwise(0.0)).alias("expected"),
             count_total("sold").alias("sold"),
+            count_total(F.when(F.col("level") > 0, F.col("sold"))).alias("sold_after_level"),
         )
     )
 

@@ -6,9 +6,11 @@ evidence is limited to what is known at purchase time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -23,11 +25,15 @@ from salesmill.sales import customer_accounts, customer_regions, order_lines, pr
 from salesmill.scratch import checkpoint
 from salesmill.sources.tables import read_sources
 
+logger = logging.getLogger(__name__)
+
 CUT_OFF = date(2024, 1, 1)
 
 # Labels are hashed into a vector of fixed size, so no vocabulary is gathered and new ones do no harm.
 HASHED_FEATURES = 4096
-MAX_ITERATIONS = 20
+# A fit ends when its loss has settled to within the tolerance; the iteration limit only stops a runaway.
+TOLERANCE = 1e-4
+SAFETY_ITERATIONS = 1_000
 # The pull of each weight towards 0, in orders: a label needs about as many to earn a weight of its own.
 PRIOR_ORDERS = 5.0
 
@@ -56,7 +62,7 @@ def refund_risk(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) ->
 
     examples, refunds = training.agg(F.count("*"), F.count_if("refunded")).first()
     if 0 < refunds < examples:
-        newer = LogisticRegression(family="binomial", **_fit_settings(examples)).fit(training).transform(newer)
+        newer = _fit(LogisticRegression(family="binomial"), training, examples).transform(newer)
         probability = vector_to_array("probability")[1]
     else:
         probability = F.lit((refunds + 1) / (examples + 2))
@@ -93,7 +99,7 @@ def delivery_time_estimate(spark: SparkSession, data_dir: str, cut_off: date = C
 
     examples, shortest, longest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if shortest != longest:
-        newer = LinearRegression(solver="l-bfgs", **_fit_settings(examples)).fit(training).transform(newer)
+        newer = _fit(LinearRegression(solver="l-bfgs"), training, examples).transform(newer)
         estimate = F.least(F.greatest("prediction", F.lit(shortest)), F.lit(longest))
     else:
         estimate = F.lit(shortest or 0.0)
@@ -108,5 +114,9 @@ def _split(orders: DataFrame, evidence: Sequence[str], cut_off: date) -> tuple[D
     return orders.where(is_earlier & F.isnotnull("label")), orders.where(~is_earlier)
 
 
-def _fit_settings(examples: int) -> dict:
-    return {"maxIter": MAX_ITERATIONS, "regParam": PRIOR_ORDERS / examples, "standardization": False, "tol": 1e-4}
+def _fit(regression: LogisticRegression | LinearRegression, training: DataFrame, examples: int) -> Model:
+    regression.setParams(regParam=PRIOR_ORDERS / examples, standardization=False)
+    model = regression.setTol(TOLERANCE).setMaxIter(SAFETY_ITERATIONS).fit(training)
+    if model.summary.totalIterations >= SAFETY_ITERATIONS:
+        logger.warning("%s had not settled after %d iterations", type(regression).__name__, SAFETY_ITERATIONS)
+    return model

@@ -1,9 +1,8 @@
 """What to offer each buyer next.
 
-Products are related if the same customers first bought them in close succession. A product's score
-for a customer is its general popularity plus its strongest relation to anything they own. The offers
-are exactly the best by that score, although no step pairs all customers with all products, or all
-of one customer's products with each other.
+Products are related if several customers bought both. A product's score for a customer is its general
+popularity plus its strongest relation to anything they own. The offers are exactly the best by that
+score, although no step pairs all customers with all products, or pairs out a shared guest account.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.models.orders import CUT_OFF
+from salesmill.operators.itemsets import frequent_itemsets
 from salesmill.operators.joins import lookup, union_all
 from salesmill.operators.ordering import top_per_group, with_row_index
 from salesmill.sales import dated_lines
@@ -23,9 +23,9 @@ from salesmill.sources.tables import read_sources
 
 OFFERS = 10
 
-# Purchases up to this many steps apart are in close succession.
-SUCCESSION_STEPS = 5
-# Added to the evidence on each product, so that one chance purchase makes no strong relation.
+# One customer alone makes no relation.
+MIN_JOINT_BUYERS = 2
+# Added to the evidence on each product, so that a few chance purchases make no strong relation.
 RELATION_PRIOR = 5.0
 
 _PURCHASE = ["customer_id", "product_id"]
@@ -57,17 +57,23 @@ def best_offers(history: DataFrame, popularity: DataFrame, relations: DataFrame,
     return best.select("customer_id", "place", F.col("offer_id").alias("product_id"))
 
 
+def relation_strengths(purchases: DataFrame) -> DataFrame:
+    """For each ``product_id``, the share of its exact co-purchase counts that points to each ``offer_id``."""
+    pairs = frequent_itemsets(purchases.select(*_PURCHASE).toDF("basket", "item"), MIN_JOINT_BUYERS, max_size=2)
+    first, second = F.col("items")[0], F.col("items")[1]
+    both_ways = F.stack(F.lit(2), first, second, second, first).alias("product_id", "offer_id")
+    evidence = checkpoint(pairs.select(both_ways, "support"))
+    totals = evidence.groupBy("product_id").agg((F.sum("support") + RELATION_PRIOR).alias("total"))
+    return lookup(evidence, totals, "product_id").withColumn("strength", F.col("support") / F.col("total"))
+
+
 def recommend(lines: DataFrame, offers: int = OFFERS) -> DataFrame:
     """For each customer in the dated lines, the best products among them that they have not bought."""
-    purchases = checkpoint(
-        lines.dropna(subset=_PURCHASE)
-        .groupBy(*_PURCHASE)
-        .agg(F.min("purchased_at").alias("first_bought"), F.count("*").alias("units"))
-    )
+    purchases = checkpoint(lines.select(*_PURCHASE).dropna().distinct())
     customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    history = with_row_index(lookup(purchases, customers, "customer_id"), ["customer_id", "first_bought", "product_id"])
+    history = checkpoint(lookup(purchases, customers, "customer_id"))
     popularity = _popularity(purchases)
-    relations = lookup(_relation_strengths(history), popularity, "offer_id").select(
+    relations = lookup(relation_strengths(purchases), popularity, "offer_id").select(
         "product_id", "offer_id", (F.col("score") + F.col("strength")).alias("score")
     )
     return best_offers(history, popularity, checkpoint(relations), offers)
@@ -86,28 +92,6 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     return ranked.select("offer_id", F.col(ROW_INDEX).alias("rank"), share.alias("score"))
 
 
-def _relation_strengths(history: DataFrame) -> DataFrame:
-    """The share of each product's evidence that points to each other product.
-
-    A repeated purchase is stronger evidence, and a customer who buys everything gives weaker evidence.
-    """
-    steps = history.select("*", (F.log2(1 + F.col("units")) / F.pow("owned", 0.25)).alias("weight"))
-    later_steps = F.explode(F.sequence(F.col(ROW_INDEX) + 1, F.col(ROW_INDEX) + SUCCESSION_STEPS))
-    later = steps.selectExpr("customer_id", ROW_INDEX, "product_id AS later_id", "weight AS later_weight")
-    both_ways = F.stack(F.lit(2), "product_id", "later_id", "later_id", "product_id").alias("product_id", "offer_id")
-    # Exact decimals make a sum independent of the order in which tasks deliver its terms.
-    pair_weight = (F.col("weight") * F.col("later_weight")).cast("decimal(8,4)")
-    evidence = checkpoint(
-        steps.withColumn(ROW_INDEX, later_steps)
-        .join(later, ["customer_id", ROW_INDEX])
-        .select(both_ways, pair_weight.alias("weight"))
-        .groupBy("product_id", "offer_id")
-        .agg(F.sum("weight").alias("evidence"))
-    )
-    totals = evidence.groupBy("product_id").agg((F.sum("evidence") + RELATION_PRIOR).alias("total"))
-    return lookup(evidence, totals, "product_id").withColumn("strength", F.col("evidence") / F.col("total"))
-
-
 def _popular_candidates(history: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
     """Offers that are sure to include each customer's most popular unbought products.
 

@@ -12,7 +12,7 @@ import pytest
 from salesmill.models.categories import product_category_fill
 from salesmill.models.forecast import forecast_weeks, sales_forecast
 from salesmill.models.orders import delivery_time_estimate, refund_risk
-from salesmill.models.recommendations import best_offers, product_recommendations
+from salesmill.models.recommendations import best_offers, product_recommendations, relation_strengths
 from salesmill.models.segments import customer_segments
 from salesmill.sql import with_shared_tables
 from tests.builders import odd_shop_tables, write_data_folder
@@ -86,6 +86,15 @@ def test_orders_are_scored_even_without_any_history(spark, odd_shop):
     assert {row.estimated_days for row in delivery_time_estimate(spark, odd_shop, date(2000, 1, 1)).collect()} == {0}
 
 
+@pytest.mark.parametrize("job", [refund_risk, delivery_time_estimate])
+def test_a_regression_ends_by_tolerance_and_warns_if_it_does_not(spark, monkeypatch, caplog, job):
+    job(spark, shared_data("sf0.01"))
+    assert "had not settled" not in caplog.text
+    monkeypatch.setattr("salesmill.models.orders.SAFETY_ITERATIONS", 2)
+    job(spark, shared_data("sf0.01"))
+    assert "had not settled after 2 iterations" in caplog.text
+
+
 def test_customer_segments(spark, data_dir, is_large):
     result = customer_segments(spark, data_dir).toArrow()
     assert_same_rows(result.drop_columns("segment"), exact("FROM buyer_activity", data_dir))
@@ -146,6 +155,13 @@ def test_offers_equal_scoring_every_product_for_every_customer(spark):
     assert tuples(found) == expected
 
 
+def test_all_pairs_of_a_large_order_count_alike_and_the_guest_account_is_not_paired_out(spark):
+    purchases = [(customer, product) for customer in ("a", "b") for product in range(12)]
+    guest = spark.range(100_000).selectExpr("'guest'", "id")
+    relations = relation_strengths(frame(spark, "customer_id string, product_id long", purchases).union(guest))
+    assert tuples(relations.select("support", "strength")) == {(3, 3 / 38): 12 * 11}
+
+
 def test_sales_forecast(spark, data_dir, is_large):
     truth = exact(
         """
@@ -175,6 +191,17 @@ def test_a_forecast_repeats_last_years_peak_at_this_years_level(spark):
     assert [row.forecast_units for row in sorted(forecast.collect())] == pytest.approx([140, 300, 260])
 
 
+def test_a_category_that_sells_only_in_season_is_forecast_from_all_its_past_seasons(spark):
+    def season(category, years_ago, units):
+        return [(category, date(2024 - years_ago, 11, 4) + timedelta(day), units) for day in range(14)]
+
+    daily = [row for years_ago in (1, 2, 3) for row in season("trees", years_ago, 100)] + season("sledges", 6, 60)
+    daily += [("trees", date(2024, 10, 1), 1)]
+    history = frame(spark, "category string, purchase_date date, units long", daily)
+    forecast = forecast_weeks(history, date(2024, 11, 4), weeks=2)
+    assert tuples(forecast.select("category", "forecast_units")) == {("trees", 700.0): 2, ("sledges", 70.0): 2}
+
+
 def test_product_category_fill(spark, data_dir, is_large):
     result = product_category_fill(spark, data_dir).toArrow()
     known = """
