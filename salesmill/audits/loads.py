@@ -25,7 +25,7 @@ _LOOKUPS = {"orders": ("id", "order_status", "order_id"), "customers": ("country
 def check_load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the built rows that break each of the extract's rules, while the prices are still text."""
     sources = read_sources(spark, data_dir)
-    tables = build_tables(sources) | {"orders": orders_with_status(sources)}
+    tables = {name: build(sources) for name, build in (BUILDERS | {"orders": orders_with_status}).items()}
     return stack_tables({name: count_violations(df, EXTRACT_TABLES[name]) for name, df in tables.items()})
 
 

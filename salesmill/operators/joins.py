@@ -29,13 +29,19 @@ def lookup(
     """
     pairs = _key_pairs(on)
     if not match_nulls:
-        right = right.dropna(subset=list(pairs.values()))
+        right = with_complete_key(right, pairs.values())
+        left = with_complete_key(left, pairs) if how in ("inner", "left_semi") else left
     spare = {key: f"_right_{key}" for left_key, key in pairs.items() if key == left_key}
     equalities = [F.col(left_key).eqNullSafe(F.col(spare.get(key, key))) for left_key, key in pairs.items()]
     joined = left.join(right.withColumnsRenamed(spare), functools.reduce(operator.and_, equalities), how)
     return joined.drop(*spare.values())
 
 
+def with_complete_key(df: DataFrame, key: Iterable[str]) -> DataFrame:
+    """The rows without a null in the key. Unlike ``dropna``, this filter reaches the scan."""
+    return df.where(functools.reduce(operator.and_, map(F.isnotnull, key)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return functools.reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

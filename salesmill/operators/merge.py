@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.text import labels_where
-from salesmill.operators.joins import lookup
+from salesmill.operators.joins import lookup, with_complete_key
 
 ACTION = "action"
 INSERT, UPDATE, DELETE, UNCHANGED = "insert", "update", "delete", "unchanged"
@@ -20,7 +20,7 @@ INSERT, UPDATE, DELETE, UNCHANGED = "insert", "update", "delete", "unchanged"
 
 def distinct_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each complete key once. A key with a null part identifies nothing and is left out."""
-    return df.select(*key).dropna().distinct()
+    return with_complete_key(df, key).select(*key).distinct()
 
 
 def last_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:

@@ -7,68 +7,68 @@ of them, and the other side's rows are copied to each part.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import lookup, stack_tables
+from salesmill.scratch import ScratchTable
 from salesmill.session import fits_broadcast, task_count
 
 SAMPLE_FRACTION = 0.01
 ROWS_PER_PART = 2_000
-MAX_SALTED_KEYS = 64
-
 
-class HotKeys(NamedTuple):
-    """For each side of a join, the keys whose rows it deals out and over how many parts."""
+PART = "_part"
 
-    left: dict[object, int]
-    right: dict[object, int]
 
+def find_hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame | None:
+    """Every ``hot_key``, with the ``hot_side`` that deals its rows out over ``hot_parts``; None if there is none.
 
-def find_hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> HotKeys:
-    """The keys with the most distinct rows, going by a sample. A miss costs time but changes no result."""
+    Heat is the number of distinct rows, going by a sample. A miss costs time but changes no result.
+    """
     if fits_broadcast(right):
-        return HotKeys({}, {})
+        return None
     sides = {"left": (left, left_key), "right": (right.where(F.isnotnull(right_key)), right_key)}
     samples = {
-        side: df.sample(SAMPLE_FRACTION, seed=0).select(F.col(key).alias("key"), F.xxhash64("*").alias("row"))
+        side: df.sample(SAMPLE_FRACTION, seed=0).select(F.col(key).alias("hot_key"), F.xxhash64("*").alias("row"))
         for side, (df, key) in sides.items()
     }
-    keys = stack_tables(samples, "side").groupBy("side", "key")
+    keys = stack_tables(samples, "hot_side").groupBy("hot_side", "hot_key")
 
-    def largest(sampled_rows: Column) -> list[Row]:
-        parts = F.floor(sampled_rows / (SAMPLE_FRACTION * ROWS_PER_PART)).alias("parts")
-        return keys.agg(parts).where("parts > 1").orderBy(F.desc("parts")).take(MAX_SALTED_KEYS)
+    def oversized(sampled_rows: Column) -> DataFrame:
+        parts = F.floor(sampled_rows / (SAMPLE_FRACTION * ROWS_PER_PART))
+        return keys.agg(parts.alias("hot_parts")).where("hot_parts > 1")
 
     # Mostly the key column alone shows that nothing is hot. Only otherwise are whole rows read.
-    hot = HotKeys({}, {})
-    for side, key, count in largest(F.count("*")) and largest(F.count_distinct("row")):
-        if key not in hot.left and key not in hot.right:
-            getattr(hot, side)[key] = min(count, 4 * task_count(left.sparkSession))
-    return hot
+    if oversized(F.count("*")).isEmpty():
+        return None
+    hotter_side = F.max_by("hot_side", F.struct("hot_parts", "hot_side")).alias("hot_side")
+    parts = F.least(F.max("hot_parts"), F.lit(4 * task_count(left.sparkSession))).alias("hot_parts")
+    # Once stored, the table has a known size, by which Spark decides whether to broadcast it.
+    return ScratchTable(oversized(F.count_distinct("row")).groupBy("hot_key").agg(hotter_side, parts)).rows
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
     """Every left row with each of its matches, or once with nulls. Null keys match nothing.
 
-    Each key in ``hot.right`` must occur on the right.
+    Each key that is hot on the right must occur there.
     """
-    if not hot.left and not hot.right:
+    if hot is None:
         return lookup(left, right, key)
-    left_parts, right_parts = _parts(key, hot.left), _parts(key, hot.right)
-    salted_right = _with_part(right, right_parts, left_parts).withColumn("_matched", F.lit(True))
-    joined = lookup(_with_part(left, left_parts, right_parts), salted_right, [key, "_part"])
+    salted_right = salted(right, key, hot, "right").withColumn("_matched", F.lit(True))
+    joined = lookup(_with_parts(left, key, hot, "left"), salted_right, [key, PART])
     # A copied left row has its matches in some part, so its copies in empty parts are surplus.
-    return joined.where(F.col("_matched") | (right_parts == 1)).drop("_part", "_matched")
+    return joined.where(F.col("_matched") | ~F.col("hot_side").eqNullSafe("right")).drop(*hot.columns, PART, "_matched")
 
 
-def _parts(key: str, hot: dict[object, int]) -> Column:
-    return F.coalesce(*[F.when(F.col(key).eqNullSafe(value), count) for value, count in hot.items()], F.lit(1))
+def salted(df: DataFrame, key: str, hot: DataFrame | None, side: str) -> DataFrame:
+    """One side of an inner join on the key and ``PART``. It works on a stream too."""
+    if hot is None:
+        return df.withColumn(PART, F.lit(0))
+    return _with_parts(df, key, hot, side).drop(*hot.columns)
 
 
-def _with_part(df: DataFrame, dealt_over: Column, copied_to: Column) -> DataFrame:
-    """At most one of the two counts exceeds 1 for any key."""
-    first_part = F.pmod(F.hash(*df.columns), dealt_over)
-    return df.withColumn("_part", F.explode(F.sequence(first_part, first_part + copied_to - 1)))
+def _with_parts(df: DataFrame, key: str, hot: DataFrame, side: str) -> DataFrame:
+    parts = F.coalesce("hot_parts", F.lit(1))
+    dealt, copied = F.array(F.pmod(F.hash(*df.columns), parts)), F.sequence(F.lit(0), parts - 1)
+    part = F.explode(F.when(F.col("hot_side") == side, dealt).otherwise(copied))
+    return lookup(df, hot, {key: "hot_key"}, match_nulls=True).withColumn(PART, part)

@@ -56,8 +56,8 @@ def product_bundle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = families.groupBy("component").agg(F.count("*").alias("group_size"))
     degrees = links.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("link_count"))
 
-    grouped = lookup(products, lookup(families, sizes, "component"), {"item": "node"})
-    return lookup(grouped, degrees, "item").select(
+    grouped = products.join(lookup(families, sizes, "component").withColumnRenamed("node", "item"), "item", "left")
+    return grouped.join(degrees, "item", "left").select(
         F.col("item").alias("product_id"),
         F.coalesce("component", "item").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -3,7 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import lookup, stack_tables
-from salesmill.operators.salting import HotKeys, find_hot_keys, salted_left_join
+from salesmill.operators.salting import PART, find_hot_keys, salted, salted_left_join
 from tests.support import final_plan, frame, settings, tuples
 
 
@@ -38,7 +38,8 @@ def test_a_hot_key_is_split_even_if_the_right_side_was_grouped_by_it(spark, many
 def test_salting_changes_no_row_whichever_keys_are_taken_for_hot(spark):
     left = frame(spark, "key string, a int", [(key, n) for key in ("l", "r", "plain", "alone", None) for n in range(6)])
     right = frame(spark, "key string, b int", [(key, n) for key in ("l", "r", "plain", None) for n in (None, 1, 2)])
-    hot = HotKeys(left={"l": 4, "alone": 3, None: 5}, right={"r": 16})
+    parts = [("l", "left", 4), ("alone", "left", 3), (None, "left", 5), ("r", "right", 16)]
+    hot = frame(spark, "hot_key string, hot_side string, hot_parts int", parts)
     assert tuples(salted_left_join(left, right, "key", hot)) == tuples(left.join(right, "key", "left"))
 
 
@@ -49,14 +50,21 @@ def test_a_hot_key_on_either_side_is_spread_over_the_tasks(spark, many_partition
 
     left, right = table(1, "a"), table(2, "b")
     hot = find_hot_keys(left, "key", right, "key")
-    assert (list(hot.left), list(hot.right)) == ([1], [2])
-    assert find_hot_keys(left.drop("a"), "key", right.drop("b"), "key") == HotKeys({}, {})
+    assert dict(hot.select("hot_key", "hot_side").collect()) == {1: "left", 2: "right"}
+    assert find_hot_keys(left.drop("a"), "key", right.drop("b"), "key").isEmpty()
 
     tasks = salted_left_join(left, right, "key", hot).groupBy(F.spark_partition_id()).count().collect()
     sizes = [size for _, size in tasks]
     assert sum(sizes) == 200_000 and max(sizes) < 40_000
 
 
+def test_a_hundred_hot_keys_are_all_split(spark, many_partitions):
+    left = spark.range(1_000_000).select((F.col("id") % 100).alias("key"), "id")
+    right = spark.range(100).toDF("key")
+    parts = salted(left, "key", find_hot_keys(left, "key", right, "key"), "left")
+    assert parts.groupBy("key").agg(F.count_distinct(PART).alias("parts")).where("parts > 1").count() == 100
+
+
 def test_stacked_tables_fill_missing_columns_with_null(spark):
     stacked = stack_tables({"one": frame(spark, "a int", [[1]]), "two": frame(spark, "b int, a int", [[2, 3]])})
     assert stacked.columns == ["table_name", "a", "b"]
