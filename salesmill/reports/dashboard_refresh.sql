@@ -1,13 +1,13 @@
 WITH loaded AS (
-    SELECT order_id, customer_id, product_id, usd_price, purchase_platform,
+    SELECT DISTINCT order_id, customer_id, product_id, currency AS paid_in, local_price, usd_price, purchase_platform,
+           row_number() OVER (
+               PARTITION BY order_id, customer_id, product_id, currency, local_price, usd_price, purchase_platform,
+                            purchase_ts, ship_ts, delivery_ts, refund_ts
+           ) AS unit_no,
            min(valid_time(purchase_ts)) OVER same_order AS purchased_at,
            min(valid_time(delivery_ts)) OVER same_order AS delivered_at,
            min(valid_time(refund_ts)) OVER same_order AS refunded_at
     FROM db_orders WINDOW same_order AS (PARTITION BY order_id)
-    QUALIFY rank() OVER (
-        same_order ORDER BY purchase_ts DESC NULLS LAST, ship_ts DESC NULLS LAST, delivery_ts DESC NULLS LAST,
-                            refund_ts DESC NULLS LAST
-    ) = 1
 ),
 facts AS (
     SELECT *, date_diff('second', purchased_at, delivered_at) / 86400 AS delivery_days

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.functions.measures import SECONDS_PER_DAY, money_total, month_start, ratio, seconds_between
-from salesmill.operators.joins import lookup
+from salesmill.functions.measures import SECONDS_PER_DAY, count_total, money_total, month_start, ratio, seconds_between
+from salesmill.operators.joins import lookup, union_all
 from salesmill.sales import MILESTONES, order_milestones
+from salesmill.schemas import ROW_INDEX
 from salesmill.scratch import checkpoint
 from salesmill.sources.tables import read_table
 from salesmill.workspace import Workspace
@@ -19,59 +20,72 @@ DASHBOARDS = {
 }
 TOP_PRODUCTS = 10
 
+_TILES = [tile for tiles in DASHBOARDS.values() for tile in tiles]
+_CELL = ["dashboard", "tile", "label"]
+
 
 def loaded_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The loaded order lines with their customer and product, each line once.
+    """Each different loaded line once, with its number of ``units``, its customer and its product.
 
-    The loaded table repeats an order's lines for each of its status rows, which would overstate
-    revenue. Only the lines of one status row are kept, while the times come from all of them.
+    The loaded table repeats a line for each status row of its order, which would overstate revenue. A
+    line counts as often as it stands under any one status, while the times come from all statuses.
     """
-    status = F.struct(*MILESTONES.values())
-    progress = order_milestones(orders, F.max(status).alias("kept_status"))
-    lines = lookup(orders, progress, "order_id").where(status == F.col("kept_status")).drop("kept_status")
+    line = [column for column in orders.columns if column not in (ROW_INDEX, *MILESTONES.values())]
+    units = orders.groupBy(*line, *MILESTONES.values()).count().groupBy(*line).agg(F.max("count").alias("units"))
+    lines = lookup(units, order_milestones(orders), "order_id")
     return lookup(lookup(lines, customers.drop("currency"), "customer_id"), products, "product_id")
 
 
 def dashboard_figures(lines: DataFrame) -> DataFrame:
     """One row per dashboard, tile and label, with the same measures throughout."""
-    delivery = seconds_between("purchased_at", "delivered_at")
-    tiles = [tile for dashboard_tiles in DASHBOARDS.values() for tile in dashboard_tiles]
-    derived = {
-        "overall": F.lit("all"),
-        "purchase_month": month_start("purchased_at").cast("string"),
-        "delivery_days": F.when(delivery >= 0, delivery / SECONDS_PER_DAY),
+    units, delivery = F.col("units"), seconds_between("purchased_at", "delivered_at")
+    amounts = {
+        "units": units,
+        "revenue": units * F.col("usd_price"),
+        "refunds": F.when(F.isnotnull("refunded_at"), units),
+        "deliveries": F.when(delivery >= 0, units),
+        "delivery_days": F.when(delivery >= 0, units * delivery / SECONDS_PER_DAY),
     }
-    facts = ["order_id", "customer_id", "product_id", "usd_price", "refunded_at", "delivery_days"]
-    lines = checkpoint(lines.withColumns(derived).select(*facts, *[tile for tile in tiles if tile != "top_product"]))
+    labels = {"overall": F.lit("all"), "purchase_month": month_start("purchased_at").cast("string")}
+    lines = lines.withColumns(amounts | labels).withColumnRenamed("product_id", "top_product")
+    lines = checkpoint(lines.select("order_id", "customer_id", *amounts, *_TILES))
 
-    revenues = lines.groupBy(F.col("product_id").alias("top_product")).agg(money_total("usd_price").alias("revenue"))
-    leaders = revenues.orderBy(F.desc("revenue"), "top_product").limit(TOP_PRODUCTS).drop("revenue")
-    placements = [
-        F.struct(F.lit(dashboard).alias("dashboard"), F.lit(tile).alias("tile"), F.col(tile).alias("label"))
-        for dashboard, dashboard_tiles in DASHBOARDS.items()
-        for tile in dashboard_tiles
-    ]
-    cell = ["dashboard", "tile", "label"]
-    cells = (
-        lookup(lines, leaders, {"product_id": "top_product"})
-        .select(*facts, F.inline(F.array(*placements)))
-        .where((F.col("tile") != "top_product") | F.isnotnull("label"))
-        .groupBy(*cell)
+    revenues = lines.groupBy("top_product").agg(money_total("revenue").alias("revenue"))
+    leaders = [row.top_product for row in revenues.orderBy(F.desc("revenue"), "top_product").take(TOP_PRODUCTS)]
+    lines = lines.withColumn("top_product", F.when(F.col("top_product").isin(leaders), F.col("top_product")))
+    cells = union_all([_cells_of(lines, "order_id", *amounts), _cells_of(lines, "customer_id")]).groupBy(*_CELL)
+    return cells.agg(
+        count_total("units").alias("line_count"),
+        F.count("order_id").alias("order_count"),
+        money_total("revenue").alias("revenue"),
+        ratio(money_total("revenue"), F.count("order_id")).alias("average_order_value"),
+        ratio(count_total("refunds"), F.sum("units")).alias("refund_rate"),
+        ratio(F.sum("delivery_days"), F.sum("deliveries")).alias("mean_delivery_days"),
+        F.count("customer_id").alias("customer_count"),
     )
-    # Two distinct counts in one aggregate would triple the rows, so customers are counted apart.
-    customers = cells.agg(F.count_distinct("customer_id").alias("customer_count"))
-    measures = cells.agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        money_total("usd_price").alias("revenue"),
-        ratio(money_total("usd_price"), F.count_distinct("order_id")).alias("average_order_value"),
-        ratio(F.count("refunded_at"), F.count("*")).alias("refund_rate"),
-        F.avg("delivery_days").alias("mean_delivery_days"),
-    )
-    return lookup(measures, customers, cell, match_nulls=True)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute and store the figures of the sales and the customers dashboard."""
     loaded = [read_table(spark, data_dir, f"db_{name}") for name in ("orders", "customers", "products")]
     return Workspace(spark, output_dir).tables.save("dashboard_figures", dashboard_figures(loaded_lines(*loaded)))
+
+
+def _cells_of(lines: DataFrame, holder: str, *amounts: str) -> DataFrame:
+    """One row for each cell that an order or a customer falls in, with its amounts there.
+
+    A holder's lines first shrink to its combinations of labels, however many it has. Only after those
+    have met are they spread over the tiles, so the copies are never shuffled.
+    """
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        sums = [F.sum(amount).alias(amount) for amount in amounts]
+        return rows.groupBy(holder, *keys).agg(*sums) if sums else rows.select(holder, *keys).distinct()
+
+    placements = [
+        F.struct(F.lit(dashboard).alias("dashboard"), F.lit(tile).alias("tile"), F.col(tile).alias("label"))
+        for dashboard, tiles in DASHBOARDS.items()
+        for tile in tiles
+    ]
+    placed = totals(lines, *_TILES).repartition(holder).select(holder, *amounts, F.inline(F.array(*placements)))
+    return totals(placed.where((F.col("tile") != "top_product") | F.isnotnull("label")), *_CELL)

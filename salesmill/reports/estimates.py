@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.functions.measures import cents, count_total
 from salesmill.operators.joins import lookup
 from salesmill.sales import dated_lines, order_lines, product_catalogue
 from salesmill.schemas import MONEY
+from salesmill.session import task_count
 from salesmill.sources.tables import read_sources, read_table
 from salesmill.workspace import Workspace
 
@@ -68,11 +71,24 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and products that hold about 1% or more of the order rows, from one pass without grouping."""
-    columns = ["customer_id", "product_id"]
-    most_possible = int(2 / HEAVY_SHARE)
-    frequent = [F.expr(f"approx_top_k({column}, {most_possible}, {TRACKED_KEYS})").alias(column) for column in columns]
-    sketched = read_table(spark, data_dir, "raw_orders").agg(F.count("*").alias("total_rows"), *frequent)
+    """The customers and products that hold about 1% or more of the order rows, from one pass of sketches.
+
+    The scan's sketches are merged in groups first, so that no task receives them all.
+    """
+    columns, most_possible = ["customer_id", "product_id"], int(2 / HEAVY_SHARE)
+
+    def each_column(template: str) -> list[Column]:
+        return [F.expr(template.format(column)).alias(column) for column in columns]
+
+    group = F.spark_partition_id() % math.isqrt(task_count(spark))
+    merged = f"approx_top_k_estimate(approx_top_k_combine({{}}, {TRACKED_KEYS}), {most_possible})"
+    sketched = (
+        read_table(spark, data_dir, "raw_orders")
+        .groupBy(group)
+        .agg(F.count("*").alias("rows"), *each_column(f"approx_top_k_accumulate({{}}, {TRACKED_KEYS})"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total_rows"), *each_column(merged))
+    )
     keys = sketched.unpivot("total_rows", columns, "column_name", "keys").select(
         "column_name", F.inline("keys").alias("key_value", "rows_estimate"), "total_rows"
     )

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.functions.measures import count_total, money_total, month_start
@@ -42,19 +40,27 @@ def sales_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     ``rolled_up`` has a bit for each dimension that is summed over: 8, 4, 2 and 1 in that order. An
     order lies in a single year, so distinct orders add up across years and only the other three
-    dimensions need the costly distinct count.
+    dimensions need the costly distinct count. An order's lines are summed per cell and brought together
+    first, so that count needs no shuffle of the eightfold rows.
     """
     dimensions = ["region", "category", "purchase_platform"]
-    subsets = [subset for size in range(len(dimensions) + 1) for subset in itertools.combinations(dimensions, size)]
+
+    def cell_at(level: int) -> Column:
+        kept = [F.when(F.lit(not level & bit), F.col(name)).alias(name) for name, bit in zip(dimensions, (4, 2, 1))]
+        return F.struct(F.lit(level).alias("level"), *kept)
+
     years = (
         flat_lines(read_sources(spark, data_dir))
         .withColumn("purchase_year", F.year("purchased_at"))
-        .groupingSets([("purchase_year", *subset) for subset in subsets], "purchase_year", *dimensions)
+        .groupBy("order_id", "purchase_year", *dimensions)
+        .agg(F.count("*").alias("line_count"), F.sum("usd_price").alias("revenue"))
+        .repartition("order_id")
+        .select("order_id", "purchase_year", "line_count", "revenue", F.inline(F.array(*map(cell_at, range(8)))))
+        .groupBy("purchase_year", "level", *dimensions)
         .agg(
-            F.grouping_id().alias("level"),
-            F.count("*").alias("line_count"),
+            count_total("line_count").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
-            money_total("usd_price").alias("revenue"),
+            money_total("revenue").alias("revenue"),
         )
     )
     cell = ["level", *dimensions]
