@@ -21,7 +21,7 @@ _CELL_KINDS = ("date", "number", "boolean", "missing", "text")
 
 def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each workbook's header with the declared columns, which a load by position relies on."""
-    headers = sheet_headers(read_sheets(read_table(spark, data_dir, "workbook_files")))
+    headers = sheet_headers(read_sheets(read_table(spark, data_dir, "workbook_files"), with_rows=False))
     found, declared = F.transform(F.array_compact("header"), fold), declared_columns()
     missing = F.array_except(declared, found)
     extra = F.filter(found, lambda name: ~F.array_contains(declared, name))

@@ -10,6 +10,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+from salesmill.session import runs_in_one_process
+
 
 class Folder:
     """A folder on any Hadoop file system. Names passed to its methods are relative to it."""
@@ -35,6 +37,16 @@ class Folder:
         """Whether Spark would silently overlook other names here, as a JVM without a UTF-8 locale does."""
         return bool(self.mount_point) and self.spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
 
+    def require_shared(self) -> None:
+        """Fail early if this is a ``file:`` path under which executors write to their own disks instead of a mount."""
+        if not self.mount_point or runs_in_one_process(self.spark):
+            return
+        with self.temporary_subfolder() as probe:
+            tasks = self.spark.sparkContext.defaultParallelism
+            self.spark.range(tasks, numPartitions=tasks).write.csv(self / probe)
+            if len(self.sizes(f"{probe}/part-*")) < tasks:
+                raise OSError(f"{self.path} is not shared with the executors; use a mount, HDFS or an object store")
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
@@ -80,10 +92,15 @@ class Folder:
             self._locate(name), self._locate(new_name), self._java_array(rename_option, [rename_option.OVERWRITE])
         )
 
+    @property
+    def relinks_blocks(self) -> bool:
+        """Whether files can be joined without copying their bytes, as on HDFS."""
+        return self._fs.hasPathCapability(self._locate(""), "fs.capability.paths.concat")
+
     def concatenate(self, names: Sequence[str], new_name: str) -> None:
-        """Join files end to end. HDFS only relinks their blocks; other stores copy the bytes."""
+        """Join files end to end. Unless the store ``relinks_blocks``, their bytes pass through this process."""
         first, *others = [self._locate(name) for name in names]
-        if others and self._fs.hasPathCapability(first, "fs.capability.paths.concat"):
+        if others and self.relinks_blocks:
             self._fs.concat(first, self._java_array(self._path_class, others))
             self.rename(names[0], new_name)
             return

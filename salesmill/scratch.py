@@ -9,19 +9,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.filesystem import SessionFolder
+from salesmill.filesystem import Folder, SessionFolder
 from salesmill.session import runs_in_one_process, setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Small row groups, measured after every row, keep a reader's memory low even where single rows are large.
 _PARQUET_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
+_SHARED_ROOTS: set[str] = set()
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by the session; only a local session may do without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
+        return _checked_once(spark, configured.rstrip("/"))
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return _local_scratch().name
@@ -69,6 +70,13 @@ def checkpoint_by(df: DataFrame, column: str) -> DataFrame:
     return ScratchTable(df, column).rows
 
 
+def _checked_once(spark: SparkSession, path: str) -> str:
+    if path not in _SHARED_ROOTS:
+        Folder(spark, path).require_shared()
+        _SHARED_ROOTS.add(path)
+    return path
+
+
 @functools.cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="salesmill-", ignore_cleanup_errors=True)

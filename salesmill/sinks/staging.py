@@ -1,4 +1,4 @@
-"""The staging folder: one CSV file per workbook, named by the workbook's stem.
+"""The staging folder: one CSV file per workbook, named by the workbook's stem alone.
 
 Executors write each file under a hidden name and rename it when it is whole, so a stopped run or
 a retried task never leaves half a file that counts as staged. Every run appends what it did to the
@@ -24,12 +24,12 @@ from salesmill.filesystem import Folder
 from salesmill.parallel import ship_with_tasks
 from salesmill.sources.files import (
     FILE_COLUMNS,
-    fetch_files,
+    SOURCE_EXTENSION,
     file_contents,
     list_folder,
     open_filesystem,
-    read_folder,
     relative_path,
+    source_of,
     spread_files,
 )
 from salesmill.sources.xlsx import UnreadableWorkbook, sheet_rows
@@ -55,14 +55,15 @@ class StagingArea:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.folder.create()
+        self.folder.require_shared()
 
     def files(self) -> DataFrame:
         """The CSV files that are in the folder now, one row each."""
-        return read_folder(self.spark, self.folder.path, "csv")
+        return list_folder(self.spark, self.folder.path, "csv")
 
     def files_named(self, stems: DataFrame) -> DataFrame:
         """Those of the CSV files whose ``file_stem`` is given. The others are not opened."""
-        return fetch_files(list_folder(self.spark, self.folder.path, "csv").join(stems, "file_stem", "left_semi"))
+        return self.files().join(stems, "file_stem", "left_semi")
 
     def log(self) -> DataFrame:
         """What all runs did: one row per file written or found unreadable."""
@@ -71,7 +72,7 @@ class StagingArea:
 
     def versions(self) -> DataFrame:
         """For each file, ``staged_version``: when its origin was saved, or else its own file time."""
-        present = self.files().groupBy("file_stem").agg(F.max("modified_at").alias("file_time"))
+        present = self.files().withColumnRenamed("modified_at", "file_time")
         written = self.log().where(F.col("outcome") != UNREADABLE)
         logged = written.groupBy("file_stem").agg(F.max("modified_at").alias("logged_time"))
         return present.join(logged, "file_stem", "left").select(
@@ -106,25 +107,29 @@ class StagingArea:
         return self.spark.read.schema(_LOG_SCHEMA).parquet(run)
 
 
-def _write_sheet(content: bytes, stream: BinaryIO) -> dict:
-    rows = sheet_rows(content)
+def _write_sheet(content: bytes, stream: BinaryIO, width: int = 0) -> dict:
+    """Every record gets ``width`` fields. A sheet with cells beyond its header is rendered again, wider."""
+    rows, text = sheet_rows(content, untitled=True), io.StringIO()
     _, header, _ = next(rows)
-    entry = {"outcome": STAGED, "column_count": len(header), "data_rows": 0, "filled_cells": 0, "text_length": 0}
-    with io.TextIOWrapper(stream, "utf-8", newline="") as text:
-        records = csv.writer(text)
-        records.writerow(header)
-        for _, cells, _ in rows:
-            records.writerow(cells)
-            lengths = [len(cell) for cell in cells if cell]
-            entry["data_rows"] += 1
-            entry["filled_cells"] += len(lengths)
-            entry["text_length"] += sum(lengths)
+    width = widest = max(width, len(header))
+    entry = {"outcome": STAGED, "column_count": width, "data_rows": 0, "filled_cells": 0, "text_length": 0}
+    records = csv.writer(text)
+    records.writerow(header + [None] * (width - len(header)))
+    for _, cells, _ in rows:
+        records.writerow(cells + [None] * (width - len(cells)))
+        widest = max(widest, len(cells))
+        lengths = [len(cell) for cell in cells if cell]
+        entry["data_rows"] += 1
+        entry["filled_cells"] += len(lengths)
+        entry["text_length"] += sum(lengths)
+    if widest > width:
+        return _write_sheet(content, stream, widest)
+    stream.write(text.getvalue().encode())
     return entry
 
 
 def _write_unchanged(content: bytes, stream: BinaryIO) -> dict:
-    # Spark does not list empty files, so an empty one is restored as a blank line.
-    stream.write(content or b"\n")
+    stream.write(content)
     return {"outcome": RESTORED}
 
 
@@ -136,14 +141,14 @@ def _write_batches(
     entry_schema = pa.schema({"outcome": pa.string(), "error": pa.string(), "column_count": pa.int32(), **counts})
     for batch in batches:
         entries = []
-        for stem, source, content in zip(batch["file_stem"], batch["source_name"], file_contents(batch)):
-            path = f"{root}/{relative_path(stem.as_py(), source.as_py(), 'csv', ascii_only)}"
-            entries.append(_write_file(filesystem, path, content, writer))
+        for file, content in zip(batch.select(["file_stem", "source_name"]).to_pylist(), file_contents(batch)):
+            path = f"{root}/{relative_path(file['file_stem'], ascii_only)}"
+            entries.append(_write_file(filesystem, path, file, content, writer))
         columns = [*batch.select(FILE_COLUMNS).columns, *pa.RecordBatch.from_pylist(entries, entry_schema).columns]
         yield pa.record_batch(columns, names=[*FILE_COLUMNS, *entry_schema.names])
 
 
-def _write_file(filesystem: FileSystem, path: str, content: bytes, writer: FileWriter) -> dict:
+def _write_file(filesystem: FileSystem, path: str, file: dict, content: bytes, writer: FileWriter) -> dict:
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     filesystem.create_dir(folder)
@@ -153,5 +158,9 @@ def _write_file(filesystem: FileSystem, path: str, content: bytes, writer: FileW
     except UnreadableWorkbook as error:
         filesystem.delete_file(draft)
         return {"outcome": UNREADABLE, "error": str(error)}
-    filesystem.move(draft, path)
+    note = f"{path}.{SOURCE_EXTENSION}"
+    if file["source_name"] != source_of(file["file_stem"]) or filesystem.get_file_info(note).is_file:
+        with filesystem.open_output_stream(note) as stream:
+            stream.write(file["source_name"].encode())
+    filesystem.move(draft, f"{path}.csv")
     return entry

@@ -1,75 +1,96 @@
 """Folders of exports as tables with one row per file.
 
 A file's ``file_stem`` is its relative path without the extension. Its source is the first part of
-that path in lower case, so ``Orders.xlsx`` and ``orders/mall/week 1.xlsx`` both hold orders. A
-leading folder ``source=<name>`` states the source instead and is no part of the stem.
+that path in lower case, so ``Orders.xlsx`` and ``orders/mall/week 1.xlsx`` both hold orders. A file
+``<stem>.source`` beside it can name another source.
 """
 
 from __future__ import annotations
 
-import os
+import logging
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from salesmill.filesystem import Folder
 from salesmill.parallel import ship_with_tasks
 from salesmill.session import estimated_bytes, task_count
-from salesmill.sources.tables import FILE_SCHEMA
+
+logger = logging.getLogger(__name__)
 
 ship_with_tasks(__name__)
 
 FILE_COLUMNS = ("file_stem", "source_name", "modified_at")
 
+SOURCE_EXTENSION = "source"
+
 MIN_BYTES_PER_TASK = 2**20
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 NO_AGE_LIMIT = "36500d"
 
+_READ_BUFFER_BYTES = 2**20
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SOURCE_FOLDER = r"^source=([^/]*)/"
 
 # What a stem must not show in a path: anything that would hide the file from Spark, lead out of
-# the folder, upset Hadoop or be mistaken for an escape or a source folder.
-_UNSAFE_IN_STEM = re.compile(r"(?<![^/])[._/]|/\Z|[:\\\x00-\x1f]|%(?=[0-9A-Fa-f]{2})|(?<=\Asource)=")
-_UNSAFE_IN_SOURCE = re.compile(r"[/%:\\\x00-\x1f]")
+# the folder, upset Hadoop or be mistaken for an escape.
+_UNSAFE_IN_STEM = re.compile(r"(?<![^/])[._/]|/\Z|[:\\\x00-\x1f]|%(?=[0-9A-Fa-f]{2})")
 _NOT_ASCII = re.compile(r"[^\x00-\x7f]")
 
 
-def read_folder(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The files with an extension at any depth of a folder, with their ``file_bytes``.
-
-    Spark skips hidden and empty files.
-    """
-    return _describe(spark.read, Folder(spark, path), extension).drop("file_path")
-
-
 def list_folder(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """Like ``read_folder``, but with each ``file_path`` in place of the bytes.
+    """Every file with an extension, in any case and at any depth of a folder, with its ``file_path``.
 
-    Prefer this for workbooks: one is then fetched only by the task that decodes it, so files that are
-    skipped are never read and none is shuffled.
+    Spark's own listing would pass over empty files and names that begin with a dot or an underscore.
+    No file is opened here: it is fetched only by the task that decodes it, and never shuffled.
     """
-    return _describe(spark.read, Folder(spark, path), extension).drop("file_bytes")
+    folder = Folder(spark, path)
+    filesystem, files = _walk(folder)
+    names = [name for name in files if name.lower().endswith(f".{extension}")]
+    stems = [name.rpartition(".")[0] for name in names]
+    if twins := [stem for stem, count in Counter(stems).items() if count > 1]:
+        raise OSError(f"{folder / twins[0]} exists with two spellings of its extension")
+
+    def stated_source(stem: str) -> str | None:
+        if note := files.get(f"{stem}.{SOURCE_EXTENSION}"):
+            with filesystem.open_input_stream(note.path) as stream:
+                return stream.readall().decode()
+        return None
+
+    listing = {
+        "path": pa.array([folder / name for name in names], pa.string()),
+        "modificationTime": pa.array([files[name].mtime for name in names], pa.timestamp("us", "UTC")),
+        "stated_source": pa.array(list(map(stated_source, stems)), pa.string()),
+    }
+    return _describe(spark.createDataFrame(pa.table(listing)), folder)
 
 
 def watch_folder(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """``list_folder`` as a stream, which brings each file once."""
-    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
-    return _describe(reader, Folder(spark, path), extension).drop("file_bytes")
+    """``list_folder`` as a stream, which brings each file once. It warns of the files that a stream cannot see."""
+    folder = Folder(spark, path)
+    for name, file in _walk(folder)[1].items():
+        if name.lower().endswith(f".{extension}") and (not file.size or re.search("(^|/)[._]", name)):
+            logger.warning("%s is not ingested: streams skip empty files and names that begin with . or _", name)
+    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
+    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).options(maxFileAge=NO_AGE_LIMIT, recursiveFileLookup=True)
+    files = reader.load(folder.path, format="binaryFile", pathGlobFilter=f"*.{any_case}")
+    return _describe(files.withColumn("stated_source", F.lit(None)), folder)
+
+
+def source_of(file_stem: str) -> str | None:
+    """The source that a stem names by itself, or None where engines might lower its case differently."""
+    first_part = file_stem.partition("/")[0]
+    return first_part.lower() if first_part.isascii() else None
 
 
-def relative_path(file_stem: str, source_name: str, extension: str, ascii_only: bool = False) -> str:
-    """Where to put a file so that ``read_folder`` gives back its stem and source."""
-    path = f"{_escape(_UNSAFE_IN_STEM, file_stem)}.{extension}"
-    first_part = file_stem.partition("/")[0]
-    if not first_part.isascii() or first_part.lower() != source_name:
-        path = f"source={_escape(_UNSAFE_IN_SOURCE, source_name)}/{path}"
+def relative_path(file_stem: str, ascii_only: bool = False) -> str:
+    """The one path, without extension, for which ``list_folder`` gives back this stem."""
+    path = _escape(_UNSAFE_IN_STEM, file_stem)
     return _escape(_NOT_ASCII, path) if ascii_only else path
 
 
@@ -82,26 +103,20 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.select(*FILE_COLUMNS, content).repartition(tasks, "file_stem")
 
 
-def fetch_files(listing: DataFrame) -> DataFrame:
-    """The ``file_bytes`` of just the listed files, for when most of a folder is of no interest."""
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, content in enumerate(file_contents(batch)):
-                yield batch.select(FILE_COLUMNS).slice(index, 1).append_column("file_bytes", pa.array([content]))
-
-    return spread_files(listing).mapInArrow(fetch, FILE_SCHEMA)
-
-
-def file_contents(batch: pa.RecordBatch) -> Iterator[bytes]:
-    """Inside a task: the bytes of each file in a batch of ``spread_files``, one at a time."""
+def file_streams(batch: pa.RecordBatch) -> Iterator[pa.NativeFile]:
+    """Inside a task: each file of a batch with ``file_bytes`` or a ``file_path``, opened one at a time."""
     if "file_bytes" in batch.schema.names:
-        yield from (content.as_py() for content in batch["file_bytes"])
+        yield from (pa.BufferReader(content.as_buffer()) for content in batch["file_bytes"])
         return
     for uri in batch["file_path"].to_pylist():
         filesystem, path = open_filesystem(uri)
-        with filesystem.open_input_stream(path, compression=None) as stream:
-            yield stream.readall()
+        with filesystem.open_input_stream(path, compression=None, buffer_size=_READ_BUFFER_BYTES) as stream:
+            yield stream
+
+
+def file_contents(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The same files read whole."""
+    return (stream.read() for stream in file_streams(batch))
 
 
 def open_filesystem(uri: str) -> tuple[FileSystem, str]:
@@ -113,21 +128,22 @@ def open_filesystem(uri: str) -> tuple[FileSystem, str]:
     return filesystem, root.rstrip("/") + path
 
 
-def _describe(reader: DataFrameReader | DataStreamReader, folder: Folder, extension: str) -> DataFrame:
-    if folder.needs_ascii_names:
-        for parent, subfolders, names in os.walk(folder.mount_point):
-            if not "".join(subfolders + names).isascii():
-                raise OSError(f"Spark cannot see every name in {parent!a}; start it with LC_ALL=C.UTF-8")
-    pattern = f"*.{{{extension},{extension.upper()}}}"
-    files = reader.load(folder.path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    relative = F.regexp_replace(F.substr("path", F.lit(len(folder / "") + 1)), r"\.\w+\z", "")
-    stem = _unescape(F.regexp_replace(relative, _SOURCE_FOLDER, ""))
-    stated_source = F.when(relative.rlike(_SOURCE_FOLDER), _unescape(F.regexp_extract(relative, _SOURCE_FOLDER, 1)))
+def _walk(folder: Folder) -> tuple[FileSystem, dict[str, FileInfo]]:
+    """The folder's file system, and all its files by their relative paths."""
+    filesystem, root = open_filesystem(folder.path)
+    found = filesystem.get_file_info(FileSelector(root, recursive=True))
+    files = {file.path.removeprefix(f"{root}/"): file for file in found if file.is_file}
+    if folder.needs_ascii_names and not "".join(files).isascii():
+        raise OSError(f"Spark cannot see every name in {folder.path}; start it with LC_ALL=C.UTF-8")
+    return filesystem, files
+
+
+def _describe(files: DataFrame, folder: Folder) -> DataFrame:
+    stem = _unescape(F.regexp_replace(F.substr("path", F.lit(len(folder / "") + 1)), r"\.\w+\z", ""))
     return files.select(
         stem.alias("file_stem"),
-        F.coalesce(stated_source, F.lower(F.substring_index(stem, "/", 1))).alias("source_name"),
+        F.coalesce("stated_source", F.lower(F.substring_index(stem, "/", 1))).alias("source_name"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
         F.col("path").alias("file_path"),
     )
 

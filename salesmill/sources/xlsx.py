@@ -33,10 +33,11 @@ class UnreadableWorkbook(Exception):
     """The file is no sound workbook."""
 
 
-def sheet_rows(content: bytes) -> Iterator[SheetRow]:
+def sheet_rows(content: bytes, untitled: bool = False) -> Iterator[SheetRow]:
     """Yield the header, then every later row with a value under some header, all equally wide.
 
-    Empty cells, and cells under no header, are None. Damage may show only after rows were yielded.
+    Empty cells, and cells under no header, are None. With ``untitled`` the latter are kept, even where
+    that makes a row wider than the header. Damage may show only after rows were yielded.
     """
     try:
         header: list[str | None] | None = None
@@ -50,6 +51,11 @@ def sheet_rows(content: bytes) -> Iterator[SheetRow]:
                 if column < len(header) and header[column]:
                     texts[column], kinds[column] = text, kind
             if row_no > 1 and any(texts):
+                for column, text, kind in cells if untitled else ():
+                    missing = [None] * (column + 1 - len(texts))
+                    texts += missing
+                    kinds += missing
+                    texts[column], kinds[column] = text, kind
                 yield row_no, texts, kinds
         if header is None:
             yield 1, [], []

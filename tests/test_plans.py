@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from salesmill.plans.star import build_tables
+from salesmill.audits.loads import check_load_rules
+from salesmill.plans.star import build_orders, build_tables
+from salesmill.reports.dashboards import dashboard_figures, loaded_lines
+from salesmill.reports.estimates import approx_heavy_keys
 from salesmill.reports.marts import flat_lines
 from salesmill.sales import dated_lines
 from salesmill.sources.csv_files import csv_rows
@@ -17,8 +20,7 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 def test_core_plans_stay_in_the_jvm_and_never_gather_or_multiply_whole_tables(spark, odd_shop):
     sources = read_sources(spark, odd_shop)
-    staged_rows = csv_rows(read_table(spark, odd_shop, "staged_csv_files"))
-    for df in [*build_tables(sources, match_nulls=True).values(), flat_lines(sources), staged_rows]:
+    for df in [*build_tables(sources, match_nulls=True).values(), flat_lines(sources)]:
         assert not re.search("Python|InArrow|SinglePartition|Cartesian|Broadcast", final_plan(df))
 
 
@@ -27,8 +29,37 @@ def test_dating_lines_reads_only_two_status_columns(spark, odd_shop):
     assert "PushedFilters: [IsNotNull(order_id)], ReadSchema: struct<order_id:string,purchase_ts:string>" in plan
 
 
+def test_null_keys_are_filtered_at_the_scans(spark, odd_shop):
+    sources = read_sources(spark, odd_shop)
+    assert "PushedFilters: [IsNotNull(order_id)]" in final_plan(build_orders(sources))
+    assert "PushedFilters: [IsNotNull(id)]" in final_plan(dated_lines(sources))
+
+
+def test_a_dry_run_searches_for_hot_keys_once(spark, odd_shop, monkeypatch):
+    searches = []
+    monkeypatch.setattr("salesmill.plans.star.find_hot_keys", lambda *sides: searches.append(sides))
+    check_load_rules(spark, odd_shop)
+    assert len(searches) == 1
+
+
+def test_csv_files_held_as_rows_are_parsed_where_they_are_read(spark, odd_shop):
+    plan = final_plan(csv_rows(read_table(spark, odd_shop, "staged_csv_files")))
+    assert plan.count("MapInArrow") == 1 and not re.search("Exchange|EvalPython|Generate", plan)
+
+
+def test_sketches_are_merged_in_groups_before_the_last_task(spark, odd_shop):
+    assert final_plan(approx_heavy_keys(spark, odd_shop)).count("Exchange") == 2
+
+
+def test_dashboard_tiles_are_shuffled_only_as_finished_cells(spark, odd_shop):
+    loaded = [read_table(spark, odd_shop, f"db_{name}") for name in ("orders", "customers", "products")]
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", final_plan(dashboard_figures(loaded_lines(*loaded))))
+    assert [re.sub(r"#\d+", "", key) for key in keys if "tile" in key] == ["dashboard, tile, label"]
+
+
 def test_choosing_the_workbooks_to_stage_opens_no_file(spark, tmp_path, workspace):
-    (tmp_path / "Orders.xlsx").write_bytes(b"never read")
     workspace.staging.folder.create_text("Products.csv", "never read")
-    plan = final_plan(workspace.staging.missing(list_folder(spark, str(tmp_path), "xlsx")))
-    assert plan.count("FileScan binaryFile") == 2 and "content" not in plan
+    (tmp_path / "Orders.xlsx").write_bytes(b"never read")
+    missing = workspace.staging.missing(list_folder(spark, str(tmp_path), "xlsx"))
+    assert not re.search("FileScan|InArrow|file_bytes", final_plan(missing))
+    assert [row.file_stem for row in missing.collect()] == ["Orders"]

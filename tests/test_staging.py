@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from salesmill.filesystem import Folder
+from salesmill.plans.intake import decode_sources, restage_changed_workbooks, stage_sources
+from salesmill.sources.files import list_folder, watch_folder
 from salesmill.sources.tables import FILE_SCHEMA
-from tests.builders import Xml, file_row, workbook
+from tests.builders import Xml, file_row, workbook, write_data_folder
 from tests.support import frame, tuples
 
 
@@ -51,8 +53,38 @@ def test_any_stem_and_source_come_back_and_stay_inside_the_folder(spark, staging
     stems += ["source=a/b", "_log/x", "a.csv.gz", "line\nbreak", "Ä/x"]
     named = [(stem, "orders") for stem in stems] + [("odd source", "a/b:%41"), ("no source", "")]
     staging.stage(files(spark, *[(stem, source, *file_row(stem, workbook([["id"]]))[2:]) for stem, source in named]))
-    assert tuples(staging.files().where("length(file_bytes) > 0").select("file_stem", "source_name")) == Counter(named)
-    assert len(on_disk(staging)) == len(named)
+    assert tuples(staging.files().select("file_stem", "source_name")) == Counter(named)
+    assert [text for name, text in on_disk(staging).items() if name.endswith(".csv")] == ["id\r\n"] * len(named)
+
+
+def test_cells_under_no_header_are_staged_too(spark, staging):
+    sheet = [["id", None, "currency"], ["o1", "note", "USD"], [None, "no data row"], ["o2", None, None, "beyond"]]
+    (entry,) = staging.stage(files(spark, file_row("orders/a", workbook(sheet)))).collect()
+    assert on_disk(staging) == {"orders/a.csv": "id,,currency,\r\no1,note,USD,\r\no2,,,beyond\r\n"}
+    assert (entry.column_count, entry.data_rows, entry.filled_cells) == (4, 2, 5)
+
+
+def test_a_stem_keeps_one_csv_when_its_source_changes(spark, workspace, staging, tmp_path):
+    old = file_row("orders/a", b"product_id\np1\n", source="products")
+    new = file_row("orders/a", workbook([["id"], ["o1"], ["o2"]]), hours=1)
+    data_dir = write_data_folder(tmp_path, staged_csv_files=[old], workbook_files=[new])
+    assert restage_changed_workbooks(spark, data_dir, workspace.path).collect() == [("orders/a", "restaged", 2, 1)]
+    assert staging.files().select("file_stem", "source_name").collect() == [("orders/a", "orders")]
+
+
+@pytest.mark.parametrize("load", [stage_sources, decode_sources])
+def test_every_workbook_of_a_folder_is_loaded_or_reported(spark, workspace, tmp_path, caplog, load):
+    names = ["orders/mall/a.xlsx", "orders/_depot/b.xlsx", "orders/mall/c.Xlsx", "orders/.d.xlsx", "orders/empty.xlsx"]
+    for name in names:
+        path = tmp_path / "workbooks" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"" if "empty" in name else workbook([["id"], [name]]))
+    sources = load(list_folder(spark, str(tmp_path / "workbooks"), "xlsx"), workspace)
+    assert {row.id for row in sources["orders"].collect()} == set(names[:-1])
+    assert [row.file_stem for row in workspace.quarantine.read("workbooks").collect()] == ["orders/empty"]
+
+    watch_folder(spark, str(tmp_path / "workbooks"), "xlsx")
+    assert [f"{name} is not ingested" in caplog.text for name in names] == [False, True, False, True, True]
 
 
 def test_staging_remembers_the_workbook_version_rather_than_the_time_of_the_run(spark, staging):

@@ -1,9 +1,12 @@
 from collections import Counter
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from salesmill import scratch
+from salesmill.filesystem import Folder
 from tests.support import final_plan, frame, tuples
 
 
@@ -56,5 +59,23 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_folder(spark, "work")
 
-    monkeypatch.setattr(spark.conf, "get", {scratch.CHECKPOINT_SETTING: "hdfs:///shared/"}.get)
-    assert scratch.scratch_folder(spark, "work").startswith("hdfs:///shared/work-")
+    monkeypatch.setattr(spark.conf, "get", {scratch.CHECKPOINT_SETTING: "hdfs://localhost/shared/"}.get)
+    assert scratch.scratch_folder(spark, "work").startswith("hdfs://localhost/shared/work-")
+
+
+def test_a_cluster_refuses_a_folder_that_executors_see_on_their_own_disks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    Folder(spark, str(tmp_path)).require_shared()
+    assert not list(tmp_path.iterdir())
+
+    monkeypatch.setattr(type(spark.range(0).write), "csv", lambda *_: "written elsewhere")
+    with pytest.raises(OSError, match="not shared"):
+        Folder(spark, str(tmp_path)).require_shared()
+
+
+def test_one_part_of_a_scratch_table_can_be_freed_while_another_is_read(spark):
+    table = scratch.ScratchTable(frame(spark, "kind string, n int", [("a", 1), ("b", 2)]), split_by="kind")
+    files = [Path(urlparse(uri).path) for uri in sorted(table.rows.inputFiles())]
+    table.discard("a")
+    assert [path.exists() for path in files] == [False, True]
+    assert table.part("b").first().n == 2
