@@ -15,6 +15,7 @@ from salesmill.operators.merge import last_per_key
 from salesmill.sinks.store import Store
 
 BATCHES_BETWEEN_MERGES = 32
+PROGRESS_FOLDER = "_checkpoint"
 
 # No row is ever too late here, so state never expires and has to live on disk rather than the heap.
 _STATE_SETTINGS = {
@@ -27,7 +28,11 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 def start_stream(
-    stream: DataFrame, store: Store, apply_batch: Callable[[DataFrame, int], None], interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    apply_batch: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Feed a stream into a store of its own, resuming wherever an earlier run stopped.
 
@@ -45,10 +50,10 @@ def start_stream(
             # The batch still has to be computed, because that is what advances the stream's state.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(apply_once).outputMode("update")
+    writer = stream.writeStream.foreachBatch(apply_once).outputMode(output_mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _SETTINGS_LOCK, _unless_configured(stream.sparkSession, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", store.folder / "_checkpoint").start()
+        return writer.option("checkpointLocation", store.folder / PROGRESS_FOLDER).start()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -46,25 +46,29 @@ class Inbox:
         """Backfill a stream job with whole tables of a data folder, in several deliveries.
 
         ``start`` is called with one stream per table after each delivery and runs until it has caught
-        up, so the job stops and resumes between any two. A rerun delivers only what is still pending.
+        up, so the job stops and resumes between any two. A rerun delivers only what is still pending,
+        and a table from other files, or from changed ones, is a new input.
         """
-        for_each(self.spark, tables, lambda table: self._prepare(data_dir, table, deliveries))
+        inputs = for_each(self.spark, tables, lambda table: self._prepare(data_dir, table, deliveries))
         streams = [self.stream(table) for table in tables]
         for number in range(deliveries):
-            for table in tables:
-                if self.folder.exists(pending := f"{table}.pending/delivery={number}"):
-                    self.folder.rename(pending, f"{table}/replay-{number}")
+            for table, name in inputs.items():
+                if self.folder.exists(pending := f"{name}.pending/delivery={number}"):
+                    self.folder.rename(pending, f"{table}/{name}-{number}")
             start(*streams).awaitTermination()
 
-    def _prepare(self, data_dir: str, table: str, deliveries: int) -> None:
-        """Deal all of a table's rows out over the deliveries in turn."""
-        if self.folder.exists(f"{table}.pending"):
-            return
+    def _prepare(self, data_dir: str, table: str, deliveries: int) -> str:
+        """Deal all of a table's rows out over the deliveries in turn, under a name that identifies its files."""
+        rows = read_table(self.spark, data_dir, table)
+        files = rows.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        name = f"{table}-{files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0] or 'empty'}"
+        if self.folder.exists(f"{name}.pending"):
+            return name
         draft = f".{uuid.uuid4().hex}.draft"
-        delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
-        rows = read_table(self.spark, data_dir, table).withColumn("delivery", delivery)
+        rows = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
         rows.write.partitionBy("delivery").parquet(self.folder / draft)
         if not self.folder.last(f"{draft}/delivery=*"):
             # An empty table still makes one batch, so that the job creates its tables.
             rows.drop("delivery").write.parquet(self.folder / f"{draft}/delivery=0")
-        self.folder.rename(draft, f"{table}.pending")
+        self.folder.rename(draft, f"{name}.pending")
+        return name

@@ -30,9 +30,12 @@ def ingest_workbooks(workbooks: DataFrame, store: Store, interval: str | None =
     """Append each workbook's rows, with their file, to the table named after its source, exactly once.
 
     The same commit lists the workbook in ``read_files`` or, if it is damaged, in ``unreadable_files``.
+    A listed workbook that is delivered again, with the same time, is passed over.
     """
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        for listed in store.tables().keys() & {"read_files", "unreadable_files"}:
+            batch = batch.join(store.read(listed), ["file_stem", "modified_at"], "left_anti")
         sheets = checkpoint(read_sheets(batch))
         rows, origin = workbook_rows(sheets), ("source_name", "file_stem", "sheet_row")
         tables = {source: rows_of_source(rows, source, *origin) for source in SOURCE_COLUMNS}

@@ -10,9 +10,16 @@ from pyspark.errors import StreamingQueryException
 from salesmill.sources.files import watch_folder
 from salesmill.sources.tables import TABLE_SCHEMAS
 from salesmill.streaming.batches import UpsertTable
-from salesmill.streaming.orders import maintain_daily_sales, maintain_order_states, maintain_orders, order_states
-from salesmill.streaming.workbooks import current_customers, ingest_workbooks, maintain_customers
-from tests.builders import file_row, workbook
+from salesmill.streaming.orders import (
+    current_orders,
+    maintain_daily_sales,
+    maintain_order_states,
+    maintain_orders,
+    order_states,
+    stream_daily_sales,
+)
+from salesmill.streaming.workbooks import current_customers, ingest_workbooks, maintain_customers, stream_workbook_ingest
+from tests.builders import file_row, workbook, write_data_folder
 from tests.support import frame, tuples
 
 
@@ -40,8 +47,9 @@ def test_a_late_status_replaces_the_unmatched_row_and_a_second_one_multiplies_it
     def orders_after(lines, statuses):
         deliver(inbox, "raw_orders", *lines)
         deliver(inbox, "raw_order_status", *[(order, purchased, None, None, None) for order, purchased in statuses])
-        maintain_orders(inbox.stream("raw_orders"), inbox.stream("raw_order_status"), store).awaitTermination()
-        return tuples(store.read("orders").select("order_id", "purchase_ts"))
+        hot = frame(inbox.spark, "hot_key string, hot_side string, hot_parts int", [("a", "left", 2 + len(lines))])
+        maintain_orders(inbox.stream("raw_orders"), inbox.stream("raw_order_status"), store, hot=hot).awaitTermination()
+        return tuples(current_orders(store).select("order_id", "purchase_ts"))
 
     assert orders_after([line("a"), line(None)], [("b", "early"), (None, "x")]) == Counter([("a", None), (None, None)])
     second = [("a", None), ("b", "early"), (None, None)]
@@ -49,6 +57,32 @@ def test_a_late_status_replaces_the_unmatched_row_and_a_second_one_multiplies_it
     assert orders_after([line(None)], [("a", "late"), ("b", "early")]) == Counter([*second, ("a", "late")])
 
 
+def test_a_small_batch_neither_reads_the_stored_orders_nor_rewrites_the_waiting_ones(inbox, store, monkeypatch):
+    def run(lines, statuses):
+        deliver(inbox, "raw_orders", *map(line, lines))
+        deliver(inbox, "raw_order_status", *[(order, "2024-01-01", None, None, None) for order in statuses])
+        query = maintain_orders(inbox.stream("raw_orders"), inbox.stream("raw_order_status"), store)
+        query.awaitTermination()
+        return query.lastProgress
+
+    run(map(str, range(4_000)), map(str, range(2_000)))
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "read_files", None)
+        progress = run(["new"], ["3000"])
+    assert sum(operator.numRowsUpdated for operator in progress.stateOperators) < 10
+    assert [store.read_files(files.only(files.folders[1:])).count() for files in store.tables().values()] == [1, 1]
+    assert current_orders(store).selectExpr("count(*)", "count(purchase_ts)").first() == (4_001, 2_001)
+
+
+def test_a_second_data_folder_is_streamed_into_a_used_workspace(spark, workspace, tmp_path_factory):
+    books = [file_row(f"orders/{name}", workbook([["id"], [name]])) for name in "ab"]
+    for count in (1, 2):
+        tables = {"raw_orders": [line("a"), line("b")][:count], "workbook_files": books[:count]}
+        data_dir = write_data_folder(tmp_path_factory.mktemp("week"), **tables)
+        assert stream_daily_sales(spark, data_dir, workspace.path).first().line_count == count
+        assert stream_workbook_ingest(spark, data_dir, workspace.path).first().staged_rows == count
+
+
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(inbox, store, monkeypatch):
     def run():
         maintain_daily_sales(inbox.stream("raw_orders"), store).awaitTermination()
