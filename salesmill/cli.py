@@ -18,9 +18,11 @@ from salesmill import audits, models, plans, reports, streaming
 from salesmill.plans.database import overwrite_from_workbooks, sync_from_workbooks
 from salesmill.plans.extract import publish_staged_workbooks, publish_workbooks, resume_extract
 from salesmill.plans.intake import stage_sources, write_data_folder
+from salesmill.plans.parity import publish_both
 from salesmill.schemas import SOURCE_COLUMNS
 from salesmill.session import build_session
 from salesmill.sinks.database import Database
+from salesmill.sinks.published import PublishedFolder
 from salesmill.sinks.store import Store
 from salesmill.sources.files import list_folder, watch_folder
 from salesmill.streaming.workbooks import ingest_workbooks
@@ -74,8 +76,10 @@ def _parser() -> argparse.ArgumentParser:
     ways.add_argument("--keep-existing", action="store_true", help="build only the tables that the extract lacks")
 
     database = add("database", _database)
-    database.add_argument("--url", required=True, help="JDBC URL, such as jdbc:postgresql://host/sales")
     database.add_argument("--sync", action="store_true", help="apply only the differences instead of overwriting")
+    for command in (database, add("publish-both", _publish_both)):
+        command.add_argument("--url", required=True, help="JDBC URL, such as jdbc:postgresql://host/sales")
+        command.add_argument("--driver", help="JDBC driver class, if it is not the usual one for the URL")
 
     add("data-folder", _data_folder).add_argument("--data", required=True, help="the new data folder")
     add("restage", _restage)
@@ -107,9 +111,14 @@ def _extract(arguments: argparse.Namespace) -> None:
 def _database(arguments: argparse.Namespace) -> None:
     """Load the reporting database from workbooks."""
     spark, workbooks, workspace = _open_load(arguments)
-    credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
     load = sync_from_workbooks if arguments.sync else overwrite_from_workbooks
-    load(workbooks, Database(spark, arguments.url, credentials), workspace)
+    load(workbooks, _open_database(spark, arguments), workspace)
+
+
+def _publish_both(arguments: argparse.Namespace) -> None:
+    """Publish the extract and sync the database from one build, and show the ids on which they disagree."""
+    spark, workbooks, workspace = _open_load(arguments)
+    publish_both(workbooks, _open_database(spark, arguments), workspace).show()
 
 
 def _data_folder(arguments: argparse.Namespace) -> None:
@@ -133,8 +142,9 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 def _superseded(arguments: argparse.Namespace) -> None:
     """List the folders that hold only earlier versions of stored tables."""
-    for path in Store(build_session(), arguments.store).superseded():
-        print(path)
+    for kind in (Store, PublishedFolder):
+        for path in kind(build_session(), arguments.store).superseded():
+            print(path)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -156,6 +166,11 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _open_database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
+    credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    return Database(spark, arguments.url, credentials | ({"driver": arguments.driver} if arguments.driver else {}))
+
+
 def _open_load(arguments: argparse.Namespace) -> tuple[SparkSession, DataFrame, Workspace]:
     spark = build_session()
     workbooks = list_folder(spark, arguments.workbooks, "xlsx")

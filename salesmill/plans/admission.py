@@ -7,10 +7,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from salesmill.operators.validation import accepted, mark_shared_keys, rejected
+from salesmill.operators.validation import breaks_a_rule, conform, mark_shared_keys, rejected
 from salesmill.parallel import for_each
 from salesmill.schemas import TableSpec
-from salesmill.scratch import checkpoint
+from salesmill.scratch import ScratchTable, checkpoint
 from salesmill.sinks.store import Store
 from salesmill.sources.workbooks import unreadable_files
 
@@ -18,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 UNREADABLE_WORKBOOKS = "workbooks"
 
+_REJECTED = "is_rejected"
+
 
 def admit(
     tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], quarantine: Store, unique_keys: bool = False
@@ -27,13 +29,16 @@ def admit(
     With ``unique_keys``, otherwise sound rows that share a key are all rejected as well.
     """
 
-    def build_once(name: str) -> DataFrame:
-        built = checkpoint(tables[name])
-        return checkpoint(mark_shared_keys(built, specs[name])) if unique_keys and specs[name].key else built
+    def build_once(name: str) -> ScratchTable:
+        built, spec = tables[name], specs[name]
+        if unique_keys and spec.key:
+            built = mark_shared_keys(checkpoint(built), spec)
+        return ScratchTable(built.withColumn(_REJECTED, breaks_a_rule(built, spec)), split_by=_REJECTED)
 
     built = for_each(quarantine.spark, tables, build_once)
-    quarantine.update(replace={name: rejected(df, specs[name]) for name, df in built.items()})
-    return {name: accepted(df, specs[name]) for name, df in built.items()}
+    misfits = {name: rejected(table.part(True).drop(_REJECTED), specs[name]) for name, table in built.items()}
+    quarantine.update(replace=misfits)
+    return {name: conform(table.part(False), specs[name]) for name, table in built.items()}
 
 
 def report_unreadable(files: DataFrame, quarantine: Store) -> None:

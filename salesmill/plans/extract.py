@@ -1,4 +1,4 @@
-"""Jobs that publish the extract: three typed Parquet tables under one folder, for BI tools."""
+"""Jobs that publish the extract: three typed Parquet tables at fixed paths, for BI tools."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmill.functions.measures import TOTAL, money_total
 from salesmill.operators.cleaning import trim_text
 from salesmill.operators.joins import stack_tables
 from salesmill.parallel import for_each
@@ -22,16 +23,16 @@ from salesmill.workspace import Workspace
 
 def publish(tables: Mapping[str, DataFrame], workspace: Workspace) -> None:
     """Validate the tables and replace them in the extract together. Until then readers see the old ones."""
-    workspace.extract.update(replace=admit(tables, EXTRACT_TABLES, workspace.quarantine))
+    workspace.extract.publish(admit(tables, EXTRACT_TABLES, workspace.quarantine))
 
 
 def resume_extract(sources: Sources, workspace: Workspace) -> DataFrame:
     """Finish an extract: build the tables it lacks and leave the complete ones untouched.
 
-    Each table is committed as soon as it is whole, so another stop loses at most the one in progress.
+    Each table is published as soon as it is whole, so another stop loses at most the one in progress.
     Returns for each table whether it was ``kept`` or ``written``, with its rows and distinct ids.
     """
-    complete, summaries = workspace.extract.tables(), {}
+    complete, summaries = workspace.extract.names(), {}
     for name, spec in EXTRACT_TABLES.items():
         if name not in complete:
             publish({name: BUILDERS[name](sources)}, workspace)
@@ -71,6 +72,21 @@ def extract_rows(workspace: Workspace) -> DataFrame:
     return stack_tables({name: workspace.extract.read(name) for name in EXTRACT_TABLES})
 
 
+def extract_figures(workspace: Workspace) -> DataFrame:
+    """Each table's rows, distinct ids and price total, as a BI tool finds them by a plain read of its path."""
+    price_totals = {"orders": money_total("usd_price"), "customers": F.lit(None), "products": money_total("price_usd")}
+    return stack_tables(
+        {
+            name: workspace.spark.read.parquet(workspace.extract.folder / name).agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct(spec.columns[0]).alias("distinct_ids"),
+                price_totals[name].cast(TOTAL).alias("price_total"),
+            )
+            for name, spec in EXTRACT_TABLES.items()
+        }
+    )
+
+
 def extract_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the extract from sources that are already staged, and return its rows."""
     workspace = Workspace(spark, output_dir)

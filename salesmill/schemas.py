@@ -42,12 +42,12 @@ class TableSpec:
         """The columns and types in the DDL form that Spark's readers take."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
-    def without(self, column: str) -> TableSpec:
-        """The same declaration with one column taken out, of the key too."""
+    def without(self, *columns: str) -> TableSpec:
+        """The same declaration with some columns taken out, of the key too."""
         return replace(
             self,
-            fields=tuple(field for field in self.fields if field.name != column),
-            key=tuple(name for name in self.key if name != column),
+            fields=tuple(field for field in self.fields if field.name not in columns),
+            key=tuple(name for name in self.key if name not in columns),
         )
 
 
@@ -119,3 +119,9 @@ DATABASE_TABLES = {
 
 # The database tables as the sources fill them, before orders are numbered.
 DATABASE_CONTENT = {name: spec.without(ROW_INDEX) for name, spec in DATABASE_TABLES.items()}
+
+# What a load owns of tables whose geography and categories others maintain.
+OWNED_COLUMNS = {
+    "customers": DATABASE_TABLES["customers"].without("country", "region", "currency"),
+    "products": DATABASE_TABLES["products"].without("category"),
+}

@@ -12,15 +12,16 @@ import os
 import shutil
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 from salesmill.filesystem import Folder
 from salesmill.operators.ordering import sort_evenly
+from salesmill.sinks.published import PublishedFolder
+from salesmill.sources.files import open_filesystem
 
 # Below this size, copying the parts of a single file takes less time than starting tasks for them.
 PARALLEL_JOIN_BYTES = 64 * 2**20
-
-_COMPLETE = "_COMPLETE"
+UPLOAD_CHUNK_BYTES = 32 * 2**20
 
 _WRITE_OPTIONS = {
     "escape": '"',
@@ -34,24 +35,12 @@ _WRITE_OPTIONS = {
 def export_csv_folder(df: DataFrame, path: str, sort_by: Sequence[str] = (), null_token: str = "") -> str:
     """Write part files in parallel and return their folder. In name order they follow ``sort_by``.
 
-    Each export gets the next numbered subfolder of ``path`` and takes the earlier one's place as
-    ``current_export`` only once it is complete.
+    The folder is always ``path``. An export takes the earlier one's place there only once it is complete.
     """
     _require_visible_nulls(df, null_token)
-    exports = Folder(df.sparkSession, path)
-    version = f"{int(exports.last('[0-9]' * 6) or 0) + 1:06d}"
-    _ordered(df, sort_by).write.csv(exports / version, header=True, nullValue=null_token, **_WRITE_OPTIONS)
-    exports.create_text(f"{version}/{_COMPLETE}", "")
-    return exports / version
-
-
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the newest complete export under ``path``."""
-    exports = Folder(spark, path)
-    marker = exports.last(f"*/{_COMPLETE}")
-    if marker is None:
-        raise FileNotFoundError(f"no complete export in {path}")
-    return exports / marker.removesuffix(f"/{_COMPLETE}")
+    export, writer = PublishedFolder(df.sparkSession, path), _ordered(df, sort_by).write
+    export.replace(lambda draft: writer.csv(draft, header=True, nullValue=null_token, **_WRITE_OPTIONS))
+    return export.folder.path
 
 
 def export_csv_file(df: DataFrame, path: str, file_name: str, sort_by: Sequence[str] = ()) -> str:
@@ -62,15 +51,18 @@ def export_csv_file(df: DataFrame, path: str, file_name: str, sort_by: Sequence[
     """
     _require_visible_nulls(df, null_token="")
     folder = Folder(df.sparkSession, path)
+    folder.require_shared()
     with folder.temporary_subfolder() as work:
         _ordered(df, sort_by).write.csv(folder / work, **_WRITE_OPTIONS)
         folder.create_text(f"{work}/header", _header_line(df.columns))
         parts = sorted(folder.sizes(f"{work}/part-*").items(), key=lambda part: int(part[0].split("-")[1]))
         pieces = folder.sizes(f"{work}/header") | {name: size for name, size in parts if size}
-        if folder.mount_point and sum(pieces.values()) > PARALLEL_JOIN_BYTES:
+        if sum(pieces.values()) <= PARALLEL_JOIN_BYTES or folder.relinks_blocks:
+            folder.concatenate(list(pieces), f"{work}/joined")
+        elif folder.mount_point:
             _join_in_parallel(folder, pieces, f"{work}/joined")
         else:
-            folder.concatenate(list(pieces), f"{work}/joined")
+            _join_by_upload(folder, pieces, f"{work}/joined")
         folder.replace_file(f"{work}/joined", file_name)
     return folder / file_name
 
@@ -109,3 +101,17 @@ def _join_in_parallel(folder: Folder, pieces: Mapping[str, int], joined_name: st
             os.fsync(target.fileno())
 
     folder.spark.range(len(paths), numPartitions=len(paths)).foreach(copy_piece)
+
+
+def _join_by_upload(folder: Folder, pieces: Mapping[str, int], joined_name: str) -> None:
+    """An object cannot be written at offsets, so an executor streams the pieces into one multipart upload."""
+    folder_uri, names = folder.path, list(pieces)
+
+    def upload(_: Row) -> None:
+        filesystem, root = open_filesystem(folder_uri)
+        with filesystem.open_output_stream(f"{root}/{joined_name}", compression=None) as target:
+            for name in names:
+                with filesystem.open_input_stream(f"{root}/{name}", compression=None) as source:
+                    shutil.copyfileobj(source, target, UPLOAD_CHUNK_BYTES)
+
+    folder.spark.range(1, numPartitions=1).foreach(upload)

@@ -56,6 +56,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._commits = Folder(spark, self.folder / "_commits")
+        self._newest_seen: int | None = None
 
     def tables(self) -> dict[str, TableFiles]:
         """The complete tables. Files of a write that was never committed belong to none of them."""
@@ -110,7 +111,7 @@ class Store:
             "batch": previous["batch"] if batch is None else batch,
             "tables": list(entries.values()),
         }
-        self._commits.create_text(f"{commit['number']:012d}.json", json.dumps(commit, indent=1))
+        self._commits.create_text(_commit_name(commit["number"]), json.dumps(commit, indent=1))
 
     def update(
         self,
@@ -151,15 +152,16 @@ class Store:
             folders += self.folder.sizes(f"{version}/*=*") if version in partly_current else [version]
         return [self.folder / folder for folder in folders if folder not in current]
 
-    def register(self, namespace: str) -> None:
-        """Point a view ``<namespace>.<table>`` in Spark's catalog at each table as it is now, for SQL clients."""
-        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [namespace])
-        for name, files in self.tables().items():
-            if files.partition_by or len(files.folders) != 1:
-                raise ValueError(f"{name} is partitioned or was appended to, so no one folder holds it")
-            location = (self.folder / files.folders[0]).replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{name}` AS SELECT * FROM parquet.`{location}`")
-
     def _newest_commit(self) -> dict:
-        name = self._commits.last("*.json")
-        return json.loads(self._commits.read_text(name)) if name else {"number": 0, "batch": -1, "tables": []}
+        """The commits are listed once. After that it is enough to look for the next number."""
+        number = self._newest_seen or int((self._commits.last("*.json") or "0").removesuffix(".json"))
+        while self._commits.exists(_commit_name(number + 1)):
+            number += 1
+        self._newest_seen = number
+        if not number:
+            return {"number": 0, "batch": -1, "tables": []}
+        return json.loads(self._commits.read_text(_commit_name(number)))
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"

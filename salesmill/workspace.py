@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from salesmill.filesystem import Folder
 from salesmill.scratch import scratch_folder
+from salesmill.sinks.published import PublishedTables
 from salesmill.sinks.staging import StagingArea
 from salesmill.sinks.store import Store
 from salesmill.streaming.inbox import Inbox
@@ -34,9 +35,14 @@ class Workspace:
         return StagingArea(self.spark, f"{self.path}/staging")
 
     @cached_property
-    def extract(self) -> Store:
+    def extract(self) -> PublishedTables:
         """The three typed tables that BI tools read."""
-        return Store(self.spark, f"{self.path}/extract")
+        return PublishedTables(self.spark, f"{self.path}/extract")
+
+    @cached_property
+    def model(self) -> PublishedTables:
+        """The facts and dimensions that BI tools read."""
+        return PublishedTables(self.spark, f"{self.path}/model")
 
     @cached_property
     def tables(self) -> Store:
@@ -48,6 +54,10 @@ class Workspace:
         """The latest load's rejected rows under their table's name, and unreadable files under ``workbooks``."""
         return Store(self.spark, f"{self.path}/quarantine")
 
+    def quarantine_of(self, destination: str) -> Store:
+        """One destination's rejected rows, for a load that feeds several."""
+        return Store(self.spark, f"{self.path}/quarantine/{destination}")
+
     @property
     def exports(self) -> str:
         """The folder for CSV exports."""

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesmill.sinks.csv_export import current_export, export_csv_file, export_csv_folder
+from salesmill.filesystem import Folder
+from salesmill.sinks import csv_export
+from salesmill.sinks.csv_export import export_csv_file, export_csv_folder
 from salesmill.sources.csv_files import csv_rows, read_csv
 from salesmill.sources.tables import FILE_SCHEMA
 from tests.builders import file_row
@@ -54,12 +56,24 @@ def test_a_row_that_would_be_a_blank_line_is_refused(spark, tmp_path):
 
 
 def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path):
-    export_csv_folder(spark.range(1), str(tmp_path))
+    first = export_csv_folder(spark.range(1), str(tmp_path))
     second = export_csv_folder(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="stopped"):
         export_csv_folder(spark.range(1).selectExpr("id", "string(raise_error('stopped'))"), str(tmp_path))
-    assert current_export(spark, str(tmp_path)) == second
-    assert read_csv(spark, second).count() == 2
+    assert first == second == f"file:{tmp_path}"
+    assert read_csv(spark, second, recursiveFileLookup="true").count() == 2
+
+
+def test_an_export_does_not_take_over_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_csv_folder(spark.range(1), str(tmp_path))
+
+
+def test_an_executor_can_stream_the_pieces_of_a_single_file_together(spark, tmp_path):
+    pieces = {name: (tmp_path / name).write_text(name * 3) for name in "ba"}
+    csv_export._join_by_upload(Folder(spark, str(tmp_path)), pieces, "joined")
+    assert (tmp_path / "joined").read_text() == "bbbaaa"
 
 
 @pytest.mark.usefixtures("many_partitions")

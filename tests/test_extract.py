@@ -3,13 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from salesmill.plans.exports import customer_sample_extract, sample_sources, star_orders
+from salesmill.filesystem import Folder
+from salesmill.plans.exports import customer_sample_extract, sample_sources, star_customers, star_orders, star_products
 from salesmill.plans.extract import extract_publish, publish_csv, resume_extract, workbooks_to_extract
 from salesmill.plans.star import build_tables
 from salesmill.schemas import EXTRACT_TABLES
-from salesmill.sinks.csv_export import current_export
 from salesmill.sources.csv_files import read_csv
 from salesmill.sources.tables import read_sources, read_table
+from salesmill.workspace import Workspace
 from tests.support import assert_same_rows, duckdb_result, nulls_first, records, shared_data, tuples
 
 
@@ -26,23 +27,52 @@ def test_a_rerun_stages_nothing_twice_and_gives_the_same_extract(spark, odd_shop
     assert tuples(workbooks_to_extract(spark, odd_shop, workspace.path)) == first
     written = workspace.staging.log().where("outcome != 'unreadable'")
     assert set(tuples(written.select("file_stem")).values()) == {1}
-    exported = read_csv(spark, current_export(spark, f"{workspace.exports}/orders"))
+    exported = read_csv(spark, f"{workspace.exports}/orders")
     assert exported.columns == EXTRACT_TABLES["orders"].columns
 
 
-def test_resuming_keeps_complete_tables_and_ignores_unfinished_ones(spark, odd_shop, workspace):
+def plain_read(workspace, name):
+    return workspace.spark.read.parquet(f"{workspace.path}/extract/{name}", recursiveFileLookup=True)
+
+
+def test_resuming_keeps_complete_tables_and_leaves_nothing_of_unfinished_ones(spark, odd_shop, workspace):
+    def files():
+        return {name: set(plain_read(workspace, name).inputFiles()) for name in extract.names()}
+
     extract, sources = workspace.extract, read_sources(spark, odd_shop)
-    extract.save("customers", read_table(spark, odd_shop, "db_customers"))
-    unfinished = extract.write("orders", read_table(spark, odd_shop, "db_orders").drop("row_index"))
-    customers = extract.tables()["customers"]
+    extract.publish({"customers": read_table(spark, odd_shop, "db_customers")})
+    read_table(spark, odd_shop, "db_orders").write.parquet(extract.folder / "orders")
+    complete, unfinished = files(), set(plain_read(workspace, "orders").inputFiles())
 
     outcomes = {row.table_name: row.outcome for row in resume_extract(sources, workspace).collect()}
-    finished = extract.tables()
+    finished = files()
     assert outcomes == {"orders": "written", "customers": "kept", "products": "written"}
-    assert finished["customers"] == customers and not set(unfinished.folders) & set(finished["orders"].folders)
+    assert finished["customers"] == complete["customers"] and not unfinished & finished["orders"]
 
     assert {row.outcome for row in resume_extract(sources, workspace).collect()} == {"kept"}
-    assert extract.tables() == finished
+    assert files() == finished
+
+
+def test_a_plain_read_finds_only_the_last_complete_load(spark, workspace):
+    for rows in (3, 5):
+        workspace.extract.publish({"a": spark.range(rows), "b": spark.range(rows + 1)})
+    with pytest.raises(Exception, match="stopped"):
+        workspace.extract.publish({"a": spark.range(9), "b": spark.sql("SELECT bigint(raise_error('stopped')) id")})
+    assert [plain_read(workspace, name).count() for name in "ab"] == [5, 6]
+    assert len(workspace.extract.superseded()) == 2
+
+
+def test_the_next_run_finishes_a_switch_that_was_cut_off_between_its_renames(spark, workspace, monkeypatch):
+    def rename_until_killed(folder, name, new_name, rename=Folder.rename):
+        if new_name == "extract":
+            raise SystemExit
+        rename(folder, name, new_name)
+
+    workspace.extract.publish({"a": spark.range(1)})
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Folder, "rename", rename_until_killed)
+        workspace.extract.publish({"a": spark.range(2)})
+    assert Workspace(spark, workspace.path).extract.read("a").count() == 2
 
 
 def test_csv_is_loaded_by_position_and_misfits_are_quarantined(spark, tmp_path, workspace):
@@ -63,11 +93,12 @@ def test_csv_is_loaded_by_position_and_misfits_are_quarantined(spark, tmp_path,
     )
 
 
-def test_the_orders_file_holds_the_returned_rows_in_id_order(spark, odd_shop, workspace, many_partitions):
-    orders = star_orders(spark, odd_shop, workspace.path)
-    exported = read_csv(spark, f"{workspace.exports}/orders.csv", orders.schema)
-    assert tuples(exported) == tuples(orders)
-    ids = nulls_first(row.order_id for row in exported.collect())
+@pytest.mark.parametrize("job", [star_orders, star_customers, star_products])
+def test_a_tables_file_holds_the_returned_rows_in_id_order(spark, odd_shop, workspace, many_partitions, job):
+    table = job(spark, odd_shop, workspace.path)
+    exported = read_csv(spark, f"{workspace.exports}/{job.__name__.removeprefix('star_')}.csv", table.schema)
+    assert tuples(exported) == tuples(table)
+    ids = nulls_first(row[0] for row in exported.collect())
     assert ids == sorted(ids)
 
 

@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from salesmill.audits.lineage import orders_lineage
 from salesmill.audits.workbooks import resent_workbook_rows, staging_drift, workbook_column_types, workbook_header_audit
-from salesmill.plans import database, extract, intake
+from salesmill.plans import database, extract, intake, parity
 from salesmill.schemas import ALL_SOURCE_COLUMNS, DATABASE_TABLES, SOURCE_COLUMNS
 from salesmill.streaming.workbooks import stream_customer_upsert, stream_workbook_ingest
 from tests import brute_force
@@ -167,6 +168,38 @@ def test_workbooks_to_database_sync(spark, data_dir, workbooks):
     assert_same_rows(database.workbooks_to_database_sync(spark, data_dir), expected)
 
 
+def test_dual_publish_parity(spark, data_dir, workbooks, workspace):
+    built, expected = brute_force.build(workbooks, lenient=True), Counter()
+    destinations = brute_force.extract_rows(built), brute_force.database_rows(built, last_wins=True)
+    for name, spec in DATABASE_TABLES.items():
+        common, by_id = spec.without("row_index").columns, defaultdict(lambda: (Counter(), Counter()))
+        for side, rows in enumerate(destinations):
+            for row in (row for row in rows if row["table_name"] == name):
+                by_id[row[common[0]]][side][tuple(row[column] for column in common)] += 1
+        for key, (published, stored) in by_id.items():
+            expected[name, key, published.total(), stored.total(), (published & stored).total()] += published != stored
+    assert tuples(parity.dual_publish_parity(spark, data_dir, workspace.path)) == expected
+    assert all(set(workspace.quarantine_of(place).tables()) == set(built) for place in ("extract", "database"))
+
+
+def test_orders_lineage(spark, data_dir, workbooks):
+    def origins(source):
+        copies = defaultdict(list)
+        for file in workbooks.values():
+            for number, row in zip(sorted(file.cells), file.rows()) if file.source == source else ():
+                copies[tuple(row.values())].append((file.stem, number))
+        return {row: (min(found), (len(found), tuple(sorted(dict(found))))) for row, found in copies.items()}
+
+    statuses, expected = defaultdict(list), Counter()
+    for (order, purchased, *_), (first, copies) in origins("order_status").items():
+        statuses[order] += [(first, purchased, copies)] * (order is not None)
+    for (order, customer, _, product, _, _, price, _), (first, copies) in origins("orders").items():
+        for status_first, purchased, status_copies in statuses[order] or [((None, None), None, (None, None))]:
+            line = order, customer, product, brute_force.money(price), purchased
+            expected[*first, *status_first, *line, *copies, *status_copies] += 1
+    assert tuples(orders_lineage(spark, data_dir)) == expected
+
+
 def test_stream_workbook_ingest(spark, data_dir, workbooks):
     expected = Counter()
     for source in {file.source for file in workbooks.values()}:
