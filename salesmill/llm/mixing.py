@@ -63,7 +63,7 @@ class Mix:
         return self.seats.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
 
     def usage(self) -> DataFrame:
-        """Each input row with its size, its source's size and target, and the words ``taken`` of it, repeats counted."""
+        """Each input row with its size, its source's size and target, and its words ``taken`` in all epochs."""
         taken = self.pieces.groupBy(*_DOCUMENT).agg(F.sum("n_words").alias("taken"))
         documents = lookup(self.documents, taken, _DOCUMENT, match_nulls=True).fillna({"taken": 0})
         rows = documents.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
@@ -126,7 +126,7 @@ def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def apportion(bids: DataFrame, seat_count: int) -> DataFrame:
-    """Number the ``seat_count`` highest quotients as ``seat``. A ``source`` bids its ``claim`` in each ``turn`` from 0."""
+    """Give the highest quotients a ``seat`` each. A ``source`` bids its ``claim`` in every ``turn`` from 0."""
     quotient = F.col("claim") / (2 * F.col("turn") + 1)
     ranked = with_row_index(bids, [quotient.desc(), "source"]).withColumnRenamed(ROW_INDEX, "seat")
     return ranked.where(F.col("seat") < seat_count)

@@ -37,8 +37,8 @@ def document_rows(texts: Iterable[str | None], first_id: int = 0) -> list[tuple]
 def odd_rows() -> list[tuple]:
     """The odd texts, then a repeated row, a repeated id and rows with nulls in every column."""
     repeated = (50, prose(1, 30), "en", "s0", 1)
-    others = [repeated, repeated, (50, prose(2, 30), None, None, None), (None, prose(3, 30), "en", None, 2), (None,) * 5]
-    return document_rows(ODD_TEXTS) + others
+    with_nulls = [(50, prose(2, 30), None, None, None), (None, prose(3, 30), "en", None, 2), (None,) * 5]
+    return [*document_rows(ODD_TEXTS), repeated, repeated, *with_nulls]
 
 
 def odd_documents(spark: SparkSession, clashing: Sequence[str] = ()) -> DataFrame:

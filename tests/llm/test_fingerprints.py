@@ -42,7 +42,7 @@ def test_merged_fingerprints_equal_that_of_the_united_shingles(spark):
         assert merged == whole
 
 
-@pytest.mark.parametrize("first, second, likeness", [(None, " ", 1.0), ("", "a", 0.0), ("a", "b", 0.0), ("a", "A", 1.0)])
+@pytest.mark.parametrize("first, second, likeness", [(None, " ", 1), ("", "a", 0), ("a", "b", 0), ("a", "A", 1)])
 def test_short_and_blank_texts_have_a_defined_likeness(spark, first, second, likeness):
     assert compared(spark, first, second).select(SKETCH.resemblance("a", "b")).first()[0] == likeness
 

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from salesmill.llm.sentence_pieces import decode, load_vocabulary
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose
-from tests.support import frame
+from tests.support import frame, tuples
 
 CLEAN, TOXIC, NEAR_COPY, PRIVATE = range(100, 160), range(160, 180), 180, 181
 
@@ -55,7 +55,7 @@ def test_redaction_changes_only_the_private_document(outputs):
 def test_the_tokens_spell_the_mixed_texts(outputs):
     assert max(ids(outputs["source_mix"].where("doc_id >= 100")).values()) == 3
     spelled = outputs["sentence_pieces"].select("doc_id", decode("token_ids", load_vocabulary()))
-    assert Counter(map(tuple, spelled.collect())) == Counter(map(tuple, outputs["source_mix"]["doc_id", "text"].collect()))
+    assert tuples(spelled) == tuples(outputs["source_mix"].select("doc_id", "text"))
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -105,7 +105,9 @@ def test_odd_rows_are_counted_and_scored_whole(spark):
         return math.fsum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in own)
 
     scores = score_documents(docs, model).toArrow()
-    expected = [{"doc_id": n, "n_tokens": len(own), "n_known": len(own), "unigram_score": add_one(own)} for n, own in tokens]
+    expected = [
+        {"doc_id": n, "n_tokens": len(own), "n_known": len(own), "unigram_score": add_one(own)} for n, own in tokens
+    ]
     assert_same_rows(scores.drop(["score", "perplexity"]), expected)
     assert all(-math.inf < score < 0 for score in scores["score"].to_pylist())
 

@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, duckdb_result, shared_data
 @pytest.fixture(scope="module")
 def odd_corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd_corpus")
-    notices = ["not under the MIT-license; CC BY-NC-SA cc by nc", "éapache license version 2 Apache License, Version 2.0"]
+    notices = ["not under the MIT-license; CC BY-NC-SA cc by nc", "éapache license version 2"]
+    notices += ["Apache License,\nVersion 2.0"]
     documents(spark, ODD_TEXTS[:-1] + notices).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 
@@ -35,7 +36,10 @@ def test_job_matches_its_sql(spark, odd_corpus, job, sql):
 
 @pytest.mark.parametrize(
     "job, label, fold",
-    [(queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD), (queries.quality_scores, "quality", queries.QUALITY_FOLD)],
+    [
+        (queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD),
+        (queries.quality_scores, "quality", queries.QUALITY_FOLD),
+    ],
 )
 def test_classifiers_recognise_both_classes_among_held_out_documents(spark, job, label, fold):
     data_dir = shared_data("sf0.1")
