@@ -1,4 +1,4 @@
-"""From raw documents to token ids for training.
+"""From raw documents to token ids for training: ``spark-submit corpus_pipeline.py DATA_FOLDER RESULT_FOLDER``.
 
 Each stage takes a session, the documents that the stage before it kept and a data folder. All but the
 last return the columns that they were given. A null text counts as empty, other nulls and extra columns
@@ -7,6 +7,8 @@ pass through, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from salesmill.llm.queries import SOURCE_WEIGHTS, toxicity_model
 from salesmill.llm.sentence_pieces import encode, load_vocabulary
 from salesmill.llm.toxicity import THRESHOLD
 from salesmill.scratch import ScratchTable
+from salesmill.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and tokenize a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("result", help="new folder for the token ids as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.result)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date with changed texts."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
