@@ -18,7 +18,12 @@ from salesmill.streaming.orders import (
     order_states,
     stream_daily_sales,
 )
-from salesmill.streaming.workbooks import current_customers, ingest_workbooks, maintain_customers, stream_workbook_ingest
+from salesmill.streaming.workbooks import (
+    current_customers,
+    ingest_workbooks,
+    maintain_customers,
+    stream_workbook_ingest,
+)
 from tests.builders import file_row, workbook, write_data_folder
 from tests.support import frame, tuples
 
