@@ -22,13 +22,15 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-def map_texts(function: Callable[..., pa.Array], return_type: str, text: Column | str, *others: Column) -> Column:
-    """Apply ``function`` to Arrow arrays of texts, and of any other columns, about a megabyte at a time."""
+def map_texts(
+    function: Callable[..., pa.Array], return_type: str, text: Column | str, *others: Column, size: int = SLICE_BYTES
+) -> Column:
+    """Apply ``function`` to Arrow arrays of texts, and of any other columns, about ``size`` bytes at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for rows in bounded_slices(columns[0]):
+            for rows in bounded_slices(columns[0], size):
                 yield function(*(column[rows] for column in columns))
 
     # Unless told that results may vary, the optimizer computes one that is filtered on and kept twice.

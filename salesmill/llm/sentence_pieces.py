@@ -6,18 +6,20 @@ list the pieces that end there, and each of them relaxes the best score of that
 A unigram vocabulary's scores are log probabilities, so the best path is its encoding. A BPE
 vocabulary's scores are merge ranks. There a piece may follow another only if the merges would leave
 the two apart, which admits exactly one path: the one that merging the whole word gives.
+
+Texts are cut into words wherever no piece could reach across. A task encodes each distinct word of a
+batch once, in sorted order, so that a word resumes the search where it parts from the one before.
 """
 
 from __future__ import annotations
 
 import math
 import os
-import re
-from array import array
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,9 @@ from sentencepiece import SentencePieceProcessor
 from salesmill.llm.arrays import list_array, map_texts, offsets_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 1 << 18
-REMEMBERED_PAIRS = 1 << 17
+BATCH_BYTES = 12 << 20
+REMEMBERED_PAIRS = 1 << 18
+_LONGEST_SHARED_START = 32
 _SPACE_MARK = "▁"
 
 
@@ -45,10 +48,6 @@ class Vocabulary:
     scores_are_ranks: bool = False
     adds_leading_space: bool = True
 
-    def __post_init__(self) -> None:
-        if any(" " in piece.lstrip(" ") for piece in self.ids):
-            raise ValueError("pieces that reach across words are not supported")
-
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a ``.model`` file, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names."""
@@ -77,7 +76,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     id where the vocabulary has no bytes. That includes a literal U+2581, which so survives decoding.
     As an expression of the text alone, the result is indifferent to other columns and repeated rows.
     """
-    return map_texts(_Encoder(vocabulary).encode_batch, "array<int>", text)
+    return map_texts(_Encoder(vocabulary).encode_batch, "array<int>", text, size=BATCH_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -93,13 +92,15 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     spellings = pa.array([spelled.get(number, b"") for number in range(outside + 1)])
     added = b" " * vocabulary.adds_leading_space
 
-    def spell(lists: pa.Array) -> pa.Array:
-        numbers = lists.values.fill_null(outside).to_numpy().view(np.uint32).clip(max=outside)
-        pieces = pa.ListArray.from_arrays(lists.offsets, spellings.take(numbers))
-        texts = [text.as_py().removeprefix(added).decode(errors="replace") for text in pc.binary_join(pieces, b"")]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+    def spell(row: pa.ListScalar) -> str | None:
+        if not row.is_valid:
+            return None
+        numbers = row.values.drop_null().to_numpy().view(np.uint32).clip(max=outside)
+        spelling = spellings.take(numbers).buffers()[2].to_pybytes()
+        return spelling.removeprefix(added).decode(errors="replace")
 
-    return F.arrow_udf(spell, "string")(F.coalesce(ids).cast("array<int>"))
+    spell_batch = F.arrow_udf(lambda rows: pa.array(map(spell, rows), pa.string()), "string")
+    return spell_batch(F.coalesce(ids).cast("array<int>"))
 
 
 class PieceAutomaton:
@@ -133,78 +134,109 @@ class PieceAutomaton:
         return self.edges[state].get(char, 0)
 
 
-class _Encoder:
-    """Travels to a task as the bare vocabulary, and builds its automaton and bounded memories there."""
+class _Lattice:
+    """The Viterbi search. A character that no piece spells stands in a path for itself."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
+        self._automaton = PieceAutomaton(list(vocabulary.ids))
+        self._unknown_score = min(vocabulary.scores.values(), default=0.0) - 10.0
+        self._merge_steps, self._packed_ids = cache(self._trace_merges), cache(self._pack)
+        self._gain = lru_cache(REMEMBERED_PAIRS)(self._score_after)
+
+    def encode(self, sorted_words: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each word, as packed 32-bit numbers."""
+        automaton, gain, one_path = self._automaton, self._gain, self._vocabulary.scores_are_ranks
+        # After each character: the automaton's state, the best path's score and its last piece.
+        columns, shared = [(0, 0.0, "")], ""
+        for word in sorted_words:
+            while not word.startswith(shared):
+                shared = shared[:-1]
+            del columns[len(shared) + 1 :]
+            for char in word[len(shared) :]:
+                ending = state = automaton.step(columns[-1][0], char)
+                top, winner = -math.inf, None
+                while ending and not (winner and one_path):
+                    if piece := automaton.piece[ending]:
+                        _, score, previous = columns[-len(piece)]
+                        if (score := score + gain(previous, piece)) > top:
+                            top, winner = score, piece
+                    ending = automaton.output_link[ending]
+                columns.append((state, top, winner) if winner else (state, columns[-1][1] + self._unknown_score, char))
+
+            parts, end = [], len(word)
+            while end:
+                parts.append(self._packed_ids(piece := columns[end][2]))
+                end -= len(piece)
+            yield b"".join(reversed(parts))
+            shared = word[:_LONGEST_SHARED_START]
+
+    def _score_after(self, previous: str, piece: str) -> float:
+        """The piece's log probability or, for merge ranks, 0 if it may follow ``previous`` and else minus infinity."""
+        scores = self._vocabulary.scores
+        if not self._vocabulary.scores_are_ranks:
+            return scores[piece]
+        left, right = iter(self._merge_steps(previous)), iter(self._merge_steps(piece))
+        (_, before, left_rank), (after, _, right_rank) = next(left), next(right)
+        while True:
+            across = scores.get(before and before + after, -math.inf)
+            if across > left_rank and across >= right_rank:
+                return -math.inf
+            if right_rank > left_rank:
+                after, _, right_rank = next(right)
+            elif left_rank > -math.inf:
+                _, before, left_rank = next(left)
+            else:
+                return 0.0 if after == piece else -math.inf
+
+    def _trace_merges(self, piece: str) -> list[tuple[str, str, float]]:
+        """As the characters merge, best rank and leftmost first: the first part, the last, and the next rank."""
+        parts, steps = list(piece) or [""], []
+        while True:
+            ranks = [self._vocabulary.scores.get(first + second, -math.inf) for first, second in pairwise(parts)]
+            steps.append((parts[0], parts[-1], top := max(ranks, default=-math.inf)))
+            if top == -math.inf:
+                return steps
+            place = ranks.index(top)
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
 
-    def encode_batch(self, texts: pa.Array) -> pa.Array:
-        added = " " * self._vocabulary.adds_leading_space
-        encoded = [
-            b"".join(map(self._packed_ids, re.findall(" *+[^ ]+| +", text and added + text)))
-            for text in texts.to_pylist()
-        ]
-        return list_array(offsets_of([len(ids) // 4 for ids in encoded]), np.frombuffer(b"".join(encoded), np.int32))
+    def _pack(self, piece: str) -> bytes:
+        vocabulary = self._vocabulary
+        if piece in vocabulary.ids or not vocabulary.byte_ids:
+            return np.int32(vocabulary.ids.get(piece, vocabulary.unknown_id)).tobytes()
+        return np.array([vocabulary.byte_ids[value] for value in piece.encode()], np.int32).tobytes()
 
-    @cached_property
-    def _automaton(self) -> PieceAutomaton:
-        return PieceAutomaton(list(self._vocabulary.ids))
 
-    @cached_property
-    def _packed_ids(self) -> Callable[[str], bytes]:
-        return lru_cache(REMEMBERED_WORDS)(self._pack)
+class _Encoder:
+    """Travels to a task as the bare vocabulary, and builds its lattice there."""
 
-    @cached_property
-    def _may_follow(self) -> Callable[[str, str], bool]:
-        return lru_cache(REMEMBERED_PAIRS)(self._merges_leave_apart)
-
-    def _pack(self, word: str) -> bytes:
-        """Walk the best path back from the end of the word."""
-        vocabulary, last_pieces = self._vocabulary, self._viterbi(word)
-        ids, end = array("i"), len(word)
-        while end:
-            if piece := last_pieces[end]:
-                ids.append(vocabulary.ids[piece])
-            elif vocabulary.byte_ids:
-                ids.extend(vocabulary.byte_ids[value] for value in reversed(word[end - 1].encode()))
-            else:
-                ids.append(vocabulary.unknown_id)
-            end -= len(piece) or 1
-        return ids[::-1].tobytes()
-
-    def _viterbi(self, word: str) -> list[str]:
-        """For each prefix of the word the last piece of its best path, empty for a character without one."""
-        automaton, scores, may_follow = self._automaton, self._vocabulary.scores, self._may_follow
-        merged = self._vocabulary.scores_are_ranks
-        best, last_pieces, state = [0.0], [""], 0
-        for char in word:
-            ending = state = automaton.edges[state].get(char) or automaton.step(state, char)
-            top, winner = -math.inf, ""
-            while ending:
-                piece = automaton.piece[ending]
-                if piece and (score := best[-len(piece)] + scores[piece]) > top:
-                    if not merged:
-                        top, winner = score, piece
-                    elif may_follow(last_pieces[-len(piece)], piece):
-                        top, winner = score, piece
-                        break
-                ending = automaton.output_link[ending]
-            best.append(top if winner else best[-1] + self._unknown_score)
-            last_pieces.append(winner)
-        return last_pieces
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        # Whether two bytes can stand side by side within one piece, or within one character.
+        self._joinable = np.zeros((256, 256), bool)
+        self._joinable[:, 0x80:0xC0] = True
+        for pair in {pair for piece in vocabulary.ids for pair in pairwise(piece.encode())}:
+            self._joinable[pair] = True
+
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        first_words, words = self._split(texts)
+        order = pc.sort_indices(words.dictionary)
+        encoded = pa.array(self._lattice.encode(words.dictionary.take(order).to_numpy(False)), pa.binary())
+        _, offsets, ids = encoded.take(pc.sort_indices(order)).take(words.indices).buffers()
+        return list_array(np.frombuffer(offsets, np.int32)[first_words] // 4, np.frombuffer(ids, np.int32))
+
+    def _split(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+        """The number of each text's first word, and all the words."""
+        added = b" " * self._vocabulary.adds_leading_space
+        spelled = [text and added + text for text in texts.cast(pa.large_binary()).to_pylist()]
+        bounds, utf8 = offsets_of(list(map(len, spelled))), np.frombuffer(b"".join(spelled), np.uint8)
+        border = np.ones(len(utf8) + 1, bool)
+        border[1:-1] = ~self._joinable[utf8[:-1], utf8[1:]]
+        border[bounds] = True
+        starts = np.flatnonzero(border)
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(utf8))
+        return np.searchsorted(starts, bounds), words.dictionary_encode()
 
     @cached_property
-    def _unknown_score(self) -> float:
-        return min(self._vocabulary.scores.values(), default=0.0) - 10.0
-
-    def _merges_leave_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best rank and leftmost first, ends in these two pieces."""
-        scores, parts = self._vocabulary.scores, list(left + right)
-        while len(parts) > 1:
-            ranks = [scores.get(first + second, -math.inf) for first, second in zip(parts, parts[1:])]
-            if (top := max(ranks)) == -math.inf:
-                break
-            place = ranks.index(top)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
+    def _lattice(self) -> _Lattice:
+        return _Lattice(self._vocabulary)
