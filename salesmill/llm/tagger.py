@@ -16,7 +16,7 @@ from salesmill.llm.arrays import code_points, offsets_of, run_heads
 
 STRIDE = 256
 MARGIN = 24
-WINDOWS_AT_ONCE = 512
+WINDOWS_AT_ONCE = 768
 TRAINING_BATCH = 64
 _NOT_ASCII = 128
 
@@ -92,25 +92,26 @@ def initial_tagger(tag_count: int, hidden: int, random: np.random.Generator, wid
 def emissions_of(tagger: Tagger, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
     """The score of each tag at each character. ``tape`` gets what backpropagation needs."""
     (length, count), hidden = symbols.shape, tagger.readout.shape[-1]
-    embedded = tagger.embedding.take(symbols, axis=1).swapaxes(0, 1)
-    inputs = np.empty((length + 1, 2, tagger.recurrent.shape[-1], count), embedded.dtype)
-    inputs[:-1, 0, hidden:-1], inputs[:-1, 1, hidden:-1] = embedded, embedded[::-1]
-    inputs[0, :, :hidden], inputs[:, :, -1] = 0.0, 1.0
-    cell = np.zeros((2, hidden, count), embedded.dtype)
+    rows, both_ways = tagger.embedding.T.copy(), np.stack([symbols, symbols[::-1]], axis=1).copy()
+    # One step's arrays are reused for the next, so that they stay in the processor's cache.
+    inputs, cell = np.ones((2, tagger.recurrent.shape[-1], count), rows.dtype), np.zeros((2, hidden, count), rows.dtype)
+    gates, outputs = np.empty((2, 4 * hidden, count), rows.dtype), inputs[:, :hidden]
+    forget, admit, expose, proposal = np.split(gates, 4, axis=1)
+    sigmoids, emissions = gates[:, : 3 * hidden], np.tile(tagger.prior[:, None], (length, 1, count))
+    outputs[:] = 0.0
     for time in range(length):
-        gates = tagger.recurrent @ inputs[time]
-        np.tanh(gates, out=gates)
-        gates[:, : 3 * hidden] *= 0.5
-        gates[:, : 3 * hidden] += 0.5
-        forget, admit, expose, proposal = gates.reshape(2, 4, hidden, count).swapaxes(0, 1)
-        previous, cell = cell, forget * cell + admit * proposal
-        squashed = np.tanh(cell)
-        np.multiply(expose, squashed, out=inputs[time + 1, :, :hidden])
+        inputs[:, hidden:-1] = rows.take(both_ways[time], axis=0).mT
+        np.tanh(np.matmul(tagger.recurrent, inputs, out=gates), out=gates)
+        sigmoids *= 0.5
+        sigmoids += 0.5
         if tape is not None:
-            tape.append((inputs[time], forget, admit, expose, proposal, previous, squashed))
-    emissions = tagger.readout[0] @ inputs[1:, 0, :hidden]
-    emissions += tagger.readout[1] @ inputs[:0:-1, 1, :hidden]
-    emissions += tagger.prior[:, None]
+            tape.append((inputs.copy(), gates.copy(), cell.copy()))
+        cell *= forget
+        cell += np.multiply(admit, proposal, out=proposal)
+        np.multiply(expose, np.tanh(cell, out=proposal), out=outputs)
+        ahead, behind = tagger.readout @ outputs
+        emissions[time] += ahead
+        emissions[-1 - time] += behind
     return emissions
 
 
@@ -118,7 +119,9 @@ def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) ->
     """The summed negative log likelihood of the tags, and its slope in every weight."""
     tape, hidden = [], tagger.readout.shape[-1]
     loss, d_emissions, d_transitions = _crf_loss(emissions_of(tagger, symbols, tape), tagger.transitions, tags)
-    inputs, forget, admit, expose, proposal, previous, squashed = map(np.array, zip(*tape))
+    inputs, gates, previous = map(np.array, zip(*tape))
+    forget, admit, expose, proposal = np.split(gates, 4, axis=2)
+    squashed = np.tanh(forget * previous + admit * proposal)
     d_scores = np.stack([d_emissions, d_emissions[::-1]], axis=1)
     d_outputs = tagger.readout.mT @ d_scores
 
@@ -147,7 +150,10 @@ def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) ->
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best sequence of tags for each window."""
-    best = np.array(list(_best_scores(emissions, transitions)))
+    # Scores count from the path that stays outside, which keeps them small however long the sequence is.
+    best, moves = np.ascontiguousarray(emissions - emissions[:, :1]), (transitions - transitions[0, 0])[:, :, None]
+    for time in range(1, len(best)):
+        best[time] += (best[time - 1, :, None] + moves).max(0)
     tags = np.empty((len(best), best.shape[-1]), np.int64)
     tags[-1] = best[-1].argmax(0)
     for time in reversed(range(len(best) - 1)):
@@ -155,14 +161,6 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return tags
 
 
-def _best_scores(emissions: np.ndarray, transitions: np.ndarray) -> Iterator[np.ndarray]:
-    """At each time, the score of the best path to each tag, relative to the path that stays outside."""
-    moves = (transitions - transitions[0, 0])[:, :, None]
-    yield (best := emissions[0] - emissions[0, 0])
-    for emission in emissions[1:]:
-        yield (best := (best[:, None] + moves).max(0) + (emission - emission[0]))
-
-
 def _crf_loss(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The scaled forward-backward algorithm: the loss, and its slopes in the emissions and transitions."""
     emissions = emissions - emissions.max(1, keepdims=True)
@@ -187,14 +185,27 @@ def _crf_loss(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray)
 
 def _windows_with_spans(tagger: Tagger, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose best path leaves the outside tag, and the emissions at their centres."""
-    numbers, centres = [], []
+    numbers, contested = [], []
     for first in range(0, len(windows), WINDOWS_AT_ONCE):
         emissions = emissions_of(tagger, windows[first : first + WINDOWS_AT_ONCE].T)
-        *_, final = _best_scores(emissions, tagger.transitions)
-        found = np.flatnonzero(final.max(0) > 0)
+        found = np.flatnonzero(highest_gain(emissions, tagger.transitions) > 0)
         numbers.append(first + found)
-        centres.append(emissions[MARGIN:-MARGIN, :, found].transpose(2, 0, 1))
-    return np.concatenate(numbers), np.concatenate(centres)
+        contested.append(emissions.take(found, axis=2))
+    emissions = np.concatenate(contested, axis=2)
+    tagged = viterbi(emissions, tagger.transitions).any(0)
+    return np.concatenate(numbers)[tagged], emissions[MARGIN:-MARGIN, :, tagged].transpose(2, 0, 1)
+
+
+def highest_gain(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """A bound on what any run of tags can gain over staying outside, which spares most windows a full decoding."""
+    moves = transitions - transitions[0, 0]
+    stay = moves[1:, 1:].max(0)
+    leads = (emissions[:, 1:] + stay[:, None]).max(1) - emissions[:, 0]
+    enter, leave = (moves[0, 1:] - stay).max(), moves[1:, 0].max()
+    leads[0] -= stay.min()
+    for time in range(1, len(leads)):
+        leads[time] += np.maximum(leads[time - 1], enter)
+    return np.maximum(leads.max(0) + leave, leads[-1])
 
 
 def _reconcile(
