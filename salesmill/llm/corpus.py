@@ -44,11 +44,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column that has its name."""
-    holder = f"_{uuid.uuid4().hex}"
+    holder = unused_name()
     docs = docs.withColumn(holder, result)
     return docs.withColumns({name: F.col(holder)[name] for name in docs.schema[holder].dataType.names}).drop(holder)
 
 
+def with_new_text(docs: DataFrame, new_text: Column) -> DataFrame:
+    """Replace ``text``. Where that changes it, a column ``n_chars`` is counted again."""
+    holder = unused_name()
+    docs, replacements = docs.withColumn(holder, new_text), {"text": F.col(holder)}
+    if "n_chars" in docs.columns:
+        recounted = F.length(holder).cast(docs.schema["n_chars"].dataType)
+        replacements["n_chars"] = F.when(F.col(holder) != F.col("text"), recounted).otherwise(F.col("n_chars"))
+    return docs.withColumns(replacements).drop(holder)
+
+
+def unused_name() -> str:
+    """A name for a helper column that clashes with none of a caller's."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def bounded_sample(df: DataFrame, key: Column, limit: int, row_count: int) -> DataFrame:
     """The ``limit`` rows whose keys hash lowest, out of ``row_count``. Most rows are dropped before the ranking."""
     draw = F.xxhash64(key, F.lit("sample")) / 2.0**64 + 0.5

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.llm.corpus import WORD, let, split_words
+from salesmill.llm.corpus import WORD, let, split_words, unused_name, with_new_text
 from salesmill.operators.joins import lookup
 from salesmill.operators.ordering import with_row_index, with_running_total
 from salesmill.schemas import ROW_INDEX
@@ -114,15 +114,16 @@ def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"), F.sum("n_words").alias("taken")
     )
     uses = uses.select(*_DOCUMENT, F.when(F.col("taken") < F.col("size"), F.col("spans")).alias("spans"))
+    taken = lookup(docs.select(*_identity(), F.struct("*").alias("row")), uses, _DOCUMENT, "inner", match_nulls=True)
+    spans = unused_name()
 
     def spelled(words: Column) -> Column:
-        spans = F.transform("spans", lambda span: F.slice(words, span["first_word"] + 1, span["n_words"]))
-        return F.array_join(F.flatten(spans), "")
+        runs = F.transform(spans, lambda span: F.slice(words, span["first_word"] + 1, span["n_words"]))
+        return F.array_join(F.flatten(runs), "")
 
-    partial_text = let(split_words("row.text", rf"{WORD}[\x20\x09-\x0D]*"), spelled)
-    text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(partial_text)
-    taken = lookup(docs.select(*_identity(), F.struct("*").alias("row")), uses, _DOCUMENT, "inner", match_nulls=True)
-    return taken.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    partial_text = let(split_words("text", rf"{WORD}[\x20\x09-\x0D]*"), spelled)
+    text = F.when(F.isnull(spans), F.col("text")).otherwise(partial_text)
+    return with_new_text(taken.select("row.*", F.col("spans").alias(spans)), text).drop(spans)
 
 
 def apportion(bids: DataFrame, seat_count: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.llm.arrays import map_texts, valid_text
-from salesmill.llm.corpus import bounded_sample
+from salesmill.llm.corpus import bounded_sample, with_new_text
 from salesmill.llm.tagger import Tagger, symbols_of, tag_texts, train_tagger
 from salesmill.scratch import checkpoint
 
@@ -41,21 +41,21 @@ class Span(NamedTuple):
 def with_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     """Add ``pii_spans``, ordered as in ``KINDS`` and then by start, without a shuffle.
 
-    The tagger reads every character, however long the text, and adds the spans that no pattern touches.
+    The tagger reads every character, however long the text, and adds the spans that the patterns miss.
     A null or empty text has none. Repeated rows get equal spans, which replace a column of that name.
     """
     spans = map_texts(lambda texts: span_lists(find_spans(tagger, texts.to_pylist())), SPANS, text)
     return docs.withColumn("pii_spans", spans)
 
 
-def redact_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
+def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Replace what ``with_personal_data`` finds by marks such as ``[EMAIL]``. Every row stays, and null stays null."""
 
     def redact(texts: pa.Array) -> pa.Array:
         plain = texts.to_pylist()
         return pa.array(map(_masked, plain, find_spans(tagger, plain)), pa.string())
 
-    return docs.withColumn(text, F.when(F.isnotnull(text), map_texts(redact, "string", text)))
+    return with_new_text(docs, F.when(F.isnotnull("text"), map_texts(redact, "string", "text")))
 
 
 def fit_pii_tagger(labelled: DataFrame, max_windows: int = 20_000, **training: int) -> Tagger:
@@ -82,7 +82,7 @@ def fit_pii_tagger(labelled: DataFrame, max_windows: int = 20_000, **training: i
 
 
 def find_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
-    """The spans of each text. A tagged span that is very short or holds only plain words is dismissed."""
+    """The spans of each text: the patterns', and the tagged ones that add something to those."""
     found = []
     for text, tagged in zip(texts, tag_texts(tagger, texts)):
         spans, taken = pattern_spans(text), np.zeros(len(text), bool)
@@ -91,7 +91,7 @@ def find_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
         spans += [
             Span(KINDS[tag - 1], start, end, learned=True)
             for tag, start, end in tagged
-            if end - start >= SHORTEST_SPAN and _NO_PLAIN_WORDS.search(text[start:end]) and not taken[start:end].any()
+            if _worth_adding(text[start:end], taken[start:end])
         ]
         found.append(sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start)))
     return found
@@ -115,6 +115,11 @@ def span_lists(spans: Sequence[Sequence[Span]]) -> pa.Array:
     return pa.array(spans, pa.list_(pa.struct(fields)))
 
 
+def _worth_adding(value: str, taken: np.ndarray) -> bool:
+    """Not if it is very short, holds only plain words, or is a pattern's span give or take its punctuation."""
+    return len(value) >= SHORTEST_SPAN and bool(_NO_PLAIN_WORDS.search(value)) and np.count_nonzero(~taken) > 2
+
+
 def _emails(text: str) -> Iterator[re.Match]:
     """An address starts where the last one ended or after a break, so no run of letters is scanned twice."""
     end, last_sign = 0, text.rfind("@")

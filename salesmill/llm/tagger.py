@@ -40,8 +40,8 @@ def tag_texts(tagger: Tagger, texts: Sequence[str]) -> list[list[tuple[int, int,
     """The spans of each text as tag, start and end, in code points with the end excluded.
 
     Every text is cut into overlapping windows, and each window is decoded. Where consecutive windows
-    hold spans, their centres are joined and decoded once more as a whole, so that a span across a
-    border gets one consistent reading.
+    hold spans, their scores are cross-faded and decoded once more as a whole, so that a span across a
+    border gets one consistent reading. Tagged characters that touch form one span, with their commonest tag.
     """
     slots = [(len(text) + MARGIN) // STRIDE + 1 for text in texts]
     first_windows = offsets_of(slots)
@@ -51,11 +51,11 @@ def tag_texts(tagger: Tagger, texts: Sequence[str]) -> list[list[tuple[int, int,
     spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     for window, tags in _reconcile(tagger, *_windows_with_spans(tagger, windows), first_windows):
         text = int(np.searchsorted(first_windows, window, "right")) - 1
-        origin = int(window - first_windows[text]) * STRIDE
-        tags = tags[: max(len(texts[text]) - origin, 0)]
-        starts = np.flatnonzero(run_heads(tags)).tolist()
-        runs = zip(tags[starts].tolist(), starts, [*starts[1:], len(tags)])
-        spans[text] += [(tag, origin + start, origin + end) for tag, start, end in runs if tag]
+        first = int(window - first_windows[text]) * STRIDE - MARGIN
+        origin = max(first, 0)
+        tags = tags[origin - first : len(texts[text]) - first]
+        for start, end in np.flatnonzero(np.diff(tags > 0, prepend=False, append=False)).reshape(-1, 2).tolist():
+            spans[text].append((int(np.bincount(tags[start:end]).argmax()), origin + start, origin + end))
     return spans
 
 
@@ -184,7 +184,7 @@ def _crf_loss(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray)
 
 
 def _windows_with_spans(tagger: Tagger, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose best path leaves the outside tag, and the emissions at their centres."""
+    """The windows whose best path leaves the outside tag, and their emissions."""
     numbers, contested = [], []
     for first in range(0, len(windows), WINDOWS_AT_ONCE):
         emissions = emissions_of(tagger, windows[first : first + WINDOWS_AT_ONCE].T)
@@ -193,7 +193,7 @@ def _windows_with_spans(tagger: Tagger, windows: np.ndarray) -> tuple[np.ndarray
         contested.append(emissions.take(found, axis=2))
     emissions = np.concatenate(contested, axis=2)
     tagged = viterbi(emissions, tagger.transitions).any(0)
-    return np.concatenate(numbers)[tagged], emissions[MARGIN:-MARGIN, :, tagged].transpose(2, 0, 1)
+    return np.concatenate(numbers)[tagged], emissions[:, :, tagged]
 
 
 def highest_gain(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -209,12 +209,22 @@ def highest_gain(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 
 def _reconcile(
-    tagger: Tagger, numbers: np.ndarray, centres: np.ndarray, first_windows: np.ndarray
+    tagger: Tagger, numbers: np.ndarray, emissions: np.ndarray, first_windows: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Decode each run of consecutive windows of a text as one sequence; give its first window and its tags."""
+    """Decode each run of consecutive windows of a text as one sequence; give its first window and its tags.
+
+    Where two windows overlap, each counts the more the further a character is from its edge.
+    """
+    places = np.arange(1, len(emissions) + 1, dtype=np.float32)
+    trust = np.minimum(places, places[::-1])[:, None, None]
     heads = np.flatnonzero(run_heads(numbers - np.arange(len(numbers))) | np.isin(numbers, first_windows))
     lengths = np.diff(heads, append=len(numbers))
     for length in np.unique(lengths):
         runs = heads[lengths == length]
-        joined = centres[runs[:, None] + np.arange(length)].reshape(len(runs), length * STRIDE, -1)
-        yield from zip(numbers[runs], viterbi(joined.transpose(1, 2, 0), tagger.transitions).T)
+        joined = np.zeros((length * STRIDE + 2 * MARGIN, emissions.shape[1], len(runs)), np.float32)
+        weights = np.zeros((len(joined), 1, 1), np.float32)
+        for step in range(length):
+            covered = slice(step * STRIDE, step * STRIDE + len(emissions))
+            joined[covered] += trust * emissions[:, :, runs + step]
+            weights[covered] += trust
+        yield from zip(numbers[runs], viterbi(joined / weights, tagger.transitions).T)
