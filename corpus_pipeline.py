@@ -36,12 +36,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]``. Every row stays."""
-    return _recounted(redact_personal_data(docs, fit_pii_tagger(planted_examples(docs))))
+    return redact_personal_data(docs, fit_pii_tagger(planted_examples(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words. Blank texts are left out."""
-    return _recounted(apply_mix(docs, plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))))
+    return apply_mix(docs, plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,12 +78,5 @@ def main() -> None:
     run(build_session(), arguments.data).write.parquet(arguments.result)
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars`` up to date with changed texts."""
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
-
-
 if __name__ == "__main__":
     main()
