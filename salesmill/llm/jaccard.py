@@ -10,8 +10,9 @@ Links are found by T-occurrence search in inverted indexes of bounded size. No s
 4. Each task searches one block for a bounded lane of queries with DivideSkip. It reports only how many
    links each set has and a tree that spans them; connected components join the trees.
 
-A large group of close copies would make that search quadratic. Its members hold so much of one pivot
-that every two are certain to link, so they are counted as a clique and searched only from outside.
+A large group of close copies would make that search quadratic. Its members hold so much of a common
+core that every two are certain to link, so they are counted as a clique and searched only from
+outside.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128 bits.
 """
@@ -84,7 +85,7 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         .groupBy("digest", "size")
         .agg(F.min("number").alias("set"), F.min("row").alias("row"), F.count("*").alias("copies"))
     )
-    members = _families(*_inverted_lists(texts, sets, settings), settings)
+    members = _families(_records(_postings(texts, sets, settings), settings), settings)
     in_cliques = members.where("clique").select("set", "family", F.col("family_copies") - F.col("copies"))
     links = checkpoint(_search(members, settings).union(in_cliques))
 
@@ -123,8 +124,8 @@ def _screen(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return screened.rows
 
 
-def _inverted_lists(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """The lists of shingles that several sets hold, and a posting for each set in each of them."""
+def _postings(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A row for each set in each ``list`` with several ``holders``, the earliest of which is its ``pivot``."""
     shingles = arrays.map_texts(partial(_shingle_lists, settings), "array<long>", "text").alias("shingles")
     shingled = ScratchTable(
         lookup(texts, sets, "row", "inner").select("set", "size", "copies", shingles).dropDuplicates(["set"])
@@ -137,16 +138,11 @@ def _inverted_lists(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -
         .groupBy("holders", "list", "pivot")
         .agg(F.count("*").alias("weight"), F.min("shingle").alias("shingle"))
     ).rows
-    return lists, lookup(postings, lists, "shingle", "inner")
+    return lookup(postings, lists, "shingle", "inner")
 
 
-def _families(lists: DataFrame, postings: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each set that shares enough, with its ``lists`` from the rarest on, and the facts of its ``family``.
-
-    A pivot is the shingles that one set is the earliest to hold. Two sets have in common at least what
-    both hold of a pivot less its size, which for two ``close`` ones is enough to link.
-    """
-    percent, size = settings.percent, F.col("size")
+def _records(postings: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each set that has enough ``shared`` to link, with its ``lists`` from the rarest on and their chief ``pivot``."""
     records = (
         postings.repartition("set")
         .groupBy("set", "size", "copies", "pivot")
@@ -156,21 +152,31 @@ def _families(lists: DataFrame, postings: DataFrame, settings: JoinSettings) ->
             F.sort_array(F.flatten(F.collect_list("lists"))).alias("lists"),
             F.sum("held").alias("shared"),
             F.max_by("pivot", F.struct("held", "pivot")).alias("pivot"),
-            F.max("held").alias("held"),
         )
-        .where(100 * F.col("shared") >= percent * size)
     )
-    pivots = lists.groupBy("pivot").agg(F.sum("weight").alias("pivot_size"))
-    close = (100 + percent) * (2 * F.col("held") - F.col("pivot_size")) >= 2 * percent * size
-    records = ScratchTable(lookup(records, pivots, "pivot").withColumn("close", close)).rows
-    families = records.groupBy("pivot", "close").agg(
+    return ScratchTable(records.where(100 * F.col("shared") >= settings.percent * F.col("size"))).rows
+
+
+def _families(records: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The records with the facts of their ``family``. The clique among a pivot's sets is a family of its own.
+
+    The core of a crowd is those of its lists that have more holders than half its size. Two sets have in
+    common at least what both hold of the core less the whole core, which within the clique is enough to link.
+    """
+    crowds = records.groupBy("pivot").agg(F.count("*").alias("crowd")).where(F.col("crowd") >= settings.min_clique)
+    sized = lookup(records, crowds, "pivot")
+    core_lists = F.filter("lists", lambda entry: 2 * entry["holders"] > F.col("crowd"))
+    cores = sized.select("pivot", F.inline(core_lists)).distinct().groupBy("pivot").agg(F.sum("weight").alias("core"))
+    held = F.aggregate(core_lists, F.lit(0).cast("long"), lambda total, entry: total + entry["weight"])
+    close = (100 + settings.percent) * (2 * held - F.col("core")) >= 2 * settings.percent * F.col("size")
+    judged = checkpoint(lookup(sized, cores, "pivot").withColumn("clique", close.eqNullSafe(True)))
+    families = judged.groupBy("pivot", "clique").agg(
         F.min("set").alias("family"),
         F.count("*").alias("family_sets"),
         F.sum("copies").alias("family_copies"),
         _parts_needed(F.size("lists"), settings).alias("blocks"),
-        (F.col("close") & (F.count("*") >= settings.min_clique)).alias("clique"),
     )
-    return checkpoint(lookup(records, families, ["pivot", "close"]))
+    return checkpoint(lookup(judged, families, ["pivot", "clique"]))
 
 
 def _routes(members: DataFrame, settings: JoinSettings) -> DataFrame:
