@@ -95,12 +95,11 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     def spell(row: pa.ListScalar) -> str | None:
         if not row.is_valid:
             return None
-        numbers = row.values.drop_null().to_numpy().view(np.uint32).clip(max=outside)
+        numbers = row.values.drop_null().to_numpy().astype(np.uint64).clip(max=outside)
         spelling = spellings.take(numbers).buffers()[2].to_pybytes()
         return spelling.removeprefix(added).decode(errors="replace")
 
-    spell_batch = F.arrow_udf(lambda rows: pa.array(map(spell, rows), pa.string()), "string")
-    return spell_batch(F.coalesce(ids).cast("array<int>"))
+    return F.arrow_udf(lambda rows: pa.array(map(spell, rows), pa.string()), "string")(ids)
 
 
 class PieceAutomaton:

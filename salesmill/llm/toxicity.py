@@ -16,11 +16,12 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.llm.arrays import list_array, map_texts, sigmoid, struct_array
-from salesmill.llm.corpus import labelled_sample, split_words
+from salesmill.llm.arrays import list_array, map_texts, offsets_of, sigmoid, struct_array
+from salesmill.llm.corpus import labelled_sample, split_words, with_fields
 from salesmill.llm.deobfuscation import Restorer, fit_restorer
 from salesmill.llm.fingerprints import ScaledSketch
 from salesmill.scratch import checkpoint
@@ -85,11 +86,10 @@ def fit_toxicity(
 
     clean = classes.get(0, {"count": 0, "weight": 1.0})
     stems = _telling_stems(sample, classes[1]["count"], clean["count"], max_stems)
-    features = map_texts(_StemCounter(stems).rows, "length double, evidence array<float>", "text").alias("features")
-    rows = sample.select("label", "least_shingle", features).select("label", "least_shingle", "features.*").toArrow()
+    features = map_texts(_StemCounter(stems).rows, "length double, stems array<long>, evidence array<float>", "text")
+    rows = with_fields(sample, features).drop("text").toArrow()
     rows = rows.sort_by([("label", "ascending"), ("least_shingle", "ascending")])
-    evidence = rows["evidence"].combine_chunks().flatten().to_numpy().reshape(len(rows), len(stems))
-    bias, length_weight, weights = _fit_regression(rows["length"].to_numpy(), evidence, rows["label"].to_numpy())
+    bias, length_weight, weights = _fit_regression(rows, len(stems))
     learned = {stem: float(weight) for stem, weight in zip(stems, weights) if weight > 0}
     return ToxicityModel(restorer, learned, length_weight, bias + math.log(classes[1]["weight"] / clean["weight"]))
 
@@ -110,11 +110,13 @@ def _telling_stems(sample: DataFrame, toxic_rows: int, clean_rows: int, limit: i
     return [row["stem"] for row in best.take(limit)]
 
 
-def _fit_regression(lengths: np.ndarray, evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float, np.ndarray]:
+def _fit_regression(examples: pa.Table, stem_count: int) -> tuple[float, float, np.ndarray]:
     """Coordinate descent with an elastic-net penalty, keeping the weights of the evidence at zero or above."""
-    holders = [np.flatnonzero(column) for column in evidence.T]
-    controls = np.column_stack([np.ones(len(labels)), lengths])
-    control_weights, weights, margins = np.zeros(2), np.zeros(len(holders)), np.zeros(len(labels))
+    labels, holders = examples["label"].to_numpy(), pc.list_parent_indices(examples["stems"]).to_numpy()
+    stems, evidence = (pc.list_flatten(examples[name]).to_numpy() for name in ("stems", "evidence"))
+    columns = [(holders[stems == stem], evidence[stems == stem]) for stem in range(stem_count)]
+    controls = np.column_stack([np.ones(len(labels)), examples["length"].to_numpy()])
+    control_weights, weights, margins = np.zeros(2), np.zeros(stem_count), np.zeros(len(labels))
     settled = True
     for _ in range(SAFETY_PASSES):
         predicted = sigmoid(margins)
@@ -124,8 +126,8 @@ def _fit_regression(lengths: np.ndarray, evidence: np.ndarray, labels: np.ndarra
         margins += controls @ steps
         largest_step = np.abs(steps).max()
         # Stems without weight are looked at again only once the others have settled.
-        for stem in range(len(holders)) if settled else np.flatnonzero(weights):
-            rows, values = holders[stem], evidence[holders[stem], stem]
+        for stem in range(stem_count) if settled else np.flatnonzero(weights):
+            rows, values = columns[stem]
             predicted = sigmoid(margins[rows])
             slope = (labels[rows] - predicted) @ values - SPARSITY - SHRINKAGE * weights[stem]
             step = slope / ((predicted * (1 - predicted)) @ values**2 + SHRINKAGE)
@@ -157,6 +159,8 @@ class _StemCounter:
         return np.log1p([len(text) / 1000 for text in texts]), np.log1p(counts)
 
     def rows(self, texts: pa.Array) -> pa.Array:
+        """The same features, listing only the stems that a text holds."""
         lengths, evidence = self.features(texts.to_pylist())
-        offsets = np.arange(len(texts) + 1) * evidence.shape[1]
-        return struct_array(length=lengths, evidence=list_array(offsets, evidence.ravel()))
+        held, offsets = np.nonzero(evidence), offsets_of(np.count_nonzero(evidence, axis=1))
+        stems, values = list_array(offsets, held[1]), list_array(offsets, evidence[held])
+        return struct_array(length=lengths, stems=stems, evidence=values)
