@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: ``spark-submit corpus_pipeline.py DATA_FOLDER RESULT_FOLDER``.
 
 Each stage takes a session, the documents that the stage before it kept and a data folder. All but the
-last return the columns that they were given. A null text counts as empty, other nulls and extra columns
-pass through, and an empty table stays empty.
+last return the columns that they were given. In every stage a null text counts as empty and a long one
+is processed whole, other nulls and extra columns of any name pass through, and an empty table stays empty.
 """
 
 from __future__ import annotations
