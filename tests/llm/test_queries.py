@@ -1,22 +1,40 @@
 """The jobs over a data folder, against their SQL and against labels that they have not seen."""
 
+import hashlib
+import math
 import zlib
+from collections import Counter
 
 import pytest
 
 from salesmill.llm import queries
 from salesmill.llm.corpus import read_labels
-from tests.llm.corpora import ODD_TEXTS, documents
-from tests.support import assert_same_rows, duckdb_result, shared_data
+from tests.llm.corpora import ODD_TEXTS, documents, lower_words_of, prose
+from tests.support import assert_same_rows, duckdb_result, frame, shared_data, tuples
+
+CLASSIFIERS = pytest.mark.parametrize(
+    "job, label, fold",
+    [
+        (queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD),
+        (queries.quality_scores, "quality", queries.QUALITY_FOLD),
+    ],
+)
+
+
+def is_held_out(doc_id, fold):
+    return zlib.crc32(str(doc_id).encode()) % fold[1] == fold[0]
+
+
+def corpus_folder(spark, folder, texts):
+    documents(spark, texts).coalesce(2).write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
 def odd_corpus(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd_corpus")
     notices = ["not under the MIT-license; CC BY-NC-SA cc by nc", "éapache license version 2"]
     notices += ["Apache License,\nVersion 2.0"]
-    documents(spark, ODD_TEXTS[:-1] + notices).write.parquet(f"{folder}/documents.parquet")
-    return str(folder)
+    return corpus_folder(spark, tmp_path_factory.mktemp("odd_corpus"), ODD_TEXTS[:-1] + notices)
 
 
 @pytest.mark.parametrize(
@@ -34,17 +52,49 @@ def test_job_matches_its_sql(spark, odd_corpus, job, sql):
         assert_same_rows(job(spark, data_dir).select(*expected[0]), expected)
 
 
-@pytest.mark.parametrize(
-    "job, label, fold",
-    [
-        (queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD),
-        (queries.quality_scores, "quality", queries.QUALITY_FOLD),
-    ],
-)
+@CLASSIFIERS
 def test_classifiers_recognise_both_classes_among_held_out_documents(spark, job, label, fold):
     data_dir = shared_data("sf0.1")
     rows = job(spark, data_dir).join(read_labels(spark, data_dir, label), "doc_id").collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % fold[1] == fold[0]) for row in rows)
+    assert all(row.held_out == is_held_out(row.doc_id, fold) for row in rows)
     for value in (0, 1):
         verdicts = [row.predicted for row in rows if row.held_out and row.label == value]
         assert verdicts.count(value) >= 0.9 * len(verdicts)
+
+
+@CLASSIFIERS
+def test_classifiers_learn_nothing_from_held_out_labels(spark, tmp_path, job, label, fold):
+    data_dir = corpus_folder(spark, tmp_path, [f"{prose(n, 20)} {'marker' * (n % 2)}" for n in range(80)])
+    labels = [(n, n % 2) for n in range(80) if is_held_out(n, fold)]
+    frame(spark, f"doc_id long, {label} int", labels).write.parquet(f"{data_dir}/labels.parquet")
+    assert len(tuples(job(spark, data_dir).select("score"))) == 1
+
+
+def test_the_language_model_counts_only_documents_that_are_not_held_out(spark, tmp_path):
+    texts = [f"{prose(n % 3, 30)} own{n}" for n in range(30)]
+    tokens = [[*lower_words_of(text), None] for text in texts]
+    known = [own for n, own in enumerate(tokens) if not is_held_out(n, queries.LANGUAGE_MODEL_FOLD)]
+    counts = Counter(token for own in known for token in own)
+    for row in queries.language_model_scores(spark, corpus_folder(spark, tmp_path, texts)).collect():
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (32, 32 - row.held_out, 32 * len(known))
+        shares = [(counts[token] + 1) / (counts.total() + len(counts) + 1) for token in tokens[row.doc_id]]
+        assert row.base_score == pytest.approx(sum(map(math.log10, shares))) and row.base_score < row.score < 0
+
+
+def test_the_mix_of_the_shared_corpus_meets_every_target(spark):
+    usage = queries.source_mix(spark, shared_data("sf0.01"))
+    sources = usage.groupBy("source", "target").sum("taken", "size").collect()
+    assert all(taken == pytest.approx(target, rel=0.005) for _, target, taken, _ in sources)
+    assert sum(target for _, target, _, _ in sources) == pytest.approx(sum(size for *_, size in sources))
+
+
+def test_personal_data_is_listed_by_kind_and_then_by_code_point(spark, tmp_path):
+    # The addresses are made up.
+    texts = [None, "😀 10.0.0.1 bade jo@example.com"]
+    rows = queries.personal_data_spans(spark, corpus_folder(spark, tmp_path, texts)).orderBy("doc_id").collect()
+    for row, counts, spans in zip(rows, [(0, 0, 0, 0), (1, 1, 0, 0)], ["", "email:16:30,ip:2:10"], strict=True):
+        assert row[1:] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
+def test_every_odd_text_survives_the_round_trip(spark, odd_corpus):
+    assert set(tuples(queries.piece_round_trip(spark, odd_corpus).select("round_trip"))) == {(True,)}
