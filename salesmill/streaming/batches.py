@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmill.operators.merge import last_per_key
+from salesmill.session import runs_in_one_process
 from salesmill.sinks.store import Store
 
 BATCHES_BETWEEN_MERGES = 32
@@ -52,7 +53,7 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(apply_once).outputMode(output_mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _SETTINGS_LOCK, _unless_configured(stream.sparkSession, _STATE_SETTINGS):
+    with _SETTINGS_LOCK, _unless_configured(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", store.folder / PROGRESS_FOLDER).start()
 
 
@@ -101,6 +102,13 @@ class UpsertTable:
         return self.store.save(self.name, self.read())
 
 
+def _state_settings(spark: SparkSession) -> Mapping[str, str]:
+    """Each partition opens stores of its own, and one machine has no use for Spark's default of 200."""
+    if runs_in_one_process(spark):
+        return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for the length of the block."""
