@@ -1,8 +1,8 @@
 """Rows that each carry many small fixed-width records, for shuffles as large as a corpus has words.
 
 A row per record would be mostly overhead. Records with the same address share a row instead, and a row
-of many is compressed byte column by byte column. Where records are spread so thinly that each has a
-row to itself, the cost is that of an ordinary shuffle.
+of many is compressed. Where records are spread so thinly that each has a row to itself, the cost is
+that of an ordinary shuffle.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ _FEW_RECORDS = 32
 
 @dataclass(frozen=True)
 class RecordType:
-    """A kind of record, with its fields as NumPy type codes."""
+    """A kind of record, with its fields as NumPy type codes, and any integer field that is usually ``ascending``."""
 
     kind: str
     fields: dict[str, str]
+    ascending: str | None = None
 
     def records(self, size: int, **columns: np.ndarray | float) -> np.ndarray:
         """A structured array, with zeros in the fields that are not given."""
@@ -40,15 +41,11 @@ class RecordType:
     def bundle(self, records: np.ndarray, addresses: np.ndarray | int, sender: int = 0) -> pa.RecordBatch:
         """A row for each address, with its records in their present order."""
         addresses = np.broadcast_to(addresses, len(records))
-        order = np.argsort(addresses, kind="stable")
+        order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
         starts = np.flatnonzero(run_heads(addresses[order]))
         sizes = np.diff(starts, append=len(records))
-        matrix = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-        codec = pa.Codec("zstd", 1)
-        bodies = [
-            part.tobytes() if len(part) <= _FEW_RECORDS else codec.compress(part.T.tobytes(), asbytes=True)
-            for part in (matrix[start:end] for start, end in pairwise(offsets_of(sizes).tolist()))
-        ]
+        records = records.take(order)
+        bodies = [self._pack(records[start:end]) for start, end in pairwise(offsets_of(sizes).tolist())]
         columns = pa.repeat(self.kind, len(sizes)), addresses[order[starts]], np.full(len(sizes), sender), sizes
         return pa.record_batch([*columns, pa.array(bodies, pa.binary())], ["kind", "address", "sender", "size", "body"])
 
@@ -57,13 +54,8 @@ class RecordType:
         own = self._own(rows)
         sizes = own["size"].to_pylist()
         records = self.records(sum(sizes))
-        matrix = records.view(np.uint8).reshape(-1, records.itemsize)
-        for start, size, body in zip(offsets_of(sizes).tolist(), sizes, own["body"].to_pylist()):
-            if size <= _FEW_RECORDS:
-                matrix[start : start + size] = np.frombuffer(body, np.uint8).reshape(size, -1)
-            else:
-                planes = pa.decompress(body, size * records.itemsize, "zstd", asbytes=True)
-                matrix[start : start + size] = np.frombuffer(planes, np.uint8).reshape(-1, size).T
+        for (start, end), body in zip(pairwise(offsets_of(sizes).tolist()), own["body"].to_pylist()):
+            self._unpack(body, records[start:end])
         return records
 
     def senders(self, rows: pa.Table) -> np.ndarray:
@@ -80,6 +72,23 @@ class RecordType:
 
         return bundles.mapInArrow(unpack, ", ".join(f"{name} long" for name in self.fields))
 
+    def _pack(self, records: np.ndarray) -> bytes:
+        """Many records are laid out byte column by byte column, with the ascending field as differences."""
+        if len(records) <= _FEW_RECORDS:
+            return records.tobytes()
+        if self.ascending:
+            records[self.ascending][1:] = np.diff(records[self.ascending])
+        return pa.compress(records.view(np.uint8).reshape(len(records), -1).T.copy(), "zstd", asbytes=True)
+
+    def _unpack(self, body: bytes, records: np.ndarray) -> None:
+        if len(records) <= _FEW_RECORDS:
+            records[:] = np.frombuffer(body, records.dtype)
+            return
+        columns = np.frombuffer(pa.decompress(body, records.nbytes, "zstd"), np.uint8).reshape(-1, len(records))
+        records.view(np.uint8).reshape(len(records), -1)[:] = columns.T
+        if self.ascending:
+            records[self.ascending] = np.cumsum(records[self.ascending])
+
     def _own(self, rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
         return rows.filter(pc.equal(rows["kind"], self.kind)).sort_by("sender")
 

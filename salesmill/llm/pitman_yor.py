@@ -5,9 +5,9 @@ customer to a shared parent restaurant, which backs off to a uniform choice. A G
 parent, sharded by word, and then all context restaurants, sharded by pair. The two sides exchange only
 sums per word, and a pair seen once always has one table, so it takes no part in the sweeps.
 
-Texts are read in blocks, and a block sends each distinct word or pair once, so no key is ever hot.
+Texts are read in blocks, and a block sends each distinct word or pair once, however often it occurs.
 Tokens are the words with A-Z in lower case, then one end mark, which is also the context of a first
-word. Words are known by 64-bit hashes.
+word. Words and pairs are known by 56-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,18 +28,20 @@ from salesmill.llm.bundles import SCHEMA, Handler, RecordType, per_address, per_
 from salesmill.llm.seating import PitmanYor
 from salesmill.scratch import ScratchTable
 
+_KEY_BITS = np.uint64(0xFFFF_FFFF_FFFF_FF00)
+
 # Fitting. A word's ``served`` tables have it as their dish, and its ``hosted`` ones stand in its restaurant.
-_COUNTS = RecordType("counts", {"context": "u8", "word": "u8", "count": "u4"})
-_REPEATS = RecordType("repeats", {"context": "u8", "word": "u8", "count": "i8", "mean_tables": "f4"})
-_TALLIES = RecordType("tallies", {"key": "u8", "served": "i8", "hosted": "i8"})
-_WORDS = RecordType("words", _TALLIES.fields | {"count": "i8", "share": "f8", "mean_hosted": "f8"})
+_COUNTS = RecordType("counts", {"context": "u8", "word": "u8", "count": "u4"}, "context")
+_REPEATS = RecordType("repeats", {"context": "u8", "word": "u8", "count": "i8", "mean_tables": "f4"}, "context")
+_TALLIES = RecordType("tallies", {"key": "u8", "served": "i8", "hosted": "i8"}, "key")
+_WORDS = RecordType("words", _TALLIES.fields | {"count": "i8", "share": "f8", "mean_hosted": "f8"}, "key")
 _RATES = RecordType("rates", {"dish": "f4", "restaurant": "f4"})
 _TOTALS = RecordType("totals", {"singles": "i8", "tables": "i8", "tokens": "i8", "words": "i8"})
-_PAIRS = RecordType("pairs", {"key": "u8", "mass": "f4"})
+_PAIRS = RecordType("pairs", {"key": "u8", "mass": "f4"}, "key")
 # Scoring. A block has a record per token, whose ``word`` is a place among the block's sorted ``key`` values.
 # Those and the ids of its documents fill only the first records.
 _BLOCKS = RecordType("blocks", {"word": "u4", "key": "u8", "doc_id": "i8", "no_id": "?"})
-_KEYS = RecordType("keys", {"key": "u8"})
+_KEYS = RecordType("keys", {"key": "u8"}, "key")
 _PAIR_FACTS = RecordType("pair_facts", {"mass": "f4"})
 _WORD_FACTS = RecordType("word_facts", {"count": "i8", "share": "f4", "mean_hosted": "f4"})
 
@@ -161,6 +163,7 @@ class _Sampler:
         keys, sums = _sums_by_word(context, word, single, count)
         yield _WORDS.bundle(_WORDS.records(len(keys), key=keys, **sums), shard_of(keys, self.shards))
         repeats = _REPEATS.records(len(count), context=context, word=word, count=count)[~single]
+        repeats = repeats.take(np.argsort(repeats["context"], kind="stable"))
         yield _TOTALS.bundle(_TOTALS.records(1, singles=single.sum()), shard)
         yield from self._seated(0, shard, repeats, np.rint(repeats["count"] ** discount))
 
@@ -189,7 +192,7 @@ class _Sampler:
     def reseat_contexts(self, sweep: int, unseen: float, shard: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([self.settings.seed, sweep, shard, 1])
         repeats, rates = _REPEATS.read(rows), _RATES.read(rows)
-        _, (context, word) = np.unique([repeats["context"], repeats["word"]], return_inverse=True)
+        _, (context, word) = _numbered(np.array([repeats["context"], repeats["word"]]))
         dish_rates = rates["restaurant"][context] * (rates["dish"][word].astype(np.float64) + unseen)
         tables = self.settings.contexts.draw_tables(repeats["count"], dish_rates, random)
         return self._seated(sweep, shard, repeats, tables)
@@ -207,17 +210,23 @@ class _Sampler:
         yield _TOTALS.bundle(_TOTALS.records(1, tables=tables.sum()), shard)
 
 
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place of each among them. Only the distinct ones are sorted."""
+    encoded = pa.array(hashes.ravel()).dictionary_encode()
+    keys, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return keys, places[encoded.indices.to_numpy()].reshape(hashes.shape)
+
+
 def _sums_by_word(
     context: np.ndarray, word: np.ndarray, tables: np.ndarray, count: np.ndarray | None = None
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    keys, (context, word) = np.unique([context, word], return_inverse=True)
+    keys, (context, word) = _numbered(np.array([context, word]))
     sums = {"served": np.bincount(word, tables, len(keys)), "hosted": np.bincount(context, tables, len(keys))}
     return keys, sums if count is None else sums | {"count": np.bincount(word, count, len(keys))}
 
 
 def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The first 56 bits of a pair's hash, which is all that looking it up needs."""
-    return hash_sequence(context, word) >> 8 << 8
+    return hash_sequence(context, word) & _KEY_BITS
 
 
 def _pair_masses(shard: int, context: np.ndarray, word: np.ndarray, mass: np.ndarray | float) -> pa.RecordBatch:
@@ -236,12 +245,12 @@ def _read_blocks(
         for rows in bounded_slices(batch[0], min(block_tokens, SLICE_BYTES)):
             words = Words(batch[0][rows])
             ids.append(batch[1][rows])
-            hashes.append(words.padded(words.hashes(), 1))
+            hashes.append(words.padded(words.hashes() & _KEY_BITS, 1))
             if sum(map(len, hashes)) >= block_tokens:
-                yield pa.concat_arrays(ids), *np.unique(np.concatenate(hashes), return_inverse=True)
+                yield pa.concat_arrays(ids), *_numbered(np.concatenate(hashes))
                 ids, hashes = [], []
     if ids:
-        yield pa.concat_arrays(ids), *np.unique(np.concatenate(hashes), return_inverse=True)
+        yield pa.concat_arrays(ids), *_numbered(np.concatenate(hashes))
 
 
 def _encode_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
