@@ -1,23 +1,25 @@
 """Noisy-channel restoration of disguised words, such as ``1d10t``, ``i d i o t`` and ``idiooot``.
 
-Each character of a stretch that shows signs of disguise has several readings: itself, a letter that it
-resembles, or nothing if it only spaces out or repeats a letter. Viterbi decoding finds the path through
-this lattice that is cheapest under the channel's costs and a character language model. The model's
-context ends at every word boundary, so stretches are independent, and a plain word has a single path.
+Each character has several readings: itself, a letter that it resembles, or nothing if it only spaces out
+or repeats a letter. Viterbi decoding finds the path through this lattice that is cheapest under the
+channel's costs and a character language model. The model's context ends at every word boundary, so the
+blanks that it would keep anyway part a text into independent stretches, and a plain word has a single path.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.llm.arrays import bounded_slices, code_points, map_texts, run_heads, valid_text
+from salesmill.llm.arrays import bounded_slices, code_points, map_texts, offsets_of, run_heads, valid_text
 
 # Spellings that stand in for letters, and the letters that each can mean.
 LOOKALIKES = dict(
@@ -35,10 +37,13 @@ LOOKALIKE_COST = 2.0
 SEPARATOR_COST = 1.0
 REPEAT_COST = 1.5
 STRAY_SYMBOL_COST = 6.0
+SPLIT_WORD_COST = 4.0  # Unless it stands between lone characters, a blank seldom lies inside a word.
 
 ORDER = 4
 _ALPHABET = 32
 _LOOKALIKE, _SEPARATOR, _BLANK, _ALPHANUMERIC = 1, 2, 4, 8
+_GAP = re.compile(rf"([\s{re.escape(SEPARATORS)}]+)")
+_TEXT_BORDER = "\n\0\n"
 
 
 def _symbol(char: str) -> int:
@@ -72,14 +77,24 @@ class Restorer:
 
     def restored(self, text: Column | str) -> Column:
         """Each whole text in lower case with its disguised words restored; empty for null."""
-        return map_texts(lambda texts: pa.array(map(self.restore, texts.to_pylist()), pa.string()), "string", text)
+        return map_texts(lambda texts: pa.array(self.restore_all(texts.to_pylist()), pa.string()), "string", text)
 
     def restore(self, text: str) -> str:
-        text, parts, done = text.lower(), [], 0
-        for start, end in _disguised_stretches(text):
-            parts += text[done:start], self._decoded(text[start:end])
-            done = end
-        return "".join(parts) + text[done:]
+        return self.restore_all([text])[0]
+
+    def restore_all(self, texts: Sequence[str]) -> list[str]:
+        """Restore each text on its own, searching all of them for stretches at once."""
+        lowered = [text.lower() + _TEXT_BORDER for text in texts]
+        joined, offsets = "".join(lowered), offsets_of([len(text) for text in lowered]).tolist()
+        stretches = _disguised_stretches(joined, self._costs)
+        by_text, restored = np.split(stretches, stretches[:, 0].searchsorted(offsets[1:])), []
+        for done, stop, own in zip(offsets, offsets[1:], by_text):
+            parts = []
+            for start, end in own.tolist():
+                parts += joined[done:start], self._decoded(joined[start:end])
+                done = end
+            restored.append("".join(parts) + joined[done : stop - len(_TEXT_BORDER)])
+        return restored
 
     def decode(self, stretch: str) -> str:
         """The cheapest reading. Paths that reach a position in the same model state compete."""
@@ -126,43 +141,103 @@ def fit_restorer(docs: DataFrame, text: str = "text") -> Restorer:
 
 def lattice(stretch: str) -> Iterator[list[tuple[int, str, float]]]:
     """For each position its arcs: the characters read, the character meant if any, and the channel's cost."""
-    last_alphanumeric = next((place for place in reversed(range(len(stretch))) if stretch[place].isalnum()), -1)
-    for position, char in enumerate(stretch):
+    start = 0
+    for gap_start, end in _word_breaks(stretch):
+        for position, arcs in enumerate(_word_lattice(stretch[start:end]), start):
+            yield arcs if position < gap_start else [*arcs, (end - position, "", SPLIT_WORD_COST)]
+        start = end
+    yield from _word_lattice(stretch[start:])
+
+
+def _word_breaks(stretch: str) -> Iterator[tuple[int, int]]:
+    """Each gap up to its last blank, unless it has none or stands between lone, perhaps repeated, characters."""
+    parts, start = _GAP.split(stretch), 0
+    for left, gap, right in zip(parts[::2], parts[1::2], parts[2::2]):
+        start += len(left)
+        length = len(gap.rstrip(SEPARATORS.strip()))
+        if length and any(sum(char.isalnum() for char, _ in groupby(side)) > 1 for side in (left, right)):
+            yield start, start + length
+        start += len(gap)
+
+
+def _word_lattice(word: str) -> Iterator[list[tuple[int, str, float]]]:
+    last_alphanumeric = next((place for place in reversed(range(len(word))) if word[place].isalnum()), -1)
+    gap_ends = {place: gap.end() for gap in _GAP.finditer(word) for place in range(*gap.span())}
+    for position, char in enumerate(word):
         inside = position <= last_alphanumeric
-        arcs = [(1, char, STRAY_SYMBOL_COST if inside and char in LOOKALIKES else 0.0)]
+        arcs = [(1, char, STRAY_SYMBOL_COST if inside and last_alphanumeric and char in LOOKALIKES else 0.0)]
         # Symbols that trail a word are punctuation, except that the first two may still spell its end.
-        if inside or (position <= last_alphanumeric + 2 and char not in SEPARATORS):
-            for length in range(1, min(3, len(stretch) - position) + 1):
-                meanings = LOOKALIKES.get(stretch[position : position + length], "")
+        if not char.isalpha() and (inside or (position <= last_alphanumeric + 2 and char not in SEPARATORS)):
+            for length in range(1, min(3, len(word) - position) + 1):
+                meanings = LOOKALIKES.get(word[position : position + length], "")
                 arcs += [(length, letter, LOOKALIKE_COST) for letter in meanings]
-        if position and inside and char in SEPARATORS:
-            arcs.append((1, "", SEPARATOR_COST))
-        elif position and inside and char == stretch[position - 1]:
+        if position and inside and position in gap_ends:
+            # A gap costs the same however wide it is, but part of it may also spell a letter.
+            arcs += [(length, "", SEPARATOR_COST) for length in {1, gap_ends[position] - position}]
+        elif position and inside and char == word[position - 1]:
             arcs.append((1, "", REPEAT_COST))
         yield arcs
 
 
-def _disguised_stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Words with a lookalike, a separator or a tripled letter in them, and runs of three or more lone characters."""
-    points = code_points(f"\n{text}\n")
-    roles, letter = _ROLES.take(points, mode="clip"), _SYMBOLS.take(points, mode="clip") > 0
+def _disguised_stretches(text: str, costs: np.ndarray) -> np.ndarray:
+    """Starts and ends of words with a lookalike, a separator or a repeated letter, and of those that may be one.
+
+    A gap is a run of separators and blanks, and gaps part the text into fragments. The decoder gets every gap
+    between lone characters or beside a lookalike, and any other that the model could find worth closing.
+    """
+    points = code_points(f"{_TEXT_BORDER}{text}{_TEXT_BORDER}")
+    roles, symbols = _ROLES.take(points, mode="clip"), _SYMBOLS.take(points, mode="clip")
     lookalike, separator, blank, alphanumeric = (
         roles & role > 0 for role in (_LOOKALIKE, _SEPARATOR, _BLANK, _ALPHANUMERIC)
     )
-    before, here, after = slice(-2), slice(1, -1), slice(2, None)
+    letter, solid, fresh = symbols > 0, ~(separator | blank), run_heads(points)
+    heads = solid & run_heads(solid)
+    starts = np.flatnonzero(heads)
+
+    def per_fragment(marked: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(marked, starts, dtype=np.int32)
 
-    lone, gap, spacing, sign = np.zeros((4, len(points)), bool)
-    lone[here] = (letter | lookalike)[here] & ~alphanumeric[before] & ~alphanumeric[after]
-    gap[here] = (points[here] == ord(" ")) & lone[before] & lone[after]
-    spacing[before] = gap[before] & gap[after]
-    spacing[after] |= gap[before] & gap[after]
-    tripled = (points[before] == points[here]) & (points[here] == points[after])
-    sign[here] = letter[here] & (tripled | lookalike[after] | (lookalike | separator & ~blank)[before])
+    lone, masked = per_fragment(alphanumeric & fresh) <= 1, per_fragment(lookalike) > 0
+    spelled = (per_fragment(letter) > 0) | lone & masked
+    closable = spelled[:-1] & spelled[1:] & (lone[:-1] & lone[1:] | masked[:-1] | masked[1:])
+    for read in solid, solid & fresh:
+        closable |= _closing_gains(symbols[read], np.flatnonzero(heads[read])[1:], costs) >= SPLIT_WORD_COST
+
+    before, here, after = slice(-2), slice(1, -1), slice(2, None)
+    spacing, sign = np.zeros((2, len(points)), bool)
+    spacing[starts[0] : starts[-1]] = np.repeat(closable, np.diff(starts))
+    sign[here] = letter[here] & (~fresh[here] | lookalike[after] | (lookalike | separator & ~blank)[before])
 
     borders = np.flatnonzero(blank & ~spacing)
-    closing = np.searchsorted(borders, np.flatnonzero(sign | spacing))
+    closing = np.searchsorted(borders, np.flatnonzero(sign | blank & spacing))
     closing = closing[run_heads(closing)]
-    return zip(borders[closing - 1].tolist(), (borders[closing] - 1).tolist())
+    return np.column_stack([borders[closing - 1] + 1, borders[closing]]) - len(_TEXT_BORDER)
+
+
+def _closing_gains(symbols: np.ndarray, gaps: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The most that the model saves without a boundary before each of ``gaps``, whichever other gaps are closed."""
+    reach = ORDER - 1
+    symbols, gaps = np.pad(symbols, reach), gaps + reach
+    parted = np.zeros(len(symbols), bool)
+    parted[gaps] = True
+    following = [symbols[gaps + step].astype(np.int32) for step in range(reach)]
+    may_end = np.array([parted[gaps + length] | (length == reach) for length in range(1, ORDER)])
+
+    def continuations(state: np.ndarray | int) -> np.ndarray:
+        spent, totals = 0.0, []
+        for symbol in following:
+            gram = state * _ALPHABET + symbol
+            spent, state = spent + costs.take(gram), (gram & _ALPHABET**reach - 1) * (symbol > 0)
+            totals.append(spent + costs.take(state * _ALPHABET))
+        return np.array(totals)
+
+    apart, gains, state, in_word = continuations(0), np.zeros(len(gaps), np.float32), 0, True
+    for length in range(1, ORDER):
+        symbol = symbols[gaps - length].astype(np.int32) * in_word
+        state, in_word = state + symbol * _ALPHABET ** (length - 1), symbol > 0
+        saved = (costs.take(state * _ALPHABET) + apart - continuations(state)) * may_end
+        gains = np.maximum(gains, saved.max(0) * (parted[gaps - length] | (length == reach)))
+    return gains
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """A toxicity score for the restored text of each document.
 
 A few words make a document toxic however long it is, so the classifier is a sparse logistic
-regression on counts of word stems, and no stem can make a text look cleaner.
+regression on counts of word stems, and no stem can make a text look cleaner. Nor can restoring: a stem
+counts at least as often as it is written, even where the decoder takes its double letter for a disguise.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.llm.arrays import list_array, map_texts, offsets_of, sigmoid, struct_array
+from salesmill.llm.arrays import list_array, map_texts, offsets_of, sigmoid, struct_array, valid_text
 from salesmill.llm.corpus import labelled_sample, split_words, with_fields
 from salesmill.llm.deobfuscation import Restorer, fit_restorer
 from salesmill.llm.fingerprints import ScaledSketch
@@ -50,7 +51,8 @@ class ToxicityModel:
         counter, weights = _StemCounter(list(self.stem_weights)), np.array(list(self.stem_weights.values()))
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            lengths, evidence = counter.features([self.restorer.restore(text) for text in texts.to_pylist()])
+            written = texts.to_pylist()
+            lengths, evidence = counter.features(written, self.restorer.restore_all(written))
             return pa.array(sigmoid(self.bias + self.length_weight * lengths + (evidence * weights).sum(1)))
 
         return map_texts(score_batch, "double", text)
@@ -78,7 +80,7 @@ def fit_toxicity(
         labelled_sample(docs.select("doc_id", "text"), labels, rows_per_class)
         .groupBy("label", "weight", F.array_min(ScaledSketch().fingerprint("text")).alias("least_shingle"))
         .agg(F.min("text").alias("text"))
-        .select("label", "weight", "least_shingle", restorer.restored("text").alias("text"))
+        .select("label", "weight", "least_shingle", "text", restorer.restored("text").alias("restored"))
     )
     classes = {row["label"]: row for row in sample.groupBy("label", "weight").count().collect()}
     if 1 not in classes:
@@ -86,8 +88,9 @@ def fit_toxicity(
 
     clean = classes.get(0, {"count": 0, "weight": 1.0})
     stems = _telling_stems(sample, classes[1]["count"], clean["count"], max_stems)
-    features = map_texts(_StemCounter(stems).rows, "length double, stems array<long>, evidence array<float>", "text")
-    rows = with_fields(sample, features).drop("text").toArrow()
+    fields = "length double, stems array<long>, evidence array<float>"
+    features = map_texts(_StemCounter(stems).rows, fields, "text", F.col("restored"))
+    rows = with_fields(sample, features).drop("text", "restored").toArrow()
     rows = rows.sort_by([("label", "ascending"), ("least_shingle", "ascending")])
     bias, length_weight, weights = _fit_regression(rows, len(stems))
     learned = {stem: float(weight) for stem, weight in zip(stems, weights) if weight > 0}
@@ -101,7 +104,8 @@ def _telling_stems(sample: DataFrame, toxic_rows: int, clean_rows: int, limit: i
         lengths = F.sequence(F.lit(STEM_LENGTHS[0]), F.least(F.length(word) + 1, F.lit(STEM_LENGTHS[-1])))
         return F.transform(lengths, lambda length: F.rpad(word, length, " "))
 
-    words = F.array_distinct(split_words("text", r"[\p{L}\p{N}_]{2,}"))
+    readings = F.concat_ws(" ", F.lower(valid_text("text")), "restored")
+    words = F.array_distinct(split_words(readings, r"[\p{L}\p{N}_]{2,}"))
     held = sample.select("label", F.explode(F.array_distinct(F.flatten(F.transform(words, stems_of)))).alias("stem"))
     toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
     lift = (toxic / toxic_rows) / ((clean + 1) / (clean_rows + 2))
@@ -150,17 +154,20 @@ class _StemCounter:
             self._automaton.add_word(f" {stem}", number)
         self._automaton.make_automaton()
 
-    def features(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """On logarithmic scales, the length of each text and how often it holds each stem."""
-        counts = np.zeros((len(texts), len(self._automaton)), np.float32)
-        for row, text in enumerate(texts if counts.size else ()):
-            found = Counter(stem for _, stem in self._automaton.iter(re.sub(r"[^\w ]", " ", f" {text} ")))
+    def features(self, written: Sequence[str], restored: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """On logarithmic scales, the length of each text and how often either of its readings holds each stem."""
+        counts = np.zeros((len(restored), len(self._automaton)), np.float32)
+        for row, text in enumerate(restored if counts.size else ()):
+            found = self._count(text) | self._count(written[row].lower())
             counts[row, list(found)] = list(found.values())
-        return np.log1p([len(text) / 1000 for text in texts]), np.log1p(counts)
+        return np.log1p([len(text) / 1000 for text in restored]), np.log1p(counts)
 
-    def rows(self, texts: pa.Array) -> pa.Array:
+    def _count(self, text: str) -> Counter[int]:
+        return Counter(stem for _, stem in self._automaton.iter(re.sub(r"[^\w ]", " ", f" {text} ")))
+
+    def rows(self, written: pa.Array, restored: pa.Array) -> pa.Array:
         """The same features, listing only the stems that a text holds."""
-        lengths, evidence = self.features(texts.to_pylist())
+        lengths, evidence = self.features(written.to_pylist(), restored.to_pylist())
         held, offsets = np.nonzero(evidence), offsets_of(np.count_nonzero(evidence, axis=1))
         stems, values = list_array(offsets, held[1]), list_array(offsets, evidence[held])
         return struct_array(length=lengths, stems=stems, evidence=values)

@@ -17,6 +17,17 @@ DISGUISES = {
     "l0$3r!!!": "loser!!!",
     "l 0 s e r": "loser",
     "l()ser": "loser",
+    "iddiot": "idiot",
+    "iiddiioott": "idiot",
+    "id iot": "idiot",
+    "1d 10t": "idiot",
+    "iidd iioott": "idiot",
+    "st up id": "stupid",
+    "stupi d": "stupid",
+    "i  d  i  o  t": "idiot",
+    "i. d. i. o. t": "idiot",
+    "i - d - i - o - t": "idiot",
+    "l\to\ns \xa0 e" + " " * 40 + "r": "loser",
 }
 
 
@@ -38,6 +49,21 @@ def test_plain_text_is_only_put_in_lower_case(model):
     assert model.restorer.restore(text) == text.lower()
 
 
+def test_decoding_by_stretches_equals_decoding_whole_texts(model):
+    texts = [f"{prose(n, 30)} {disguised} {prose(-n, 30)}" for n, disguised in enumerate(DISGUISES)]
+    texts += ["id", "iot", "", " - ", "i d", "i o t"]
+    assert model.restorer.restore_all(texts) == [model.restorer.decode(text.lower()) for text in texts]
+
+
+def test_an_insult_that_differs_from_a_common_word_by_a_double_letter_is_still_caught(spark):
+    texts = [f"{prose(n, 30)} kale {'kalle' if n % 8 == 0 else 'kale'} kale {prose(n + 500, 30)}" for n in range(160)]
+    labels = frame(spark, "doc_id long, label int", [(n, int(n % 8 == 0)) for n in range(160)])
+    taught = fit_toxicity(documents(spark, texts), labels)
+    assert taught.restorer.restore("kalle") == "kale"
+    probes = documents(spark, [f"{prose(900, 60)} {word}" for word in ("Kalle", "kale")])
+    assert [row.toxic for row in with_toxicity(probes, taught).collect()] == [True, False]
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "b 4 d e", "k@l3$$", "pu-r-aaa", "|-|u1"])
 def test_decoding_finds_the_cheapest_of_all_paths(model, stretch):
     arcs, advance = list(lattice(stretch)), model.restorer.advance
