@@ -19,14 +19,14 @@ from salesmill.scratch import checkpoint
 KINDS = ("email", "ip", "card", "phone", "national_id", "secret")
 SPANS = "array<struct<kind: string, start: long, end: long, learned: boolean>>"
 TRAINING_WINDOW = 80
-SHORTEST_SPAN = 7
+# In nats. Personal data is far denser in the examples than in real text, which inflates the tagger's odds.
+LEAST_LEAD = 5.0
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _EMAIL_AFTER_BREAK = re.compile(rf"(?<![A-Za-z0-9._%+-]){_EMAIL.pattern}")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NO_PLAIN_WORDS = re.compile(r"[0-9@]|[\[(]at[\])]|^A[KS]IA")
 
 
 class Span(NamedTuple):
@@ -41,7 +41,8 @@ class Span(NamedTuple):
 def with_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     """Add ``pii_spans``, ordered as in ``KINDS`` and then by start, without a shuffle.
 
-    The tagger reads every character, however long the text, and adds the spans that the patterns miss.
+    The tagger reads every character, however long the text, and adds the spans that the patterns miss,
+    whatever their length or characters, if it scores them at least ``LEAST_LEAD`` above harmless text.
     A null or empty text has none. Repeated rows get equal spans, which replace a column of that name.
     """
     spans = map_texts(lambda texts: span_lists(find_spans(tagger, texts.to_pylist())), SPANS, text)
@@ -82,7 +83,7 @@ def fit_pii_tagger(labelled: DataFrame, max_windows: int = 20_000, **training: i
 
 
 def find_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
-    """The spans of each text: the patterns', and the tagged ones that add something to those."""
+    """The spans of each text: the patterns', and the confidently tagged ones that add something to those."""
     found = []
     for text, tagged in zip(texts, tag_texts(tagger, texts)):
         spans, taken = pattern_spans(text), np.zeros(len(text), bool)
@@ -90,8 +91,8 @@ def find_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
             taken[span.start : span.end] = True
         spans += [
             Span(KINDS[tag - 1], start, end, learned=True)
-            for tag, start, end in tagged
-            if _worth_adding(text[start:end], taken[start:end])
+            for tag, start, end, lead in tagged
+            if lead >= LEAST_LEAD and not _already_found(text[start:end], taken[start:end])
         ]
         found.append(sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start)))
     return found
@@ -115,9 +116,9 @@ def span_lists(spans: Sequence[Sequence[Span]]) -> pa.Array:
     return pa.array(spans, pa.list_(pa.struct(fields)))
 
 
-def _worth_adding(value: str, taken: np.ndarray) -> bool:
-    """Not if it is very short, holds only plain words, or is a pattern's span give or take its punctuation."""
-    return len(value) >= SHORTEST_SPAN and bool(_NO_PLAIN_WORDS.search(value)) and np.count_nonzero(~taken) > 2
+def _already_found(value: str, taken: np.ndarray) -> bool:
+    """Whether a tagged value is a pattern's span, give or take its punctuation."""
+    return bool(taken.any()) and not any(value[place].isalnum() for place in np.flatnonzero(~taken))
 
 
 def _emails(text: str) -> Iterator[re.Match]:

@@ -15,7 +15,8 @@ from salesmill.llm.corpus import bounded_sample
 from salesmill.llm.pii import SPANS, TRAINING_WINDOW, Span, span_lists
 
 # In a form, <...> encloses the span and {...} is drawn at random: w is a word of the prose, b a byte in decimal,
-# and d, x, U or A with a count stand for that many digits, hex digits, capitals and digits, or letters and digits.
+# W a capitalised word, k the name of a secret with its sign, and d, x, U, A, L or l with a count, or a range of
+# counts, that many digits, hex digits, capitals and digits, letters and digits, letters, or small letters.
 PERSONAL_FORMS = {
     "email": ("<{w}.{d2}@{w}{d1}.{w}.com>", "<{w}@{w}.org>", "<{w}[at]{w}.com>", "<{w}(at){w}.de>"),
     "ip": ("<{b}.{b}.{b}.{b}>", "<10.{b}.{b}.{b}>", "<2001:{x3}:{x4}:{x4}::{x4}>"),
@@ -30,6 +31,15 @@ PERSONAL_FORMS = {
         'api_key = "<{x40}>"',
         "token=<{A32}>",
         "<ghp_{A36}>",
+        "{k}<{L8-24}>",
+        "{k}<{L4-12}>",
+        "{k}<{A4-8}>",
+        "{k}<{l4-14}>",
+        "{k}<{w}{d0-3}>",
+        "{k}<{d4-8}>",
+        "{k}<{x16-40}>",
+        '{k}"<{x16-40}>"',
+        '{k}"<{L4-16}>"',
     ),
 }
 HARMLESS_FORMS = re.split(
@@ -37,22 +47,27 @@ HARMLESS_FORMS = re.split(
     """{d1}; {d2}; {d3}; 19{d2}; {d5}; {d1}.{d1}.; version {d1}.{d1}; v{d1}.{d2}.{d1}; ({d4}); {d2}%;
     20{d2}-0{d1}-1{d1}; {d2}/{d2}/20{d2}; 1{d1}:{d2}; ${d3}.{d2}; {d1},{d3},{d3}; 19{d2}-20{d2};
     {w}-{w} {d1}.0; {w}{d1}; {w}.{w}; {w},{w}; {w} = {w}; "{w}"; www.{w}.com; {w}{w}{w};
-    {w}!! {w}!!; {w}### {w}$$$; {w}%%% {w}&&&; | {w} |""",
+    {w}!! {w}!!; {w}### {w}$$$; {w}%%% {w}&&&; | {w} |; {W}; {W}{W}; {w}{W}; {w}: {w}; {W}: {W}; password {w}; token {w};
+    secret {w}; key {w}; {l2-10}; {l2-10} {l2-10}; {l2-10}: {w}; {l8-20}; {W}{l2-10}.; {w}{w}{w}!!""",
 )
-_FIELD = re.compile(r"{(\w)(\d*)}")
+SECRET_NAMES = ("password", "Password", "passwd", "pwd", "token", "secret", "api_key")
+_NAMED_SECRET = re.compile(rf"(?:{'|'.join(SECRET_NAMES)})\s*[:=]\s*\S*", re.IGNORECASE)
+_FIELD = re.compile(r"{(\w)(\d*)-?(\d*)}")
 _ALPHABETS = {
     "d": string.digits,
     "x": string.digits + "abcdef",
     "U": string.ascii_uppercase + "234567",
     "A": string.ascii_letters + string.digits,
+    "L": string.ascii_letters,
+    "l": string.ascii_lowercase,
 }
 
 
 def planted_examples(docs: DataFrame, passages: int = 2_000, examples: int = 16_000) -> DataFrame:
     """About ``examples`` short rows of ``text`` and ``spans``, set in passages of at most ``passages`` documents.
 
-    Words with digits or an at sign are taken out of the prose first, so that real personal data is not
-    learned as harmless. Equal input gives equal examples, and an empty table gives none.
+    Named secrets and words with digits or an at sign are taken out of the prose first, so that real personal
+    data is not learned as harmless. Equal input gives equal examples, and an empty table gives none.
     """
     row_count = docs.count()
     room = F.greatest(F.length("text") - 4 * TRAINING_WINDOW, F.lit(1))
@@ -71,13 +86,17 @@ def _plant_batch(passages: pa.Array, seeds: pa.Array) -> pa.Array:
 
 def plant(passage: str, draw: random.Random) -> tuple[str, list[Span]]:
     """One window of the passage's words, with personal and harmless values between them."""
-    words = [word for word in passage.split() if not re.search("[0-9@]", word)] or ["text"]
+    words = [word for word in _NAMED_SECRET.sub("", passage).split() if not re.search("[0-9@]", word)] or ["text"]
     plain_words = re.findall("[a-z]{2,10}", passage.lower()) or ["name"]
     shouted = draw.random() < 0.1
 
     def drawn(field: re.Match) -> str:
         if field[1] in _ALPHABETS:
-            return "".join(draw.choices(_ALPHABETS[field[1]], k=int(field[2])))
+            return "".join(draw.choices(_ALPHABETS[field[1]], k=draw.randint(int(field[2]), int(field[3] or field[2]))))
+        if field[1] == "k":
+            return draw.choice(SECRET_NAMES) + draw.choice((": ", "=", " = "))
+        if field[1] == "W":
+            return draw.choice(plain_words).capitalize()
         return str(draw.randrange(256)) if field[1] == "b" else draw.choice(plain_words)
 
     forms = [(kind, form) for kind, kind_forms in PERSONAL_FORMS.items() for form in kind_forms]

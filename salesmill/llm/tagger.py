@@ -36,26 +36,28 @@ def symbols_of(text: str) -> np.ndarray:
     return np.minimum(code_points(text), _NOT_ASCII).astype(np.uint8)
 
 
-def tag_texts(tagger: Tagger, texts: Sequence[str]) -> list[list[tuple[int, int, int]]]:
-    """The spans of each text as tag, start and end, in code points with the end excluded.
+def tag_texts(tagger: Tagger, texts: Sequence[str]) -> list[list[tuple[int, int, int, float]]]:
+    """The spans of each text as tag, start, end and lead, in code points with the end excluded.
 
     Every text is cut into overlapping windows, and each window is decoded. Where consecutive windows
     hold spans, their scores are cross-faded and decoded once more as a whole, so that a span across a
     border gets one consistent reading. Tagged characters that touch form one span, with their commonest tag.
+    The lead is the log odds of the best path against the same path with that span left outside.
     """
     slots = [(len(text) + MARGIN) // STRIDE + 1 for text in texts]
     first_windows = offsets_of(slots)
     padded = "".join(text.ljust(count * STRIDE) for text, count in zip(texts, slots))
     windows = sliding_window_view(symbols_of(f"{'':{MARGIN}}{padded}{'':{MARGIN}}"), STRIDE + 2 * MARGIN)[::STRIDE]
 
-    spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    for window, tags in _reconcile(tagger, *_windows_with_spans(tagger, windows), first_windows):
+    spans: list[list[tuple[int, int, int, float]]] = [[] for _ in texts]
+    for window, tags, emissions in _reconcile(tagger, *_windows_with_spans(tagger, windows), first_windows):
         text = int(np.searchsorted(first_windows, window, "right")) - 1
         first = int(window - first_windows[text]) * STRIDE - MARGIN
-        origin = max(first, 0)
-        tags = tags[origin - first : len(texts[text]) - first]
         for start, end in np.flatnonzero(np.diff(tags > 0, prepend=False, append=False)).reshape(-1, 2).tolist():
-            spans[text].append((int(np.bincount(tags[start:end]).argmax()), origin + start, origin + end))
+            lead = _lead(emissions, tagger.transitions, tags, start, end)
+            start, end = max(start, -first), min(end, len(texts[text]) - first)
+            if start < end:
+                spans[text].append((int(np.bincount(tags[start:end]).argmax()), first + start, first + end, lead))
     return spans
 
 
@@ -183,6 +185,13 @@ def _crf_loss(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray)
     return float(loss), (forward * backward - truth).astype(emissions.dtype), expected - taken
 
 
+def _lead(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray, start: int, end: int) -> float:
+    """What a run of tags scores above staying outside, with the moves into it and out of it."""
+    places, path = np.arange(start, end), tags[max(start - 1, 0) : end + 1]
+    moves = transitions[path[:-1], path[1:]] - transitions[0, 0]
+    return float((emissions[places, tags[places]] - emissions[places, 0]).sum() + moves.sum())
+
+
 def _windows_with_spans(tagger: Tagger, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose best path leaves the outside tag, and their emissions."""
     numbers, contested = [], []
@@ -210,8 +219,8 @@ def highest_gain(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 def _reconcile(
     tagger: Tagger, numbers: np.ndarray, emissions: np.ndarray, first_windows: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Decode each run of consecutive windows of a text as one sequence; give its first window and its tags.
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Decode each run of consecutive windows of a text as one sequence; give its first window, tags and emissions.
 
     Where two windows overlap, each counts the more the further a character is from its edge.
     """
@@ -227,4 +236,5 @@ def _reconcile(
             covered = slice(step * STRIDE, step * STRIDE + len(emissions))
             joined[covered] += trust * emissions[:, :, runs + step]
             weights[covered] += trust
-        yield from zip(numbers[runs], viterbi(joined / weights, tagger.transitions).T)
+        joined /= weights
+        yield from zip(numbers[runs], viterbi(joined, tagger.transitions).T, np.moveaxis(joined, 2, 0))
