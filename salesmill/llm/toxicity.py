@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.llm.arrays import list_array, map_texts, offsets_of, sigmoid, struct_array, valid_text
+from salesmill.llm.arrays import group_sums, list_array, map_texts, offsets_of, sigmoid, struct_array, valid_text
 from salesmill.llm.corpus import labelled_sample, split_words, with_fields
 from salesmill.llm.deobfuscation import Restorer, fit_restorer
 from salesmill.llm.fingerprints import ScaledSketch
@@ -52,8 +52,9 @@ class ToxicityModel:
 
         def score_batch(texts: pa.Array) -> pa.Array:
             written = texts.to_pylist()
-            lengths, evidence = counter.features(written, self.restorer.restore_all(written))
-            return pa.array(sigmoid(self.bias + self.length_weight * lengths + (evidence * weights).sum(1)))
+            lengths, offsets, stems, evidence = counter.features(written, self.restorer.restore_all(written))
+            margins = self.bias + self.length_weight * lengths + group_sums(evidence * weights[stems], offsets)
+            return pa.array(sigmoid(margins))
 
         return map_texts(score_batch, "double", text)
 
@@ -67,12 +68,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
     return docs.withColumn("toxicity", model.score(text)).withColumn("toxic", F.col("toxicity") >= threshold)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, rows_per_class: int = 3_000, max_stems: int = 1_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3_000) -> ToxicityModel:
     """Learn spelling from all documents, and toxic stems from at most ``rows_per_class`` of each ``label``.
 
-    The regression chooses among the ``max_stems`` most telling stems. Near copies in the sample count
+    The regression chooses among all telling stems of the sample. Near copies in the sample count
     once. Without a toxic example no stem is learned, and every text scores below one half.
     """
     restorer = fit_restorer(docs)
@@ -87,7 +86,7 @@ def fit_toxicity(
         return ToxicityModel(restorer, {}, 0.0, -math.log(2 + sum(row["count"] for row in classes.values())))
 
     clean = classes.get(0, {"count": 0, "weight": 1.0})
-    stems = _telling_stems(sample, classes[1]["count"], clean["count"], max_stems)
+    stems = _telling_stems(sample, classes[1]["count"], clean["count"])
     fields = "length double, stems array<long>, evidence array<float>"
     features = map_texts(_StemCounter(stems).rows, fields, "text", F.col("restored"))
     rows = with_fields(sample, features).drop("text", "restored").toArrow()
@@ -97,7 +96,7 @@ def fit_toxicity(
     return ToxicityModel(restorer, learned, length_weight, bias + math.log(classes[1]["weight"] / clean["weight"]))
 
 
-def _telling_stems(sample: DataFrame, toxic_rows: int, clean_rows: int, limit: int) -> list[str]:
+def _telling_stems(sample: DataFrame, toxic_rows: int, clean_rows: int) -> list[str]:
     """The stems that many toxic texts hold and few clean ones, best first."""
 
     def stems_of(word: Column) -> Column:
@@ -111,14 +110,15 @@ def _telling_stems(sample: DataFrame, toxic_rows: int, clean_rows: int, limit: i
     lift = (toxic / toxic_rows) / ((clean + 1) / (clean_rows + 2))
     ranked = held.groupBy("stem").agg((toxic * F.log(lift / 2)).alias("merit"), toxic.alias("toxic"))
     best = ranked.where("toxic > 1 AND merit > 0").orderBy(F.desc("merit"), F.length("stem").desc(), "stem")
-    return [row["stem"] for row in best.take(limit)]
+    return [row["stem"] for row in best.collect()]
 
 
 def _fit_regression(examples: pa.Table, stem_count: int) -> tuple[float, float, np.ndarray]:
     """Coordinate descent with an elastic-net penalty, keeping the weights of the evidence at zero or above."""
     labels, holders = examples["label"].to_numpy(), pc.list_parent_indices(examples["stems"]).to_numpy()
     stems, evidence = (pc.list_flatten(examples[name]).to_numpy() for name in ("stems", "evidence"))
-    columns = [(holders[stems == stem], evidence[stems == stem]) for stem in range(stem_count)]
+    by_stem = np.split(np.argsort(stems, kind="stable"), np.bincount(stems, minlength=stem_count).cumsum())[:-1]
+    columns = [(holders[entries], evidence[entries]) for entries in by_stem]
     controls = np.column_stack([np.ones(len(labels)), examples["length"].to_numpy()])
     control_weights, weights, margins = np.zeros(2), np.zeros(stem_count), np.zeros(len(labels))
     settled = True
@@ -154,20 +154,23 @@ class _StemCounter:
             self._automaton.add_word(f" {stem}", number)
         self._automaton.make_automaton()
 
-    def features(self, written: Sequence[str], restored: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """On logarithmic scales, the length of each text and how often either of its readings holds each stem."""
-        counts = np.zeros((len(restored), len(self._automaton)), np.float32)
-        for row, text in enumerate(restored if counts.size else ()):
-            found = self._count(text) | self._count(written[row].lower())
-            counts[row, list(found)] = list(found.values())
-        return np.log1p([len(text) / 1000 for text in restored]), np.log1p(counts)
+    def features(self, written: Sequence[str], restored: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """Each text's length, then as sparse rows the offsets, stems and counts of what either reading holds.
+
+        Lengths and counts are on logarithmic scales.
+        """
+        found = [self._count(plain) | self._count(text.lower()) for text, plain in zip(written, restored)]
+        stems = np.array([stem for counts in found for stem in counts], np.int64)
+        evidence = np.log1p([count for counts in found for count in counts.values()], dtype=np.float32)
+        lengths = np.log1p([len(text) / 1000 for text in restored])
+        return lengths, offsets_of([len(counts) for counts in found]), stems, evidence
 
     def _count(self, text: str) -> Counter[int]:
+        if not len(self._automaton):
+            return Counter()
         return Counter(stem for _, stem in self._automaton.iter(re.sub(r"[^\w ]", " ", f" {text} ")))
 
     def rows(self, written: pa.Array, restored: pa.Array) -> pa.Array:
-        """The same features, listing only the stems that a text holds."""
-        lengths, evidence = self.features(written.to_pylist(), restored.to_pylist())
-        held, offsets = np.nonzero(evidence), offsets_of(np.count_nonzero(evidence, axis=1))
-        stems, values = list_array(offsets, held[1]), list_array(offsets, evidence[held])
-        return struct_array(length=lengths, stems=stems, evidence=values)
+        """The same features as one struct for each text."""
+        lengths, offsets, stems, evidence = self.features(written.to_pylist(), restored.to_pylist())
+        return struct_array(length=lengths, stems=list_array(offsets, stems), evidence=list_array(offsets, evidence))

@@ -1,5 +1,8 @@
 """The insults and their disguises are made up for these tests."""
 
+import random
+import string
+
 import pytest
 
 from salesmill.llm.deobfuscation import lattice
@@ -87,6 +90,17 @@ def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, mode
     assert verdicts == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
+    draw = random.Random(0)
+    insults = ["".join(draw.sample(string.ascii_lowercase, 10)) for _ in range(200)]
+    # The last 50 insults are each used once less than the others.
+    texts = [f"{prose(n, 30)} {insults[n // 2 % 200] * (n % 2)}" for n in range(2_700)]
+    labels = frame(spark, "doc_id long, label int", [(n, n % 2) for n in range(2_700)])
+    taught = fit_toxicity(documents(spark, texts), labels)
+    probes = documents(spark, [f"{prose(5_000, 30)} {word}" for word in ("", *insults)])
+    assert [row.toxic for row in with_toxicity(probes, taught).collect()] == [False] + [True] * len(insults)
+
+
 def test_odd_rows_are_clean(spark, model):
     rows = with_toxicity(odd_documents(spark, ["toxicity", "toxic"]), model).collect()
     assert len(rows) == len(odd_rows()) and all(0 <= row.toxicity < 0.5 and not row.toxic for row in rows)
