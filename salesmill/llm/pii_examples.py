@@ -47,8 +47,9 @@ HARMLESS_FORMS = re.split(
     """{d1}; {d2}; {d3}; 19{d2}; {d5}; {d1}.{d1}.; version {d1}.{d1}; v{d1}.{d2}.{d1}; ({d4}); {d2}%;
     20{d2}-0{d1}-1{d1}; {d2}/{d2}/20{d2}; 1{d1}:{d2}; ${d3}.{d2}; {d1},{d3},{d3}; 19{d2}-20{d2};
     {w}-{w} {d1}.0; {w}{d1}; {w}.{w}; {w},{w}; {w} = {w}; "{w}"; www.{w}.com; {w}{w}{w};
-    {w}!! {w}!!; {w}### {w}$$$; {w}%%% {w}&&&; | {w} |; {W}; {W}{W}; {w}{W}; {w}: {w}; {W}: {W}; password {w}; token {w};
-    secret {w}; key {w}; {l2-10}; {l2-10} {l2-10}; {l2-10}: {w}; {l8-20}; {W}{l2-10}.; {w}{w}{w}!!""",
+    {w}!! {w}!!; {w}### {w}$$$; {w}%%% {w}&&&; | {w} |; {W}; {W}{W}; {w}{W}; {w}: {w}; {W}: {W};
+    password {w}; token {w}; secret {w}; key {w};
+    {l2-10}; {l2-10} {l2-10}; {l2-10}: {w}; {l8-20}; {W}{l2-10}.; {w}{w}{w}!!""",
 )
 SECRET_NAMES = ("password", "Password", "passwd", "pwd", "token", "secret", "api_key")
 _NAMED_SECRET = re.compile(rf"(?:{'|'.join(SECRET_NAMES)})\s*[:=]\s*\S*", re.IGNORECASE)
