@@ -10,6 +10,7 @@ from salesmill.operators.joins import lookup, union_all
 from salesmill.sales import MILESTONES, order_milestones
 from salesmill.schemas import ROW_INDEX
 from salesmill.scratch import checkpoint
+from salesmill.session import tasks_for_groups
 from salesmill.sources.tables import read_table
 from salesmill.workspace import Workspace
 
@@ -53,8 +54,9 @@ def dashboard_figures(lines: DataFrame) -> DataFrame:
     revenues = lines.groupBy("top_product").agg(money_total("revenue").alias("revenue"))
     leaders = [row.top_product for row in revenues.orderBy(F.desc("revenue"), "top_product").take(TOP_PRODUCTS)]
     lines = lines.withColumn("top_product", F.when(F.col("top_product").isin(leaders), F.col("top_product")))
-    cells = union_all([_cells_of(lines, "order_id", *amounts), _cells_of(lines, "customer_id")]).groupBy(*_CELL)
-    return cells.agg(
+    tasks = tasks_for_groups(lines.sparkSession, lines.count() * len(_TILES))
+    cells = union_all([_cells_of(lines, tasks, "order_id", *amounts), _cells_of(lines, tasks, "customer_id")])
+    return cells.groupBy(*_CELL).agg(
         count_total("units").alias("line_count"),
         F.count("order_id").alias("order_count"),
         money_total("revenue").alias("revenue"),
@@ -71,11 +73,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     return Workspace(spark, output_dir).tables.save("dashboard_figures", dashboard_figures(loaded_lines(*loaded)))
 
 
-def _cells_of(lines: DataFrame, holder: str, *amounts: str) -> DataFrame:
+def _cells_of(lines: DataFrame, tasks: int, holder: str, *amounts: str) -> DataFrame:
     """One row for each cell that an order or a customer falls in, with its amounts there.
 
     A holder's lines first shrink to its combinations of labels, however many it has. Only after those
-    have met are they spread over the tiles, so the copies are never shuffled.
+    have met, in one of ``tasks``, are they spread over the tiles, so the copies are never shuffled.
     """
 
     def totals(rows: DataFrame, *keys: str) -> DataFrame:
@@ -87,5 +89,6 @@ def _cells_of(lines: DataFrame, holder: str, *amounts: str) -> DataFrame:
         for dashboard, tiles in DASHBOARDS.items()
         for tile in tiles
     ]
-    placed = totals(lines, *_TILES).repartition(holder).select(holder, *amounts, F.inline(F.array(*placements)))
+    combinations = totals(lines, *_TILES).repartition(tasks, holder)
+    placed = combinations.select(holder, *amounts, F.inline(F.array(*placements)))
     return totals(placed.where((F.col("tile") != "top_product") | F.isnotnull("label")), *_CELL)

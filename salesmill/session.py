@@ -5,6 +5,7 @@ The jobs give the same results in any session: none depends on the time zone or
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+GROUPS_PER_TASK = 500_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,6 +60,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for_groups(spark: SparkSession, groups: int) -> int:
+    """How many tasks can aggregate this many groups, each in a fixed amount of memory.
+
+    Adaptive execution sizes tasks by the bytes they read, so it misjudges rows that multiply after the shuffle.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(groups / GROUPS_PER_TASK))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which takes no job to get."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -51,6 +51,14 @@ def test_sketches_are_merged_in_groups_before_the_last_task(spark, odd_shop):
     assert final_plan(approx_heavy_keys(spark, odd_shop)).count("Exchange") == 2
 
 
+def test_dashboard_tiles_are_filled_in_as_many_tasks_as_their_rows_need(spark, odd_shop, monkeypatch):
+    lines = loaded_lines(*[read_table(spark, odd_shop, f"db_{name}") for name in ("orders", "customers", "products")])
+    groups, tasks = 9 * lines.count(), spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr("salesmill.session.GROUPS_PER_TASK", groups / (tasks - 0.5), raising=False)
+    holders = re.findall(rf"hashpartitioning\((\w+)#\d+, {tasks}\)", final_plan(dashboard_figures(lines)))
+    assert holders == ["order_id", "customer_id"]
+
+
 def test_dashboard_tiles_are_shuffled_only_as_finished_cells(spark, odd_shop):
     loaded = [read_table(spark, odd_shop, f"db_{name}") for name in ("orders", "customers", "products")]
     keys = re.findall(r"hashpartitioning\((.*), \d+\)", final_plan(dashboard_figures(loaded_lines(*loaded))))
