@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmill.functions.measures import count_total, money_total, month_start
 from salesmill.operators.joins import lookup
 from salesmill.sales import MILESTONES, customer_regions, product_catalogue, timed_lines
+from salesmill.session import tasks_for_groups
 from salesmill.sources.tables import Sources, read_sources
 from salesmill.workspace import Workspace
 
@@ -41,7 +42,7 @@ def sales_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None
     ``rolled_up`` has a bit for each dimension that is summed over: 8, 4, 2 and 1 in that order. An
     order lies in a single year, so distinct orders add up across years and only the other three
     dimensions need the costly distinct count. An order's lines are summed per cell and brought together
-    first, so that count needs no shuffle of the eightfold rows.
+    first, so that count needs no shuffle of the eightfold rows. Its tasks are sized by those rows.
     """
     dimensions = ["region", "category", "purchase_platform"]
 
@@ -49,13 +50,16 @@ def sales_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None
         kept = [F.when(F.lit(not level & bit), F.col(name)).alias(name) for name, bit in zip(dimensions, (4, 2, 1))]
         return F.struct(F.lit(level).alias("level"), *kept)
 
+    sources = read_sources(spark, data_dir)
+    cells = [cell_at(level) for level in range(8)]
+    tasks = tasks_for_groups(spark, sources["orders"].count() * len(cells))
     years = (
-        flat_lines(read_sources(spark, data_dir))
+        flat_lines(sources)
         .withColumn("purchase_year", F.year("purchased_at"))
         .groupBy("order_id", "purchase_year", *dimensions)
         .agg(F.count("*").alias("line_count"), F.sum("usd_price").alias("revenue"))
-        .repartition("order_id")
-        .select("order_id", "purchase_year", "line_count", "revenue", F.inline(F.array(*map(cell_at, range(8)))))
+        .repartition(tasks, "order_id")
+        .select("order_id", "purchase_year", "line_count", "revenue", F.inline(F.array(*cells)))
         .groupBy("purchase_year", "level", *dimensions)
         .agg(
             count_total("line_count").alias("line_count"),

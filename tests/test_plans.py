@@ -8,7 +8,7 @@ from salesmill.audits.loads import check_load_rules
 from salesmill.plans.star import build_orders, build_tables
 from salesmill.reports.dashboards import dashboard_figures, loaded_lines
 from salesmill.reports.estimates import approx_heavy_keys
-from salesmill.reports.marts import flat_lines
+from salesmill.reports.marts import flat_lines, sales_cube
 from salesmill.sales import dated_lines
 from salesmill.sources.csv_files import csv_rows
 from salesmill.sources.files import list_folder
@@ -65,6 +65,13 @@ def test_dashboard_tiles_are_shuffled_only_as_finished_cells(spark, odd_shop):
     assert [re.sub(r"#\d+", "", key) for key in keys if "tile" in key] == ["dashboard, tile, label"]
 
 
+def test_the_cube_counts_orders_in_as_many_tasks_as_its_rows_need(spark, odd_shop, monkeypatch):
+    groups, tasks = 8 * read_table(spark, odd_shop, "raw_orders").count(), spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr("salesmill.session.GROUPS_PER_TASK", groups / (tasks - 0.5), raising=False)
+    monkeypatch.setattr("salesmill.sinks.store.Store.save", lambda store, name, df: df)
+    assert re.search(rf"hashpartitioning\(order_id#\d+, {tasks}\)", final_plan(sales_cube(spark, odd_shop)))
+
+
 def test_choosing_the_workbooks_to_stage_opens_no_file(spark, tmp_path, workspace):
     workspace.staging.folder.create_text("Products.csv", "never read")
     (tmp_path / "Orders.xlsx").write_bytes(b"never read")
