@@ -79,6 +79,14 @@ def test_a_small_batch_neither_reads_the_stored_orders_nor_rewrites_the_waiting_
     assert current_orders(store).selectExpr("count(*)", "count(purchase_ts)").first() == (4_001, 2_001)
 
 
+def test_a_line_is_kept_in_state_only_to_drop_repeats_and_to_join(inbox, store):
+    deliver(inbox, "raw_orders", line("a"), line("a"), line("a", purchased="2024-01-02"), line(None), line(None))
+    query = maintain_orders(inbox.stream("raw_orders"), inbox.stream("raw_order_status"), store)
+    query.awaitTermination()
+    assert sum(operator.numRowsUpdated for operator in query.lastProgress.stateOperators) == 2 + 2
+    assert tuples(current_orders(store).select("order_id", "purchase_ts")) == {("a", None): 2, (None, None): 1}
+
+
 def test_a_second_data_folder_is_streamed_into_a_used_workspace(spark, workspace, tmp_path_factory):
     books = [file_row(f"orders/{name}", workbook([["id"], [name]])) for name in "ab"]
     for count in (1, 2):
