@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmill.models.orders import CUT_OFF
 from salesmill.operators.itemsets import frequent_itemsets
-from salesmill.operators.joins import lookup, union_all
+from salesmill.operators.joins import lookup, union_all, with_complete_key
 from salesmill.operators.ordering import top_per_group, with_row_index
 from salesmill.sales import dated_lines
 from salesmill.schemas import ROW_INDEX
-from salesmill.scratch import checkpoint
+from salesmill.scratch import ScratchTable, checkpoint
+from salesmill.session import setting
 from salesmill.sources.tables import read_sources
 
 OFFERS = 10
@@ -28,6 +29,11 @@ MIN_JOINT_BUYERS = 2
 # Added to the evidence on each product, so that a few chance purchases make no strong relation.
 RELATION_PRIOR = 5.0
 
+# A customer's candidates are compared in one lane for every so many products owned.
+OWNED_PER_LANE = 1_000
+# A purchase turns into dozens of pairs and candidates after its shuffle, so a task should read few.
+TASK_INPUT_SIZE = "4m"
+
 _PURCHASE = ["customer_id", "product_id"]
 _OFFER = ["customer_id", "offer_id"]
 
@@ -42,41 +48,69 @@ def best_offers(history: DataFrame, popularity: DataFrame, relations: DataFrame,
     best_first = [F.desc("score"), "offer_id"]
     bought = history.select(*_PURCHASE).toDF(*_OFFER)
 
+    ranked = with_complete_key(relations, ["product_id", "offer_id"]).withColumn(
+        "place", F.row_number().over(Window.partitionBy("product_id").orderBy(*best_first))
+    )
+    within_reach = F.col("place") <= F.col("owned") + offers
+
     # A shortlist of twice the offers is enough unless the customer already owns over half of it.
-    shortlists = checkpoint(top_per_group(relations, ["product_id"], best_first, 2 * offers))
+    shortlists = ranked.where(F.col("place") <= 2 * offers)
     at_risk = lookup(history.where(F.col("owned") > offers), shortlists, "product_id", "inner")
-    exhausted = at_risk.join(bought, _OFFER, "left_semi").groupBy(*_PURCHASE).count().where(F.col("count") > offers)
+    taken = at_risk.join(bought, _OFFER, "left_semi").groupBy(*_PURCHASE, "owned").count()
+    exhausted = taken.where(F.col("count") > offers)
+    further = exhausted.join(ranked.where(F.col("place") > 2 * offers), "product_id").where(within_reach)
 
     candidates = [
-        lookup(history, shortlists, "product_id", "inner"),
-        lookup(exhausted, relations, "product_id", "inner"),
+        lookup(history, shortlists, "product_id", "inner").where(within_reach),
+        further.groupBy(*_OFFER, "owned").agg(F.max("score").alias("score")),
         _popular_candidates(history, popularity, offers),
+        history.withColumnRenamed("product_id", "offer_id").withColumn("bought", F.lit(True)),
     ]
-    scored = union_all(candidates).groupBy(*_OFFER).agg(F.max("score").alias("score"))
-    best = top_per_group(scored.join(bought, _OFFER, "left_anti"), ["customer_id"], best_first, offers)
+    lane = ["customer_id", "lane"]
+    unbought = (
+        union_all(candidates)
+        .withColumn("lane", F.pmod(F.xxhash64("offer_id"), F.ceil(F.col("owned") / OWNED_PER_LANE)))
+        .repartition(*lane)
+        .groupBy(*lane, "offer_id")
+        .agg(F.max("score").alias("score"), F.max("bought").alias("bought"))
+        .where(F.isnull("bought"))
+    )
+    best = top_per_group(top_per_group(unbought, lane, best_first, offers), ["customer_id"], best_first, offers)
     return best.select("customer_id", "place", F.col("offer_id").alias("product_id"))
 
 
 def relation_strengths(purchases: DataFrame) -> DataFrame:
-    """For each ``product_id``, the share of its exact co-purchase counts that points to each ``offer_id``."""
+    """For each ``product_id``, the share of its exact co-purchase counts that points to each ``offer_id``.
+
+    A product has at most one relation per other product. They are shuffled once, and stay together for ranking.
+    """
     pairs = frequent_itemsets(purchases.select(*_PURCHASE).toDF("basket", "item"), MIN_JOINT_BUYERS, max_size=2)
     first, second = F.col("items")[0], F.col("items")[1]
     both_ways = F.stack(F.lit(2), first, second, second, first).alias("product_id", "offer_id")
-    evidence = checkpoint(pairs.select(both_ways, "support"))
-    totals = evidence.groupBy("product_id").agg((F.sum("support") + RELATION_PRIOR).alias("total"))
-    return lookup(evidence, totals, "product_id").withColumn("strength", F.col("support") / F.col("total"))
+    total = F.sum("support").over(Window.partitionBy("product_id")) + RELATION_PRIOR
+    evidence = pairs.select(both_ways, "support").withColumn("total", total)
+    return evidence.withColumn("strength", F.col("support") / F.col("total"))
 
 
 def recommend(lines: DataFrame, offers: int = OFFERS) -> DataFrame:
     """For each customer in the dated lines, the best products among them that they have not bought."""
     purchases = checkpoint(lines.select(*_PURCHASE).dropna().distinct())
-    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    history = checkpoint(lookup(purchases, customers, "customer_id"))
-    popularity = _popularity(purchases)
-    relations = lookup(relation_strengths(purchases), popularity, "offer_id").select(
-        "product_id", "offer_id", (F.col("score") + F.col("strength")).alias("score")
-    )
-    return best_offers(history, popularity, checkpoint(relations), offers)
+    with setting(lines.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_INPUT_SIZE):
+        products = with_row_index(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), ["product_id"])
+        most_buyers, purchase_count = (total or 1 for total in products.agg(F.max("buyers"), F.sum("buyers")).first())
+        # A product travels as a number that sorts like its id and ends in its count of buyers, which saves a join.
+        base = 1 << most_buyers.bit_length()
+        codes = products.select("product_id", (F.col(ROW_INDEX) * base + F.col("buyers")).alias("code"), "buyers")
+        share = F.col("offer_id") % base / purchase_count
+
+        coded = lookup(purchases, codes, "product_id", "inner").select("customer_id", "code").toDF(*_PURCHASE)
+        customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
+        history = checkpoint(lookup(coded, customers, "customer_id"))
+        popularity = _popularity_ranks(codes).withColumn("score", share)
+        score = (share + F.col("strength")).alias("score")
+        relations = relation_strengths(history).select("product_id", "offer_id", score)
+        best = best_offers(history, popularity, relations, offers).withColumnRenamed("product_id", "code")
+        return ScratchTable(lookup(best, codes, "code").select("customer_id", "place", "product_id")).rows
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
@@ -84,12 +118,10 @@ def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date =
     return recommend(dated_lines(read_sources(spark, data_dir)).where(F.col("purchase_date") < cut_off))
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's share of all purchases, and its rank by that."""
-    buyers = purchases.groupBy(F.col("product_id").alias("offer_id")).agg((-F.count("*")).alias("negated_buyers"))
-    share = -F.col("negated_buyers") / purchases.agg(F.count("*")).scalar()
-    ranked = with_row_index(buyers, ["negated_buyers", "offer_id"])
-    return ranked.select("offer_id", F.col(ROW_INDEX).alias("rank"), share.alias("score"))
+def _popularity_ranks(codes: DataFrame) -> DataFrame:
+    """Each product's rank by its number of buyers."""
+    buyers = codes.select((-F.col("buyers")).alias("negated_buyers"), F.col("code").alias("offer_id"))
+    return with_row_index(buyers).select("offer_id", F.col(ROW_INDEX).alias("rank"))
 
 
 def _popular_candidates(history: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
@@ -97,7 +129,7 @@ def _popular_candidates(history: DataFrame, popularity: DataFrame, offers: int)
 
     Those all lie within ``offers`` ranks of the top, or of a product that the customer owns.
     """
-    top = history.groupBy("customer_id").agg(F.lit(-1).alias("rank"))
+    top = history.groupBy("customer_id", "owned").agg(F.lit(-1).alias("rank"))
     owned = lookup(history, popularity, {"product_id": "offer_id"}).where(F.col("rank") < F.col("owned") + offers)
     next_ranks = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + offers)).alias("rank")
-    return lookup(union_all([top, owned]).select("customer_id", next_ranks), popularity, "rank", "inner")
+    return lookup(union_all([top, owned]).select("customer_id", "owned", next_ranks), popularity, "rank", "inner")

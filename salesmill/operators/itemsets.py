@@ -6,15 +6,16 @@ same basket and prefix give an occurrence of the next larger set.
 
 Pairing is cheap in a basket of bounded size. A crowded one is never collected, and prefix filtering
 thins it out first (Chaudhuri, Ganti and Kaushik, 2006): a set needs ``min_support`` baskets, so it
-is still found if each member sits out its ``min_support - 1`` most crowded ones. Those baskets are
-then only probed for the sets that were found elsewhere.
+is still found if each member sits out its ``min_support - 1`` most crowded ones. Members carry the
+names of those baskets into their pairs, which settles most of them without a join. The others are
+probed for the sets that were found elsewhere.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import lookup, union_all
@@ -41,11 +42,8 @@ def frequent_itemsets(
 
 
 def _levels(memberships: DataFrame, min_support: int, max_size: int, crowded_above: int) -> Iterator[DataFrame]:
-    def frequent_among(occurrences: DataFrame) -> DataFrame:
-        return occurrences.groupBy(*_SET).agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
-
     occurrences = memberships.select("basket", F.slice(F.array("item"), 1, 0).alias("prefix"), "item")
-    frequent = frequent_among(occurrences)
+    frequent = _supports(occurrences).where(F.col("support") >= min_support)
     any_crowded = True
     for size in range(2, max_size + 1):
         occurrences = lookup(occurrences, frequent, _SET, "left_semi")
@@ -55,15 +53,27 @@ def _levels(memberships: DataFrame, min_support: int, max_size: int, crowded_abo
             sizes = occurrences.groupBy(*_GROUP).agg(F.count("*").alias("group_size"))
             crowded = sizes.where(F.col("group_size") > crowded_above)
             any_crowded = not crowded.isEmpty()
-        pairs = _pair_all(occurrences, crowded, min_support) if any_crowded else _pair_ordinary(occurrences)
-
-        occurrences = pairs.select("basket", F.array_append("prefix", F.col("item")), "partner").toDF(*_GROUP, "item")
-        if size < max_size:
-            occurrences = checkpoint(occurrences)
-        frequent = frequent_among(occurrences)
+        if any_crowded:
+            occurrences, supports = _grow_all(occurrences, crowded, min_support)
+        else:
+            occurrences = _grown(_pair_ordinary(occurrences))
+            if size < max_size:
+                occurrences = checkpoint(occurrences)
+            supports = _supports(occurrences)
+        frequent = supports.where(F.col("support") >= min_support)
         yield frequent
 
 
+def _supports(occurrences: DataFrame, *details: str) -> DataFrame:
+    return occurrences.groupBy(*_SET, *details).agg(F.count("*").alias("support"))
+
+
+def _grown(pairs: DataFrame) -> DataFrame:
+    """Each pair as an occurrence of the next larger set."""
+    larger = {"prefix": F.array_append("prefix", F.col("item")), "item": F.col("partner")}
+    return pairs.withColumns(larger).drop("partner")
+
+
 def _pair_ordinary(occurrences: DataFrame) -> DataFrame:
     """The pairs within groups that are known to be small."""
     groups = occurrences.groupBy(*_GROUP).agg(F.sort_array(F.collect_list("item")).alias("members"))
@@ -72,23 +82,48 @@ def _pair_ordinary(occurrences: DataFrame) -> DataFrame:
     return firsts.select(*_GROUP, "item", F.explode(later_members).alias("partner"))
 
 
-def _pair_all(occurrences: DataFrame, crowded: DataFrame, min_support: int) -> DataFrame:
-    """Every occurrence of every pair that can be frequent, in ordinary and crowded groups."""
+def _grow_all(occurrences: DataFrame, crowded: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame]:
+    """The occurrences and the support of every next larger set that can be frequent, in groups of any size."""
     members = checkpoint(lookup(occurrences, crowded, _GROUP))
     in_crowd = members.where(F.isnotnull("group_size"))
-    sitting_out = checkpoint(
-        top_per_group(in_crowd, _SET, [F.desc("group_size"), "basket"], min_support - 1).select(*_GROUP, "item")
+    sitting_out = top_per_group(in_crowd, _SET, [F.desc("group_size"), F.desc("basket")], min_support - 1)
+    crowd = F.struct("group_size", "basket")
+    absences = sitting_out.groupBy(*_SET).agg(F.sort_array(F.collect_list(crowd), asc=False).alias("sat_out"))
+    sits_out = F.array_contains("sat_out", crowd).eqNullSafe(True)
+    taking_part = checkpoint(lookup(members, absences, _SET).where(~sits_out))
+
+    carriers = taking_part.withColumn("item", F.struct("item", "sat_out"))
+    ordinary, large = carriers.where(F.isnull("group_size")), carriers.where(F.isnotnull("group_size"))
+    pairs = union_all([_pair_ordinary(ordinary), _pair_in_blocks(large)]).select(
+        "*",
+        F.array_intersect("item.sat_out.basket", "partner.sat_out.basket").alias("shared"),
+        F.concat(_probes("item", "partner", min_support), _probes("partner", "item", min_support)).alias("probes"),
     )
-    taking_part = lookup(in_crowd, sitting_out, sitting_out.columns, "left_anti")
-    found = checkpoint(_pair_ordinary(members.where(F.isnull("group_size"))).unionByName(_pair_in_blocks(taking_part)))
-    candidates = found.drop("basket").distinct()
+    found = _grown(pairs.withColumns({member: F.col(member)["item"] for member in ("item", "partner")}))
+    known = F.col("support") + F.coalesce(F.array_size("shared"), F.lit(0))
+    sets = checkpoint(_supports(found, "shared", "probes").withColumn("support", known))
+
+    parent = F.slice("prefix", 1, F.size("prefix") - 1).alias("parent")
+    probes = sets.select(*_SET, parent, F.inline("probes"))
+    holders = large.select(*_GROUP, "item.item").toDF("basket", "parent", "sought")
+    hits = lookup(probes, holders, holders.columns, "left_semi").select(*_GROUP, "item")
+    shared = sets.select(*_SET, F.explode("shared").alias("basket"))
 
-    def probe(absent: str, other: str, holders: DataFrame) -> DataFrame:
-        """The baskets that a candidate's ``absent`` member sat out and that hold its other member."""
-        skipped = lookup(candidates, sitting_out.toDF(*_GROUP, absent), ["prefix", absent], "inner")
-        return lookup(skipped, holders.select(*_GROUP, F.col("item").alias(other)), [*_GROUP, other], "left_semi")
+    probed = F.coalesce(F.array_size("probes"), F.lit(0)) > 0
+    settled, unsettled = (sets.where(condition).select(*_SET, "support") for condition in (~probed, probed))
+    recounted = union_all([unsettled, _supports(hits)]).groupBy(*_SET).agg(F.sum("support").alias("support"))
+    return union_all([found.select(*_GROUP, "item"), shared, hits]), union_all([settled, recounted])
 
-    return union_all([found, probe("item", "partner", in_crowd), probe("partner", "item", taking_part)])
+
+def _probes(absent: str, other: str, min_support: int) -> Column:
+    """Each ``basket`` that one member of a pair sat out and in which the other, ``sought``, may have taken part.
+
+    A member takes part only in baskets less crowded than the last one it may sit out.
+    """
+    last = F.get(f"{other}.sat_out", min_support - 2)
+    doubtful = F.filter(f"{absent}.sat_out", lambda crowd: crowd < last)
+    sought = F.col(f"{other}.item").alias("sought")
+    return F.transform(doubtful, lambda crowd: F.struct(crowd["basket"].alias("basket"), sought))
 
 
 def _pair_in_blocks(members: DataFrame) -> DataFrame:

@@ -22,6 +22,17 @@ def test_itemsets_equal_plain_counting_whichever_baskets_are_crowded(spark, crow
     assert tuples(found) == Counter(entry for entry in counts.items() if entry[1] >= 4)
 
 
+@pytest.mark.parametrize("min_support", [1, 2, 3])
+def test_pairs_in_crowded_baskets_equal_plain_counting_at_low_supports(spark, min_support):
+    chance = random.Random(6)
+    baskets = [sorted(chance.sample(range(30), chance.choice([2, 3, 6, 6, 15]))) for _ in range(25)]
+    counts = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+
+    found = frequent_itemsets(frame(spark, "basket int, item int", rows), min_support, 2, crowded_above=4)
+    assert tuples(found) == Counter(entry for entry in counts.items() if entry[1] >= min_support)
+
+
 def test_a_basket_that_holds_the_whole_catalogue_is_not_paired_out(spark):
     """Every item is frequent, so pairing the large basket would take over a billion rows."""
     items = spark.range(50_000).select(F.col("id").alias("item"))

@@ -16,7 +16,7 @@ from salesmill.models.recommendations import best_offers, product_recommendation
 from salesmill.models.segments import customer_segments
 from salesmill.sql import with_shared_tables
 from tests.builders import odd_shop_tables, write_data_folder
-from tests.support import assert_same_rows, duckdb_result, frame, records, shared_data, tuples
+from tests.support import assert_same_rows, duckdb_result, final_plan, frame, records, shared_data, tuples
 
 ORDERS = """
     SELECT DISTINCT order_id, purchased_at >= '2024-01-01' AS is_newer, refunded_at IS NOT NULL AS refunded,
@@ -155,6 +155,13 @@ def test_offers_equal_scoring_every_product_for_every_customer(spark):
     assert tuples(found) == expected
 
 
+def test_relations_get_their_strength_without_a_join(spark, many_partitions):
+    purchases = [(customer, product) for customer in "ab" for product in range(3)]
+    relations = relation_strengths(frame(spark, "customer_id string, product_id long", purchases))
+    assert "Join" not in final_plan(relations)
+    assert tuples(relations.select("support", "strength")) == {(2, 2 / 9): 6}
+
+
 def test_all_pairs_of_a_large_order_count_alike_and_the_guest_account_is_not_paired_out(spark):
     purchases = [(customer, product) for customer in ("a", "b") for product in range(12)]
     guest = spark.range(100_000).selectExpr("'guest'", "id")
