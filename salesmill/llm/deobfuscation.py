@@ -4,6 +4,7 @@ Each character has several readings: itself, a letter that it resembles, or noth
 or repeats a letter. Viterbi decoding finds the path through this lattice that is cheapest under the
 channel's costs and a character language model. The model's context ends at every word boundary, so the
 blanks that it would keep anyway part a text into independent stretches, and a plain word has a single path.
+All paths also meet after three plain letters, so only the doubtful pieces between such runs are decoded.
 """
 
 from __future__ import annotations
@@ -90,8 +91,9 @@ class Restorer:
         by_text, restored = np.split(stretches, stretches[:, 0].searchsorted(offsets[1:])), []
         for done, stop, own in zip(offsets, offsets[1:], by_text):
             parts = []
-            for start, end in own.tolist():
-                parts += joined[done:start], self._decoded(joined[start:end])
+            for start, end, lead, trail in own.tolist():
+                reading = self._decoded(joined[start - lead : end + trail])
+                parts += joined[done:start], reading[lead : len(reading) - trail]
                 done = end
             restored.append("".join(parts) + joined[done : stop - len(_TEXT_BORDER)])
         return restored
@@ -180,7 +182,7 @@ def _word_lattice(word: str) -> Iterator[list[tuple[int, str, float]]]:
 
 
 def _disguised_stretches(text: str, costs: np.ndarray) -> np.ndarray:
-    """Starts and ends of words with a lookalike, a separator or a repeated letter, and of those that may be one.
+    """The doubtful pieces of words with a lookalike, a separator or a repeated letter, and of those that may be one.
 
     A gap is a run of separators and blanks, and gaps part the text into fragments. The decoder gets every gap
     between lone characters or beside a lookalike, and any other that the model could find worth closing.
@@ -198,7 +200,8 @@ def _disguised_stretches(text: str, costs: np.ndarray) -> np.ndarray:
         return np.add.reduceat(marked, starts, dtype=np.int32)
 
     lone, masked = per_fragment(alphanumeric & fresh) <= 1, per_fragment(lookalike) > 0
-    spelled = (per_fragment(letter) > 0) | lone & masked
+    # The border between two texts spells nothing, even before a star that opens the next one.
+    spelled = (per_fragment(letter) > 0) | lone & masked & (points[starts] > 0)
     closable = spelled[:-1] & spelled[1:] & (lone[:-1] & lone[1:] | masked[:-1] | masked[1:])
     for read in solid, solid & fresh:
         closable |= _closing_gains(symbols[read], np.flatnonzero(heads[read])[1:], costs) >= SPLIT_WORD_COST
@@ -209,9 +212,26 @@ def _disguised_stretches(text: str, costs: np.ndarray) -> np.ndarray:
     sign[here] = letter[here] & (~fresh[here] | lookalike[after] | (lookalike | separator & ~blank)[before])
 
     borders = np.flatnonzero(blank & ~spacing)
-    closing = np.searchsorted(borders, np.flatnonzero(sign | blank & spacing))
-    closing = closing[run_heads(closing)]
-    return np.column_stack([borders[closing - 1] + 1, borders[closing]]) - len(_TEXT_BORDER)
+    suspect = np.zeros(len(points), bool)
+    marked = np.logical_or.reduceat(sign | blank & spacing, borders)
+    suspect[borders[0] : borders[-1]] = np.repeat(marked[:-1], np.diff(borders))
+    suspect[borders] = False
+    return _doubtful_pieces(suspect[len(_TEXT_BORDER) :], (letter & fresh)[len(_TEXT_BORDER) :])
+
+
+def _doubtful_pieces(suspect: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """The start and end of each piece, and how many letters before and after it the decoder has to see.
+
+    A run of letters with one reading that fills the model's context leaves every path in the same state. What
+    lies on either side is therefore decoded alike on its own, and such short pieces recur far more than words.
+    """
+    reach = ORDER - 1
+    shifts = [slice(step, len(plain) - reach + 1 + step) for step in range(reach)]
+    run_starts, settled = np.logical_and.reduce([plain[shift] for shift in shifts]), np.zeros(len(plain), bool)
+    for shift in shifts:
+        settled[shift] |= run_starts
+    starts, ends = np.flatnonzero(np.diff(suspect & ~settled, prepend=False)).reshape(-1, 2).T
+    return np.column_stack([starts, ends, reach * settled[starts - 1], reach * settled[ends]])
 
 
 def _closing_gains(symbols: np.ndarray, gaps: np.ndarray, costs: np.ndarray) -> np.ndarray:

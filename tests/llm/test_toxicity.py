@@ -1,5 +1,6 @@
 """The insults and their disguises are made up for these tests."""
 
+import copy
 import random
 import string
 
@@ -58,6 +59,21 @@ def test_decoding_by_stretches_equals_decoding_whole_texts(model):
     assert model.restorer.restore_all(texts) == [model.restorer.decode(text.lower()) for text in texts]
 
 
+def test_a_doubtful_piece_is_decoded_once_however_many_words_hold_it(model):
+    restorer, decoded = copy.copy(model.restorer), []
+    restorer.decode = lambda piece: decoded.append(piece) or model.restorer.decode(piece)
+    texts = [f"{first}ostuupido{last}" for first in "bdfgk" for last in "lmnpr"]
+    assert restorer.restore_all(texts) == [model.restorer.decode(text) for text in texts]
+    assert decoded == ["stuupid"]
+
+
+def test_decoding_a_word_in_pieces_equals_decoding_it_whole(model):
+    draw = random.Random(1)
+    parts = [*INSULTS, "ba", "de", "kal", "o", "oo", "é", "1", "0", "$", "*", ".", "-", "%", "|-|", "()"]
+    texts = ["".join([*draw.choices(parts, k=4), "dd", *draw.choices(parts, k=4)]) for _ in range(500)]
+    assert model.restorer.restore_all(texts) == [model.restorer.decode(text) for text in texts]
+
+
 def test_an_insult_that_differs_from_a_common_word_by_a_double_letter_is_still_caught(spark):
     texts = [f"{prose(n, 30)} kale {'kalle' if n % 8 == 0 else 'kale'} kale {prose(n + 500, 30)}" for n in range(160)]
     labels = frame(spark, "doc_id long, label int", [(n, int(n % 8 == 0)) for n in range(160)])
